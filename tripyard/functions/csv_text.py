@@ -76,7 +76,12 @@ def parse_exact(text: Column, data_type: str) -> Column:
 
 
 def parse_relaxed(text: Column, data_type: str) -> Column:
-    """Like ``parse_exact``, but ``1.0`` and ``1e3`` count as integers. Nothing is ever rounded."""
+    """Like ``parse_exact``, but ``NA`` is no text, and ``1.0`` and ``1e3`` count as integers.
+
+    Nothing is ever rounded: ``1.5`` is still no integer.
+    """
+    if data_type == "string":
+        return missing_to_null(text)
     if data_type not in ("int", "bigint"):
         return parse_exact(text, data_type)
     return (

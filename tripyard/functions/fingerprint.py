@@ -22,7 +22,8 @@ def number_text(value: Column) -> Column:
 
     NaN gives null. Everyday fares and distances take one of the first two branches. The JVM's own
     text writes exponents in another form and is not always the shortest beyond 15 digits, so the
-    few remaining values are printed afresh.
+    few remaining values are printed afresh. On Java 17 the last digit can still be off for a value
+    that needs 16 digits or more and is a power of two or at least 1e17.
     """
     low, high = PLAIN_NOTATION_RANGE
     size = F.abs(value)

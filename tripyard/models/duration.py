@@ -63,7 +63,7 @@ class DurationModel:
         else:
             regression = LinearRegression(weightCol="trips", regParam=1e-4, solver="normal")
             fitted = regression.fit(cells.withColumn("features", array_to_vector(F.col("terms"))))
-            weighted = zip(fitted.coefficients.tolist(), _TERMS, strict=True)
+            weighted = zip(fitted.coefficients.toArray().tolist(), _TERMS, strict=True)
             log_seconds = F.expr(" + ".join(f"{w}D * {term}" for w, term in weighted))
             log_seconds += fitted.intercept
 

@@ -17,7 +17,10 @@ from tripyard.operators.materialize import materialize
 from tripyard.sources.literal import literal_table
 
 # Steps of the random walk that are chained into one Spark plan.
-_WALK_STEPS = 5
+_WALK_STEPS = 8
+
+# Up to this many moves of the walk are broadcast once for all those steps. More are shuffled.
+_MAX_BROADCAST_MOVES = 500_000
 
 
 def breadth_first(edges: DataFrame, start: int) -> DataFrame:
@@ -70,44 +73,47 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return best.drop("fresh")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node``'s long-run share, ``rank``, of a walk along edges chosen by ``weight``.
 
     With probability ``1 - damping``, and always where no edge starts, the walk jumps to any node.
-    The loop ends when a step moves the ranks by less than ``tolerance`` in total.
+    The loop ends when a series of steps moves the ranks by less than ``tolerance`` in total.
     """
     folder = storage.scratch_folder(edges.sparkSession, "graph")
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    moves = materialize(
-        edges.join(outgoing, "src").select(
-            "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
-        ),
-        folder,
-    )
     nodes = materialize(
-        moves.selectExpr("stack(2, src, true, dst, false) AS (node, has_exit)")
+        edges.selectExpr("stack(2, src, weight, dst, 0 * weight) AS (node, weight)")
         .groupBy("node")
-        .agg(F.bool_or("has_exit").alias("has_exit")),
+        .agg(F.sum("weight").alias("outgoing"), F.count("*").alias("ends")),
         folder,
     )
-    size, with_exit = nodes.agg(F.count("*"), F.count_if("has_exit")).first()
+    size, with_exit, ends = nodes.selectExpr(
+        "count(*)", "count_if(outgoing > 0)", "sum(ends)"
+    ).first()
     if size == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+        return nodes.selectExpr("node", "0D AS rank")
+
+    # A move without a chance from each node to itself keeps nodes that nothing leads to in play.
+    moves = materialize(
+        edges.join(nodes.withColumnRenamed("node", "src"), "src")
+        .selectExpr("src AS node", "dst", f"{damping}D * weight / outgoing AS chance")
+        .union(nodes.selectExpr("node", "node", "0D")),
+        folder,
+    )
+    if ends // 2 + size <= _MAX_BROADCAST_MOVES:
+        moves = F.broadcast(moves)
 
     ranks = nodes.withColumn("rank", F.lit(1 / size))
     total, followed = 1.0, damping * with_exit / size
     while True:
-        jumps = nodes.select("node", F.lit((total - followed) / size).alias("rank"))
+        arriving = F.expr(f"{(total - followed) / size}D + sum(rank * chance) AS rank")
         walked = ranks
         for _step in range(_WALK_STEPS):
-            arrivals = moves.join(walked.selectExpr("node AS src", "rank"), "src").selectExpr(
-                "dst AS node", "rank * chance AS rank"
-            )
-            walked = arrivals.unionByName(jumps).groupBy("node").agg(F.sum("rank").alias("rank"))
-        before = ranks.selectExpr("node", "has_exit", "rank AS before")
-        ranks = materialize(walked.join(before, "node"), folder)
+            walked = walked.join(moves, "node").groupBy(F.expr("dst AS node")).agg(arriving)
+        ranks = materialize(
+            walked.join(ranks.selectExpr("node", "outgoing", "rank AS before"), "node"), folder
+        )
         total, followed, moved = ranks.selectExpr(
-            "sum(rank)", f"{damping}D * sum(if(has_exit, rank, 0))", "sum(abs(rank - before))"
+            "sum(rank)", f"{damping}D * sum(if(outgoing > 0, rank, 0))", "sum(abs(rank - before))"
         ).first()
         if moved < tolerance * total:
             return ranks.select("node", (F.col("rank") / total).alias("rank"))

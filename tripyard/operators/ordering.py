@@ -20,10 +20,15 @@ BLOCK = "block"
 _BLOCKS_PER_TASK = 4
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session uses for a shuffle, and at least as many as it has cores."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+
+
 def block_count(spark: SparkSession) -> int:
-    """Into how many pieces a hot group is cut. It grows with the session's parallelism."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return _BLOCKS_PER_TASK * max(tasks, spark.sparkContext.defaultParallelism)
+    """Into how many pieces a hot group is cut."""
+    return _BLOCKS_PER_TASK * task_count(spark)
 
 
 def with_block(rows: DataFrame, order_by: str) -> DataFrame:

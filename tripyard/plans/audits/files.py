@@ -17,8 +17,9 @@ from tripyard.schemas import LAYOUTS
 from tripyard.sinks.jdbc import DEFAULT_BATCH_ROWS
 from tripyard.sources.csv_inferred import infer_types
 from tripyard.sources.csv_records import read_csv_files
-from tripyard.sources.dataset import read_parquet, read_source, table_path
+from tripyard.sources.dataset import read_source, table_path
 from tripyard.sources.literal import literal_table
+from tripyard.sources.parquet import read_parquet
 
 
 def compare_headers(files: DataFrame) -> DataFrame:

@@ -37,9 +37,8 @@ FROM employees
 CSV_SCAN_GZIP = "SELECT filename, line_text FROM trip_lines JOIN trip_files USING (filename)"
 
 LINEAGE_STAMP = f"""
-SELECT serial_number, filename, (2 + coalesce(sum(len(split(line_text, chr(13) || chr(10)))) OVER (
-    PARTITION BY filename ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-), 0))::BIGINT AS line_no
+SELECT serial_number, filename,
+       1 + row_number() OVER (PARTITION BY filename ORDER BY line_id) AS line_no
 FROM {_DELIVERED} QUALIFY reason IS NULL
 """
 

@@ -11,9 +11,10 @@ from tripyard.sinks.csv_files import land_rows
 from tripyard.sources.csv_inferred import read_inferred
 from tripyard.sources.csv_records import CsvFiles, read_csv_files
 from tripyard.sources.csv_typed import parse_by_name, parse_by_position, sound_files
-from tripyard.sources.dataset import read_parquet, read_source, table_path
+from tripyard.sources.dataset import read_source, table_path
 from tripyard.sources.landing import Landing
 from tripyard.sources.literal import literal_table
+from tripyard.sources.parquet import read_parquet
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from tripyard.schemas import YELLOW
 from tripyard.sinks import tables
 from tripyard.sources.csv_records import read_csv_file
 from tripyard.sources.csv_typed import read_by_name
-from tripyard.sources.dataset import read_parquet, read_source, table_path
+from tripyard.sources.dataset import read_source, table_path
 from tripyard.sources.landing import Landing
 from tripyard.sources.literal import literal_table
 from tripyard.sources.monthly import MONTHS, MonthlyFile, require_int
+from tripyard.sources.parquet import read_parquet
 
 
 def append_month(spark: SparkSession, landing: Landing, month: MonthlyFile, table: str) -> None:

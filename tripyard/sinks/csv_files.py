@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tripyard import storage
 from tripyard.functions import csv_text
+from tripyard.operators.ordering import task_count
 from tripyard.schemas import quoted
 from tripyard.sources.landing import Landing
 from tripyard.sources.literal import literal_table
 
-# The record end of RFC 4180. A lone line feed then stays inside its record, quoted or not.
+# The record end of RFC 4180, and the ASCII record separator.
 LINE_END = "\r\n"
+RECORD_SEPARATOR = "\x1e"
 
 
 def land_records(headers: Mapping[str, str], records: DataFrame) -> Landing:
@@ -37,15 +39,18 @@ def land_records(headers: Mapping[str, str], records: DataFrame) -> Landing:
         .join(files, "filename")
         .select(*header_lines.columns)
     )
+    lines = data_lines.unionByName(header_lines)
+    line_end = _unused_line_end(lines)
+    in_file_order = ["file_no", F.asc_nulls_first("line_id")]
     (
-        data_lines.unionByName(header_lines)
-        .orderBy("file_no", F.asc_nulls_first("line_id"))
+        lines.repartitionByRange(task_count(spark), *in_file_order)
+        .sortWithinPartitions(*in_file_order)
         .drop("line_id")
         .write.partitionBy("file_no")
-        .text(f"{folder}/parts", compression="gzip", lineSep=LINE_END)
+        .text(f"{folder}/parts", compression="gzip", lineSep=line_end)
     )
 
-    landing = Landing(f"{folder}/files", LINE_END)
+    landing = Landing(f"{folder}/files", line_end, multiline=False)
     storage.make_folder(spark, landing.folder)
     for number, filename in enumerate(headers):
         storage.move(spark, f"{folder}/parts/file_no={number}", landing.path(filename))
@@ -60,3 +65,14 @@ def land_rows(rows: DataFrame, filename: str, order_by: str, columns: list[str])
         csv_text.format_record([F.col(quoted(name)) for name in columns]).alias("line_text"),
     )
     return land_records({filename: ",".join(columns)}, records)
+
+
+def _unused_line_end(lines: DataFrame) -> str:
+    """A line end that no record holds, so that even malformed records can be told apart again.
+
+    That is nearly always the usual one. If not, it is lengthened with record separators.
+    """
+    line_end = LINE_END
+    while lines.where(F.col("line_text").contains(line_end)).count():
+        line_end = RECORD_SEPARATOR + line_end
+    return line_end

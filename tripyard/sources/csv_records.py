@@ -8,26 +8,24 @@ parsed by many.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.errors import LoadRefused
 from tripyard.functions import csv_text
 from tripyard.operators.materialize import materialize
 from tripyard.operators.ordering import with_row_index
-from tripyard.sources.landing import Landing, landed_name
+from tripyard.sources.landing import Landing
+from tripyard.sources.literal import literal_table
 
 # A quote that stays open for more lines than this counts as unclosed, which makes them malformed.
 MAX_RECORD_LINES = 100_000
 
-# Up to this many splits, their line offsets are broadcast. Beyond it they are joined by a shuffle.
-MAX_BROADCAST_SPLITS = 100_000
-
-_SPLIT = ["path", "split_start"]
 _LINE = ["filename", "line_id"]
 
 
@@ -35,26 +33,28 @@ _LINE = ["filename", "line_id"]
 class CsvFiles:
     """The content of some CSV files, not yet split into fields.
 
-    ``filenames`` are the files that hold at least a header. ``headers`` has ``filename`` and
-    ``column_names``. ``records`` has ``filename``, ``line_text`` and ``line_id``, the number of the
-    record's first line in its file; the header is line 1.
+    ``filenames`` are the files that hold at least a header. ``records`` has ``filename``,
+    ``line_text`` and ``line_id``, the number of the record's first line in its file; the header is
+    line 1 and is kept in ``headers``. Both can be read for as long as ``work_folder`` exists.
     """
 
     filenames: list[str]
     headers: DataFrame
     records: DataFrame
+    work_folder: str | None
 
     @cached_property
-    def column_names(self) -> dict[str, list[str | None]]:
+    def column_names(self) -> dict[str, tuple[str | None, ...]]:
         """Each file's header fields as written. A header with broken quoting has none."""
-        return {filename: names or [] for filename, names in self.headers.collect()}
+        split = self.headers.select("filename", csv_text.split_fields(F.col("line_text")))
+        return {filename: tuple(names or ()) for filename, names in split.collect()}
 
 
 def read_csv_files(
     spark: SparkSession, landing: Landing, filenames: Sequence[str], work_folder: str | None = None
 ) -> CsvFiles:
-    """Read landed files. The result can be used for as long as ``work_folder`` exists."""
-    return assemble_records(landing.lines(spark, filenames), landing.line_end, work_folder)
+    """Read landed files, unpacking them under ``work_folder`` or else in a scratch folder."""
+    return assemble_records(landing.lines(spark, filenames), landing, work_folder)
 
 
 def read_csv_file(
@@ -66,64 +66,46 @@ def read_csv_file(
     return read_csv_files(spark, landing, [filename], work_folder)
 
 
-def assemble_records(lines: DataFrame, line_end: str, work_folder: str | None = None) -> CsvFiles:
-    """Turn the output of ``Landing.lines``, or one batch of its stream, into records."""
-    stamps = {
-        "stamp": F.monotonically_increasing_id(),
-        "unpaired": csv_text.has_unpaired_quote(F.col("line_text")),
-    }
-    lines = materialize(lines.withColumns(stamps), work_folder)
-    splits = _describe_splits(lines)
-    files = (
-        splits.groupBy("filename")
-        .agg(
-            F.min_by("first_stamp", "lines_before").alias("header_stamp"),
-            F.count("*").alias("splits"),
-            F.bool_or("any_unpaired").alias("any_unpaired"),
-        )
-        .collect()
-    )
-
-    if sum(file.splits for file in files) <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    records = lines.join(splits, _SPLIT).selectExpr(
-        "filename", "lines_before + stamp - first_stamp + 1 AS line_id", "line_text", "unpaired"
-    )
-    records = records.where("line_id > 1")
-    if any(file.any_unpaired for file in files):
-        records = _join_quoted_line_breaks(records, line_end)
-
-    text = _without_line_end(F.col("line_text"), line_end)
-    header_lines = lines.where(F.col("stamp").isin([file.header_stamp for file in files]))
+def assemble_records(
+    lines: DataFrame, landing: Landing, work_folder: str | None = None
+) -> CsvFiles:
+    """Turn the output of ``landing.lines``, or one batch of its stream, into records."""
+    stamps = ["xxhash64(path, split_start) AS split", "monotonically_increasing_id() AS stamp"]
+    lines = materialize(lines.selectExpr("*", *stamps), work_folder)
+
+    lines_so_far, header_stamps, offsets = Counter(), {}, []
+    for split in _splits_in_file_order(lines):
+        filename = landing.filename_of(split.path)
+        header_stamps.setdefault(filename, split.first_stamp)
+        offsets.append((split.split, filename, lines_so_far[filename] + 1 - split.first_stamp))
+        lines_so_far[filename] += split.lines
+    numbered = lines.join(
+        literal_table(lines.sparkSession, offsets, "split bigint, filename string, offset bigint"),
+        "split",
+    ).selectExpr("filename", "stamp + offset AS line_id", "line_text", "stamp")
+
+    records = numbered.where("line_id > 1")
+    if landing.multiline:
+        records = _join_quoted_line_breaks(records, landing.line_end, work_folder)
+    headers = numbered.where(F.col("stamp").isin(*header_stamps.values()))
+    columns = [*_LINE, _without_line_end(F.col("line_text"), landing.line_end).alias("line_text")]
     return CsvFiles(
-        filenames=sorted(file.filename for file in files),
-        headers=header_lines.select(
-            landed_name("path").alias("filename"), csv_text.split_fields(text).alias("column_names")
-        ),
-        records=records.select(*_LINE, text.alias("line_text")),
+        sorted(header_stamps), headers.select(*columns), records.select(*columns), work_folder
     )
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """One row per piece of a file that a task read in one go. Stamps within it are consecutive."""
-    earlier_splits = (
-        Window.partitionBy("filename")
-        .orderBy(F.length("path"), *_SPLIT)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(
-            F.min("stamp").alias("first_stamp"),
-            F.count("*").alias("lines"),
-            F.bool_or("unpaired").alias("any_unpaired"),
-        )
-        .withColumn("filename", landed_name("path"))
-        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)))
+def _splits_in_file_order(lines: DataFrame) -> list[Row]:
+    """Describe each piece of a file that a task read in one go. Stamps within it are consecutive.
+
+    These are as many short rows as the list of splits that Spark itself holds to plan the scan.
+    """
+    splits = lines.groupBy("path", "split_start", "split").agg(
+        F.expr("min(stamp) AS first_stamp"), F.expr("count(*) AS lines")
     )
+    return sorted(splits.collect(), key=lambda s: (len(s.path), s.path, s.split_start))
 
 
-def _join_quoted_line_breaks(lines: DataFrame, line_end: str) -> DataFrame:
+def _join_quoted_line_breaks(lines: DataFrame, line_end: str, work_folder: str | None) -> DataFrame:
     """Put the lines of each multi-line record together again.
 
     In a sound file, lines with an unpaired quote open and close such records in turn. A pair that
@@ -131,12 +113,18 @@ def _join_quoted_line_breaks(lines: DataFrame, line_end: str) -> DataFrame:
     line and not all lines up to the next one.
     """
     text = F.col("line_text")
-    ends = lines.where("unpaired").select(
-        *_LINE,
-        csv_text.opens_record(text).alias("opens"),
-        csv_text.closes_record(text).alias("closes"),
+    ends = materialize(
+        lines.where(csv_text.has_unpaired_quote(text)).select(
+            *_LINE,
+            csv_text.opens_record(text).alias("opens"),
+            csv_text.closes_record(text).alias("closes"),
+        ),
+        work_folder,
     )
-    members = (
+    if ends.isEmpty():
+        return lines
+
+    members = materialize(
         with_row_index(ends, "line_id", by=["filename"])
         .groupBy("filename", F.expr("row_index div 2"))
         .agg(
@@ -145,7 +133,9 @@ def _join_quoted_line_breaks(lines: DataFrame, line_end: str) -> DataFrame:
             (F.min_by("opens", "line_id") & F.max_by("closes", "line_id")).alias("sound"),
         )
         .where(f"sound AND last_line - first_line BETWEEN 1 AND {MAX_RECORD_LINES - 1}")
-        .selectExpr("filename", "first_line", "explode(sequence(first_line, last_line)) AS line_id")
+        .withColumn("line_id", F.explode(F.sequence("first_line", "last_line")))
+        .select(*_LINE, "first_line"),
+        work_folder,
     )
     in_order = F.array_sort(F.collect_list(F.struct("line_id", "line_text")))
     joined = (
@@ -154,7 +144,7 @@ def _join_quoted_line_breaks(lines: DataFrame, line_end: str) -> DataFrame:
         .agg(F.array_join(in_order["line_text"], line_end).alias("line_text"))
         .withColumnRenamed("first_line", "line_id")
     )
-    return lines.drop("unpaired").join(members, _LINE, "left_anti").unionByName(joined)
+    return lines.join(members, _LINE, "left_anti").select(*joined.columns).union(joined)
 
 
 def _without_line_end(text: Column, line_end: str) -> Column:

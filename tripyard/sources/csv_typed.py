@@ -8,63 +8,64 @@ The caller decides whether a fault refuses the file or only sets the line aside.
 from __future__ import annotations
 
 import logging
-from functools import cache
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripyard.errors import LoadRefused
 from tripyard.functions import csv_text
+from tripyard.operators.materialize import materialize
 from tripyard.schemas import Columns, quoted
 from tripyard.sources.csv_records import CsvFiles
-from tripyard.sources.literal import literal_table
 
 log = logging.getLogger(__name__)
 
+# The columns that accompany parsed values. No column of a file may be read under such a name.
+RESERVED_NAMES = ("filename", "line_id", "line_text", "fault", "bad_column", "_fields", "_given")
+
 _ABSENT = -1
 
 
+class _Binding(NamedTuple):
+    name: str
+    data_type: str
+    position: int
+
+
 def parse_by_position(records: DataFrame, columns: Columns) -> DataFrame:
     """Parse as a bulk load into a database does: strictly, and whatever the header says.
 
     Every record has exactly the layout's fields. Only a bare empty field is null; ``NA`` is text.
     """
-    split = _with_fields(records)
-    fault = F.expr(
-        "CASE WHEN _fields IS NULL THEN 'quoting'"
-        f" WHEN size(_fields) <> {len(columns)} THEN 'field_count' END"
-    )
-    return _with_values(split.withColumn("fault", fault), columns, exact=True)
+    bindings = tuple(_Binding(*column, at) for at, column in enumerate(columns.items()))
+    wrong_shape = f"if(size(_fields) <> {len(columns)}, 'field_count', NULL)"
+    return _parse(records, bindings, wrong_shape, exact=True)
 
 
 def parse_by_name(files: CsvFiles, columns: Columns) -> DataFrame:
     """Parse as an analyst's tools do: by each file's own header, ignoring order and case.
 
     Blank lines are skipped and columns that are not asked for are left out. Fields that are cut
-    off or hold one of ``MISSING_TOKENS`` are null, and ``1.0`` is a whole number.
+    off or hold one of ``MISSING_TOKENS`` are null, and ``1.0`` is a whole number. The result is
+    stored, without ``line_text``, so checking it and then using it parses each record once.
     """
-    bindings = literal_table(
-        files.records.sparkSession,
-        [
-            (filename, len(header), _positions(header, columns))
-            for filename, header in files.column_names.items()
-        ],
-        "filename string, _width int, _positions array<int>",
-    )
-    fault = F.expr(
-        f"CASE WHEN array_contains(_positions, {_ABSENT}) THEN 'missing_column'"
-        " WHEN _fields IS NULL THEN 'quoting' WHEN size(_fields) > _width THEN 'field_count' END"
-    )
-    in_layout_order = F.transform(
-        "_positions", lambda position: csv_text.missing_to_null(F.get("_fields", position))
-    )
-    bound = (
-        _with_fields(files.records.where("line_text <> ''"))
-        .join(bindings, "filename")
-        .withColumns({"fault": fault, "_fields": in_layout_order})
-        .drop("_width", "_positions")
-    )
-    return _with_values(bound, columns, exact=False)
+    by_header = defaultdict(list)
+    for filename, header in files.column_names.items():
+        by_header[header].append(filename)
+
+    parts = []
+    for header, filenames in (by_header or {(): []}).items():
+        bindings = _bind(header, columns)
+        wrong_shape = f"if(size(_fields) > {len(header)}, 'field_count', NULL)"
+        if any(binding.position == _ABSENT for binding in bindings):
+            wrong_shape = "'missing_column'"
+        records = files.records.where(F.col("filename").isin(filenames)).where("line_text <> ''")
+        parts.append(_parse(records, bindings, wrong_shape, exact=False))
+    return materialize(reduce(DataFrame.union, parts).drop("line_text"), files.work_folder)
 
 
 def read_by_name(files: CsvFiles, columns: Columns) -> DataFrame:
@@ -72,8 +73,7 @@ def read_by_name(files: CsvFiles, columns: Columns) -> DataFrame:
     if not files.filenames:
         raise LoadRefused("the file is empty")
     for filename, header in files.column_names.items():
-        found = zip(columns, _positions(header, columns), strict=True)
-        if absent := [name for name, position in found if position == _ABSENT]:
+        if absent := [b.name for b in _bind(header, columns) if b.position == _ABSENT]:
             raise LoadRefused(f"{filename}: no column {', '.join(absent)}")
     parsed = parse_by_name(files, columns)
     require_sound(parsed)
@@ -82,9 +82,7 @@ def read_by_name(files: CsvFiles, columns: Columns) -> DataFrame:
 
 def first_fault() -> Column:
     """An aggregate of parsed rows: the earliest fault, for ``describe_fault``, or null if none."""
-    return F.expr(
-        "min(CASE WHEN fault IS NOT NULL THEN struct(filename, line_id, fault, bad_column) END)"
-    )
+    return F.expr("min(if(fault IS NULL, NULL, struct(filename, line_id, fault, bad_column)))")
 
 
 def describe_fault(fault: Row) -> str:
@@ -94,58 +92,65 @@ def describe_fault(fault: Row) -> str:
 
 
 def require_sound(parsed: DataFrame) -> None:
-    """Check every field of every parsed row and raise ``LoadRefused`` for the earliest fault."""
-    if fault := parsed.agg(first_fault()).first()[0]:
+    """Raise ``LoadRefused`` for the earliest fault among the parsed rows, if there is one."""
+    faults = parsed.select("filename", "line_id", "fault", "bad_column").where("fault IS NOT NULL")
+    if fault := faults.orderBy("filename", "line_id").first():
         raise LoadRefused(describe_fault(fault))
 
 
 def sound_files(parsed: DataFrame) -> DataFrame:
     """The parsed rows of the files that have no fault. The other files are logged and left out."""
-    faults = dict(parsed.groupBy("filename").agg(first_fault()).dropna().collect())
+    faulty = parsed.where("fault IS NOT NULL")
+    faults = dict(faulty.groupBy("filename").agg(first_fault()).collect())
     for fault in faults.values():
         log.warning("File left out: %s", describe_fault(fault))
     return parsed.where(~F.col("filename").isin(*faults))
 
 
-def _positions(header: list[str | None], columns: Columns) -> list[int]:
-    """Where each column first stands in the header, ignoring case."""
-    names = [(name or "").lower() for name in header]
-    return [names.index(name) if name in names else _ABSENT for name in map(str.lower, columns)]
-
+def _bind(header: Sequence[str | None], columns: Columns) -> tuple[_Binding, ...]:
+    """Bind each column to its first place in the header, ignoring case."""
+    places = {}
+    for at, name in enumerate(header):
+        places.setdefault((name or "").lower(), at)
+    return tuple(_Binding(n, kind, places.get(n.lower(), _ABSENT)) for n, kind in columns.items())
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    """Add ``_fields``.
 
-    Exploding a one-element array changes no row, but a filter on the parsed values cannot be pushed
-    below it. Catalyst would otherwise split the record again for each value in that filter.
-    """
-    fields = csv_text.split_fields(F.col("line_text"))
-    return records.withColumn("_fields", F.explode(F.array(fields)))
-
-
-def _with_values(split: DataFrame, columns: Columns, exact: bool) -> DataFrame:
-    values, bad_column = _conversions(tuple(columns.items()), exact)
+def _parse(
+    records: DataFrame, bindings: tuple[_Binding, ...], wrong_shape: str, exact: bool
+) -> DataFrame:
+    fields, values, bad_column = _expressions(bindings, exact)
+    fault = F.expr(f"if(_fields IS NULL, 'quoting', {wrong_shape}) AS fault")
     return (
-        split.select("*", *values)
+        records.withColumn("_fields", fields)
+        .select("*", *values, fault)
         .withColumn("bad_column", bad_column)
         .withColumn("fault", F.expr("coalesce(fault, nvl2(bad_column, 'bad_value', NULL))"))
-        .drop("_fields")
+        .drop("_fields", "_given")
     )
 
 
 @cache
-def _conversions(columns: tuple[tuple[str, str], ...], exact: bool) -> tuple[list[Column], Column]:
-    """The typed values of ``_fields``, and the name of the leftmost that could not be read.
+def _expressions(
+    bindings: tuple[_Binding, ...], exact: bool
+) -> tuple[Column, list[Column], Column]:
+    """A record's ``_fields``, their typed values, and the leftmost column that cannot be read.
 
     Building them takes hundreds of calls into the JVM, so it is done once per layout.
     """
+    # Exploding a one-element array changes no row, but no filter can be pushed below it. Catalyst
+    # would otherwise split the record again for each value that a filter on the result mentions.
+    fields = F.explode(F.array(csv_text.split_fields(F.col("line_text"))))
+
+    # The lambda also keeps this projection out of whole-stage code generation, where the values of
+    # a wide layout would make one method too long for the JVM to compile.
+    given = F.transform(
+        "_fields", lambda field: F.isnotnull(field if exact else csv_text.missing_to_null(field))
+    )
     parse = csv_text.parse_exact if exact else csv_text.parse_relaxed
-    values = []
+    values = [given.alias("_given")]
     bad_column = F.when(F.col("fault").isNotNull(), F.lit(None).cast("string"))
-    for position, (name, data_type) in enumerate(columns):
-        text = F.expr(f"get(_fields, {position})")
-        values.append(parse(text, data_type).alias(name))
-        if data_type != "string":
-            unread = F.expr(f"{quoted(name)} IS NULL AND get(_fields, {position}) IS NOT NULL")
-            bad_column = bad_column.when(unread, name)
-    return values, bad_column
+    for name, data_type, position in bindings:
+        values.append(parse(F.expr(f"get(_fields, {position})"), data_type).alias(name))
+        unread = F.expr(f"{quoted(name)} IS NULL AND get(_given, {position})")
+        bad_column = bad_column.when(unread, name)
+    return fields, values, bad_column

@@ -56,12 +56,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet data with the schema that its files carry, and column names in lower case."""
-    rows = spark.read.parquet(path)
-    return rows.toDF(*(name.lower() for name in rows.columns))
-
-
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset, as stored. Its schema is declared, so no job runs to find it."""
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))

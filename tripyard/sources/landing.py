@@ -7,31 +7,41 @@ split between tasks, so parts are the way to deliver a very large month.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import storage
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder, and the line end of the files in it.
+    """A landing folder, and how the files in it are divided into records.
 
-    The default line end suits both Unix and Windows files. Characters in a file's name other than
-    letters, digits and ``_.-~`` are percent-encoded on disk, so no name can act as a path or glob.
+    The default line end suits both Unix and Windows files. Turn ``multiline`` off if no quoted
+    field ever holds the line end: every line is then one record, whatever stray quotes there are.
+
+    Characters in a file's name other than letters, digits and ``_.-~`` are percent-encoded on disk,
+    so that no name can act as a path or a glob.
     """
 
     folder: str
     line_end: str = "\n"
+    multiline: bool = True
 
     def path(self, filename: str) -> str:
         """Where the file of that name lies, or would lie."""
         return f"{self.folder}/{quote(filename, safe='')}"
 
+    def filename_of(self, uri: str) -> str:
+        """The name of the landed file to which the file or part at this URI belongs."""
+        *_, parent, name = uri.split("/")
+        on_disk = unquote(parent if re.match(r"part-\d", name) else name)
+        return unquote(on_disk)
+
     def has(self, spark: SparkSession, filename: str) -> bool:
         """Whether the file has landed."""
         return storage.exists(spark, self.path(filename))
@@ -56,17 +66,6 @@ class Landing:
         return _with_origin(reader.text(f"{self.path(prefix)}*", lineSep=self.line_end))
 
 
-def landed_name(path: Column | str) -> Column:
-    """The name of the landed file to which the file or part at this URI belongs."""
-    in_uri = F.regexp_extract(path, r"([^/]+)(?:/part-\d[^/]*)?$", 1)
-    on_disk = _percent_decoded(in_uri)
-    return _percent_decoded(on_disk)
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS path",

@@ -34,7 +34,7 @@ def load_arrivals(
 
     def load_batch(lines: DataFrame, _load_id: str) -> None:
         with storage.temporary_folder(spark, "load") as work:
-            files = assemble_records(lines, landing.line_end, work)
+            files = assemble_records(lines, landing, work)
             in_order = landing.in_arrival_order(spark, files.filenames)
             outcomes.extend(load_records(files.records, in_order, database, layout))
 
