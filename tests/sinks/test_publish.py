@@ -28,7 +28,7 @@ def test_a_table_can_be_rewritten_from_itself(spark, frame, table):
     for _ in range(3):
         publish(current_rows(spark, table).selectExpr("n + 1 AS n"), table)
     assert_same_rows(read_table(spark, table), [(4,)])
-    assert len(unused_folders(spark, table)) == 2
+    assert len(unused_folders(spark, table)) == 3
 
 
 def test_the_last_load_is_not_applied_twice(spark, frame, table):
@@ -46,6 +46,8 @@ def test_only_the_named_months_are_rewritten_and_one_may_become_empty(spark, mon
     assert_same_rows(after, [(1, "2021-01"), (3, "2021-03")])
     [untouched] = files_before & set(after.inputFiles())
     assert "2021-03" in untouched
+    unused = [folder.split("/")[-2:] for folder in unused_folders(spark, monthly)]
+    assert unused == [["subject", "period=2021-01"], ["subject", "period=2021-02"]]
 
 
 def test_a_failure_while_writing_leaves_the_table_as_it_was(spark, monthly):

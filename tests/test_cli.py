@@ -10,7 +10,6 @@ from tests.made_up import at, header, land, line
 from tripyard.cli import main
 from tripyard.schemas import GREEN
 from tripyard.sinks.jdbc import in_process_database, read_database_table
-from tripyard.sinks.tables import read_table
 
 
 @pytest.fixture
@@ -18,7 +17,7 @@ def run(database):
     return lambda *arguments: main(["--database", database, *map(str, arguments)])
 
 
-def test_from_published_files_to_the_four_answers(spark, run, database, landing, tmp_path, capsys):
+def test_from_published_files_to_the_four_answers(run, landing, tmp_path, capsys):
     times = {GREEN.pickup: [at("2025-11-18 08:00")], GREEN.dropoff: [at("2025-11-18 08:10")]}
     trip = {name: [1.0] for name in GREEN.columns} | times
     trip |= {"pulocationid": pa.array([74], pa.int32()), "store_and_fwd_flag": ["N"], "fee": [0.75]}
@@ -29,7 +28,16 @@ def test_from_published_files_to_the_four_answers(spark, run, database, landing,
     assert run("refresh-zones", landing.folder, "zones.csv") == 0
     assert run("questions") == 0
     assert "|1|2025-11-18|OldMill|Harbour|" in capsys.readouterr().out.replace(" ", "")
-    assert read_table(spark, f"{database}.green_taxi_data").first().fee == 0.75
+
+    joined = 'green_taxi_data t JOIN taxi_zone_lookup z ON t."PULocationID" = z."LocationID"'
+    assert run("sql", f'SELECT z."Zone", fee FROM {joined}') == 0
+    assert "|Old Mill|0.75|" in capsys.readouterr().out
+
+    november = {GREEN.pickup: "2025-11-18 08:00:00", "pulocationid": "01", "vendorid": "NA"}
+    land(landing, "green_tripdata_2021-01.csv.gz", header(GREEN), line(GREEN, **november))
+    assert run("load-month", landing.folder, "--color", "green") == 0
+    assert run("questions", "--table", "green_tripdata") == 0
+    assert "|1|2025-11-18|Harbour|NULL|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_month_goes_to_a_relational_database(spark, run, landing):

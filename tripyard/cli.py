@@ -22,7 +22,7 @@ from tripyard.session import SETTINGS
 from tripyard.sinks.compaction import compact
 from tripyard.sinks.jdbc import DEFAULT_BATCH_ROWS, Database
 from tripyard.sinks.tables import create_database, read_table
-from tripyard.sources.dataset import common_trips
+from tripyard.sources.dataset import common_trips, common_zones
 from tripyard.sources.landing import Landing
 from tripyard.sources.monthly import DEFAULT_COLOR, DEFAULT_MONTH, DEFAULT_YEAR, MonthlyFile
 from tripyard.sources.parquet import read_parquet_in_order
@@ -36,14 +36,19 @@ _SHOWN_ROWS = 200
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command in the active session, or in a new one that keeps its catalog on disk."""
+    """Run one command in the active session, or in a new one.
+
+    A new session keeps its tables in the metastore, except for the scratch tables of ``run``.
+    """
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     builder = SparkSession.builder.appName("tripyard").config(map=SETTINGS)
-    spark = SparkSession.getActiveSession() or builder.enableHiveSupport().getOrCreate()
+    if args.command is not _run:
+        builder = builder.enableHiveSupport()
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         create_database(spark, args.database)
         args.command(spark, args)
@@ -114,16 +119,36 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _questions(spark: SparkSession, args: Namespace) -> None:
     """Answer the four standard questions from a trip table and the zone lookup."""
     trips = common_trips(read_table(spark, _table(args)), LAYOUTS[args.color])
-    _show(four_answers(trips, read_table(spark, f"{args.database}.{refresh.ZONE_TABLE}")))
+    zones = common_zones(read_table(spark, f"{args.database}.{refresh.ZONE_TABLE}"))
+    _show(four_answers(trips, zones))
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a query on the tables. Names may stand in double quotes, as in standard SQL."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "true")
+    session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+    session.catalog.setCurrentDatabase(args.database)
+    _deliver(session.sql(args.query), args.output)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run any job's entry point on a dataset."""
-    result = pkgutil.resolve_name(f"{__package__}.{args.job}")(spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(args.job(spark, args.data_dir), args.output)
+
+
+def _entry_point(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"{__package__}.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"no such job: {name}") from error
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
-        _show(result)
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:
@@ -150,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
         "path": {"help": "Parquet file or folder"},
         "folder": {"help": "folder for the output"},
         "table": {},
-        "job": {"help": "entry point, such as plans.reports.questions.top_pickup_zone"},
+        "query": {"help": "one SQL statement"},
+        "job": {"type": _entry_point, "help": "such as plans.reports.questions.top_pickup_zone"},
         "data_dir": {"help": "folder of the dataset"},
         "--output": {"help": "new Parquet folder for the result, in place of showing it"},
         "--color": {"choices": list(LAYOUTS), "default": DEFAULT_COLOR},
@@ -185,5 +211,6 @@ def _parser() -> argparse.ArgumentParser:
     add(_export_month, "folder --month --color --table", **yellow)
     add(_compact, "table")
     add(_questions, "--color --table", **green)
+    add(_sql, "query --output")
     add(_run, "job data_dir --output")
     return parser

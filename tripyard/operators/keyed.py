@@ -8,15 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def hash_led(keys: Sequence[str]) -> list[Column | str]:
+    """The same key for a window or an aggregate of structs, both of which Spark sorts for.
+
+    A sort is fast when its first column decides most comparisons, so a key of several columns is
+    led by its hash.
+    """
+    return [F.xxhash64(*keys), *keys] if len(keys) > 1 else list(keys)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the first by ``order_by``."""
     others = [name for name in rows.columns if name not in keys]
     first = F.min_by(F.struct(*others), F.struct(*order_by)).alias("_first")
-    return _group_by_key(rows, keys).agg(first).select(*keys, "_first.*").select(*rows.columns)
+    return rows.groupBy(*hash_led(keys)).agg(first).select(*keys, "_first.*").select(*rows.columns)
 
 
 def fold_versions(
@@ -27,10 +36,10 @@ def fold_versions(
     first_by: Sequence[str],
     last_by: Sequence[str],
 ) -> DataFrame:
-    """One row per key: ``overwrite`` from its last row, even if null, and the rest from its first."""
+    """One row per key: ``overwrite`` from its last row, even if null, the rest from its first."""
     kept = [name for name in rows.columns if name not in (*keys, *overwrite)]
     return (
-        _group_by_key(rows, keys)
+        rows.groupBy(*hash_led(keys))
         .agg(
             F.min_by(F.struct(*kept), F.struct(*first_by)).alias("_first"),
             F.max_by(F.struct(*overwrite), F.struct(*last_by)).alias("_last"),
@@ -90,12 +99,3 @@ def key_violations(
         .where(is_null | (F.col("row_count") > 1))
         .select(*within, key, problem.alias("problem"), "row_count", "variants")
     )
-
-
-def _group_by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group for an aggregate of structs, which Spark computes by sorting.
-
-    The sort is fast when its first column decides most comparisons, so a key of several columns
-    is led by its hash.
-    """
-    return rows.groupBy(F.xxhash64(*keys), *keys) if len(keys) > 1 else rows.groupBy(*keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from tripyard.plans.common_sql import (
     ALL_TRIPS,
     IDENTITY,
+    PICKUP_MONTH,
     YELLOW_TRIPS,
     exact_value,
     fields_of,
@@ -179,6 +180,36 @@ QUALIFY tip_amount IS DISTINCT FROM kept_tip_amount
      OR total_amount IS DISTINCT FROM kept_total_amount
 """
 
+RESENT_TRIPS_BY_FILE = f"""
+SELECT taxi_color, first_filename, filename, count(*) AS resent_trips
+FROM (
+    SELECT taxi_color, min(filename) AS first_filename, unnest(list(DISTINCT filename)) AS filename
+    FROM {ALL_TRIPS} GROUP BY taxi_color, {IDENTITY}
+)
+WHERE filename <> first_filename GROUP BY ALL
+"""
+
+REFUND_RECONCILIATION = f"""
+WITH fares AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY taxi_color, vendorid, pickup_time, dropoff_time, pulocationid, dolocationid,
+                     fare_amount
+        ORDER BY row_id
+    ) AS copy_no, abs(fare_amount) AS fare
+    FROM {ALL_TRIPS} WHERE fare_amount <> 0
+), checked AS (
+    SELECT fares.*, fares.fare_amount < 0 AND charge.row_id IS NULL AS unmatched
+    FROM fares LEFT JOIN (FROM fares WHERE fare_amount > 0) charge USING (
+        taxi_color, vendorid, pickup_time, dropoff_time, pulocationid, dolocationid, fare, copy_no
+    )
+)
+SELECT taxi_color, {PICKUP_MONTH} AS pickup_month,
+       count(*) FILTER (fare_amount > 0) AS charges, count(*) FILTER (fare_amount < 0) AS refunds,
+       count(*) FILTER (unmatched) AS unmatched_refunds,
+       round(sum(if(unmatched, fare, 0)), 2) AS unmatched_amount
+FROM checked GROUP BY ALL
+"""
+
 PRIMARY_KEY_CHECK = """
 SELECT delivered_on, serial_number,
        CASE WHEN serial_number IS NULL THEN 'null_key' ELSE 'repeated_key' END AS problem,

@@ -66,10 +66,7 @@ def pickups_against_file_month(trips: DataFrame) -> DataFrame:
         .groupBy("taxi_color", "filename", "file_month")
         .agg(
             F.sum("trips").alias("trips"),
-            *(
-                F.sum(F.when(applies, F.col("trips")).otherwise(0)).alias(kind)
-                for kind, applies in kinds.items()
-            ),
+            *(_trips_where(applies).alias(kind) for kind, applies in kinds.items()),
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
         )
@@ -90,9 +87,12 @@ def count_faults(trips: DataFrame, max_miles: float = MAX_MILES) -> DataFrame:
         "missing_total": total.isNull(),
         "total_mismatch": F.abs(total - charged) > HALF_A_CENT,
     }
-    return trips.groupBy("taxi_color", "filename").agg(
-        F.count("*").alias("trips"),
-        *(F.count_if(applies).alias(fault) for fault, applies in faults.items()),
+    file = ["taxi_color", "filename"]
+    return (
+        trips.groupBy(*file, *(applies.alias(fault) for fault, applies in faults.items()))
+        .agg(F.count("*").alias("trips"))
+        .groupBy(*file)
+        .agg(F.sum("trips").alias("trips"), *(_trips_where(F.col(f)).alias(f) for f in faults))
     )
 
 
@@ -121,6 +121,11 @@ def vendor_silences(
     return gaps.withColumn("gap_seconds", seconds_between(F.col("gap_start"), F.col("gap_end")))
 
 
+def _trips_where(condition: Column) -> Column:
+    """An aggregate over counted groups: the ``trips`` of those for which the condition holds."""
+    return F.sum(F.when(condition, F.col("trips")).otherwise(0))
+
+
 def green_cast_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which green files hold codes or counts that would make a refresh refuse them."""
     rows = read_source(spark, data_dir, "green_trips")

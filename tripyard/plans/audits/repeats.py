@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.fingerprint import fingerprint
+from tripyard.functions.numbers import rounded_sum
+from tripyard.functions.times import month_start
 from tripyard.operators.casting import nans_to_null
+from tripyard.operators.keyed import hash_led
 from tripyard.operators.ordering import block_count
-from tripyard.schemas import YELLOW, trip_identity
+from tripyard.operators.zones import DROPOFF, PICKUP
+from tripyard.schemas import GREEN, YELLOW, trip_identity
 from tripyard.sources.dataset import read_source, read_trips
 
 
@@ -77,6 +83,46 @@ def lost_corrections(trips: DataFrame) -> DataFrame:
     )
 
 
+def overlaps_between_files(trips: DataFrame) -> DataFrame:
+    """How many trips each file repeats from each earlier file, the one in which they first came.
+
+    This shows how far back a load has to look for known keys.
+    """
+    trip = ["taxi_color", *trip_identity()]
+    return (
+        trips.select(*trip, "filename")
+        .distinct()
+        .withColumn("first_filename", F.min("filename").over(Window.partitionBy(*hash_led(trip))))
+        .where("filename > first_filename")
+        .groupBy("taxi_color", "first_filename", "filename")
+        .agg(F.count("*").alias("resent_trips"))
+    )
+
+
+def reconcile_refunds(trips: DataFrame) -> DataFrame:
+    """Per colour and month: charges, refunds, and the refunds that have no charge to reverse.
+
+    A refund reverses one charge of the same ride and the opposite fare. Both are only counted per
+    ride and fare, never paired, so any number of copies costs one row.
+    """
+    ride = ["vendorid", "pickup_time", "dropoff_time", PICKUP, DROPOFF]
+    fare = F.col("fare_amount")
+    identified = reduce(and_, map(F.isnotnull, ride))
+    unmatched = F.col("refunds") - F.when(identified, F.least("charges", "refunds")).otherwise(0)
+    return (
+        trips.where(fare != 0)
+        .groupBy("taxi_color", *ride, F.abs(fare).alias("fare"))
+        .agg(F.count_if(fare > 0).alias("charges"), F.count_if(fare < 0).alias("refunds"))
+        .groupBy("taxi_color", month_start("pickup_time").alias("pickup_month"))
+        .agg(
+            F.sum("charges").alias("charges"),
+            F.sum("refunds").alias("refunds"),
+            F.sum(unmatched).alias("unmatched_refunds"),
+            rounded_sum(unmatched * F.col("fare")).alias("unmatched_amount"),
+        )
+    )
+
+
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow trips without whole-row repeats, and how often each row came."""
     return count_copies(read_source(spark, data_dir, "yellow_trips"), list(YELLOW.columns))
@@ -90,3 +136,13 @@ def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections to yellow trips that an insert-only load loses."""
     return lost_corrections(read_trips(spark, data_dir, YELLOW))
+
+
+def resent_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that Parquet files of either colour repeat from earlier ones."""
+    return overlaps_between_files(read_trips(spark, data_dir, YELLOW, GREEN))
+
+
+def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly refunds of both colours, and the money refunded without a charge."""
+    return reconcile_refunds(read_trips(spark, data_dir, YELLOW, GREEN))

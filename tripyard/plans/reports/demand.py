@@ -122,19 +122,19 @@ def daily_peak_of_trips(trips: DataFrame) -> DataFrame:
     A trip adds one at its pickup and takes one away at its drop-off, so the running total of these
     changes is the number under way. No trip is compared with another.
     """
-    changes = (
+    ends = (
         trips.where("dropoff_time > pickup_time")
-        .selectExpr("stack(2, pickup_time, 1, dropoff_time, -1) AS (at, change)")
+        .selectExpr("stack(2, pickup_time, true, dropoff_time, false) AS (at, is_pickup)")
         .withColumn("second", clock_seconds(F.col("at")))
     )
     instants = (
-        with_block(changes, "second")
+        with_block(ends, "second")
         .groupBy(BLOCK, "at")
-        .agg(F.sum("change").alias("change"), (F.max("change") > 0).alias("has_pickup"))
+        .agg(F.count_if("is_pickup").alias("begun"), F.count_if(~ends.is_pickup).alias("ended"))
     )
     return (
-        running_total(instants, F.col("change"), "under_way", order_by="at")
-        .where("has_pickup")
+        running_total(instants, F.expr("begun - ended"), "under_way", order_by="at")
+        .where("begun > 0")
         .groupBy(F.to_date("at").alias("pickup_date"))
         .agg(
             F.max("under_way").alias("peak_trips"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.times import month_label
+from tripyard.functions.times import month_label, month_start
 from tripyard.operators.zones import DROPOFF, PICKUP
 from tripyard.schemas import GREEN, YELLOW, trip_identity
 from tripyard.sources.dataset import read_trips
@@ -28,9 +28,9 @@ def estimate_distinct_trips(trips: DataFrame) -> DataFrame:
     identity = trip_identity()
     trip = F.xxhash64(*identity, *map(F.isnull, identity))
     return (
-        trips.groupBy("taxi_color", month_label("pickup_time").alias("month"))
+        trips.groupBy("taxi_color", month_start("pickup_time").alias("month"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(trip, _SKETCH_BITS).alias("sketch"))
-        .withColumn("pickup_period", F.explode(F.array("month", F.lit("all"))))
+        .withColumn("pickup_period", F.explode(F.array(month_label("month"), F.lit("all"))))
         .groupBy("taxi_color", "pickup_period")
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -43,9 +43,10 @@ class _Description:
     properties: dict[str, str]
 
     @property
-    def versions_folder(self) -> str:
+    def home(self) -> str:
+        """The folder in which the table was created."""
         parent = self.location.rpartition("/")[0]
-        return parent if parent.endswith(_VERSIONS) else self.location + _VERSIONS
+        return parent.removesuffix(_VERSIONS) if parent.endswith(_VERSIONS) else self.location
 
 
 def current_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -78,7 +79,7 @@ def publish(
     if load_id is not None and described.properties.get(_LAST_LOAD) == load_id:
         return
 
-    folder = f"{described.versions_folder}/{uuid.uuid4().hex}"
+    folder = f"{described.home}{_VERSIONS}/{uuid.uuid4().hex}"
     in_table_form = rows.to(spark.table(sql_name(table)).schema)
     in_table_form.write.parquet(folder, partitionBy=described.partition_columns or None)
     for period in periods:
@@ -107,22 +108,24 @@ def rewrite_periods(
 
 
 def unused_folders(spark: SparkSession, table: str) -> list[str]:
-    """The folders that ``publish`` wrote for the table and that no part of it points at any more.
+    """The folders of the table, or of its partitions, that it does not point at any more.
 
     Ask while no job is writing to the table.
     """
     described = _settle(spark, table)
-    if not storage.exists(spark, described.versions_folder):
-        return []
-    locations = [described.location]
-    if described.partition_columns:
+    versions = described.home + _VERSIONS
+    folders, in_use = [described.home], [described.location]
+    if storage.exists(spark, versions):
+        folders += [f"{versions}/{name}" for name in storage.list_names(spark, versions)]
+    if levels := len(described.partition_columns):
         specs = map(_partition_spec, _partitions(spark, table))
-        locations += [_describe(spark, table, spec).location for spec in specs]
-    return [
-        f"{described.versions_folder}/{name}"
-        for name in storage.list_names(spark, described.versions_folder)
-        if not any(name in location.split("/") for location in locations)
-    ]
+        in_use += [_describe(spark, table, spec).location for spec in specs]
+        folders = [
+            f"{folder}/{partition}".rstrip("/")
+            for folder in folders
+            for partition in _subfolders(spark, folder, levels) or [""]
+        ]
+    return [folder for folder in folders if folder not in in_use]
 
 
 def _describe(spark: SparkSession, table: str, partition_spec: str = "") -> _Description:

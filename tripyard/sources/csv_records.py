@@ -73,9 +73,11 @@ def assemble_records(
     stamps = ["xxhash64(path, split_start) AS split", "monotonically_increasing_id() AS stamp"]
     lines = materialize(lines.selectExpr("*", *stamps), work_folder)
 
+    splits = _splits_in_file_order(lines)
+    filenames = landing.filenames_of(lines.sparkSession, (split.path for split in splits))
     lines_so_far, header_stamps, offsets = Counter(), {}, []
-    for split in _splits_in_file_order(lines):
-        filename = landing.filename_of(split.path)
+    for split in splits:
+        filename = filenames[split.path]
         header_stamps.setdefault(filename, split.first_stamp)
         offsets.append((split.split, filename, lines_so_far[filename] + 1 - split.first_stamp))
         lines_so_far[filename] += split.lines

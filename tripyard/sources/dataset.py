@@ -12,10 +12,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.csv_text import parse_relaxed
 from tripyard.operators.casting import nans_to_null
 from tripyard.schemas import (
     EMPLOYEE_COLUMNS,
     GREEN,
+    WHOLE_NUMBER_COLUMNS,
     YELLOW,
     ZONE_COLUMNS,
     Columns,
@@ -79,15 +81,25 @@ def common_trips(rows: DataFrame, layout: TripLayout) -> DataFrame:
     """Trips of either colour in the form that reports, audits and models take.
 
     The times are named ``pickup_time`` and ``dropoff_time``, ``taxi_color`` is added, and NaN is
-    null. It works on streams too.
+    null. Ids that a keyed table holds as text become numbers, or null. It works on streams too.
     """
+    ids = {
+        name: parse_relaxed(F.col(name), "bigint")
+        for name, data_type in rows.dtypes
+        if name in WHOLE_NUMBER_COLUMNS and data_type == "string"
+    }
     return (
         nans_to_null(rows)
         .withColumnsRenamed({layout.pickup: "pickup_time", layout.dropoff: "dropoff_time"})
-        .withColumn("taxi_color", F.lit(layout.color))
+        .withColumns({**ids, "taxi_color": F.lit(layout.color)})
     )
 
 
+def common_zones(rows: DataFrame) -> DataFrame:
+    """A refreshed zone lookup under the column names that reports take."""
+    return rows.withColumnsRenamed({"zone": "zone_name", "row_index": "line_id"})
+
+
 def split_by_file(rows: DataFrame, parts: int) -> list[DataFrame]:
     """All rows as up to ``parts`` successive deliveries of whole files, in ``filename`` order.
 

@@ -1,21 +1,22 @@
 """The folder in which CSV files land.
 
-A *landed file* is either one file, plain or gzip, or a folder of that name whose ``part-*`` files
-make up its text in name order, with the header only at the top of the first. A gzip file cannot be
-split between tasks, so parts are the way to deliver a very large month.
+A *landed file* is either one file, plain or gzip, or a folder of that name whose *parts* make up
+its text in name order, with the header only at the top of the first. A gzip file cannot be split
+between tasks, so parts are the way to deliver a very large month.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import storage
 
+_PLAIN_PUNCTUATION = " !$&'()+,;@"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -24,8 +25,8 @@ class Landing:
     The default line end suits both Unix and Windows files. Turn ``multiline`` off if no quoted
     field ever holds the line end: every line is then one record, whatever stray quotes there are.
 
-    Characters in a file's name other than letters, digits and ``_.-~`` are percent-encoded on disk,
-    so that no name can act as a path or a glob.
+    Characters in a file's name that are not ASCII, or that could act as a path or a glob, are
+    percent-encoded on disk.
     """
 
     folder: str
@@ -34,13 +35,13 @@ class Landing:
 
     def path(self, filename: str) -> str:
         """Where the file of that name lies, or would lie."""
-        return f"{self.folder}/{quote(filename, safe='')}"
+        return f"{self.folder}/{quote(filename, safe=_PLAIN_PUNCTUATION)}"
 
-    def filename_of(self, uri: str) -> str:
-        """The name of the landed file to which the file or part at this URI belongs."""
-        *_, parent, name = uri.split("/")
-        on_disk = unquote(parent if re.match(r"part-\d", name) else name)
-        return unquote(on_disk)
+    def filenames_of(self, spark: SparkSession, uris: Iterable[str]) -> dict[str, str]:
+        """The name of the landed file to which the file or part at each URI belongs."""
+        level = storage.depth(spark, self.folder) + 1
+        on_disk = {uri: unquote(urlsplit(uri).path.split("/")[level]) for uri in uris}
+        return {uri: unquote(name) for uri, name in on_disk.items()}
 
     def has(self, spark: SparkSession, filename: str) -> bool:
         """Whether the file has landed."""
