@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.compare import assert_same_rows
-from tripyard.operators.keyed import first_per_key, key_violations, unseen_rows, upsert_columns
+from tripyard.operators.keyed import (
+    first_per_key,
+    key_violations,
+    unseen_rows,
+    upsert_columns,
+    upsert_in_order,
+)
 
 PEOPLE = "id int, company string, note string"
 
@@ -25,19 +33,20 @@ def test_only_unseen_keys_are_inserted_and_each_once(frame):
     assert_same_rows(unseen_rows(incoming, stored, "id", ["note"]), [(2, "first", "a")])
 
 
-def test_upsert_overwrites_even_with_null_and_keeps_even_null(frame):
+@pytest.mark.parametrize(("upsert", "key"), [(upsert_columns, "id"), (upsert_in_order, ["id"])])
+def test_upsert_overwrites_even_with_null_and_keeps_even_null(frame, upsert, key):
     stored = frame(PEOPLE, (1, "old", "old"), (2, None, None), (3, "kept", "kept"))
     incoming = frame(PEOPLE, (1, "new", None), (2, "new", "new"), (4, "new", "new"))
     expected = [(1, "old", None), (2, None, "new"), (3, "kept", "kept"), (4, "new", "new")]
 
-    once = upsert_columns(stored, incoming, ["id"], ["note"])
+    once = upsert(stored, incoming, key, ["note"])
     assert_same_rows(once, expected)
-    assert_same_rows(upsert_columns(once, incoming, ["id"], ["note"]), expected)
+    assert_same_rows(upsert(once, incoming, key, ["note"]), expected)
 
 
 def test_upsert_applies_repeated_keys_in_order(frame):
     incoming = frame(f"{PEOPLE}, place int", (1, "c", None, 3), (1, "a", "a", 1), (1, "b", "b", 2))
-    result = upsert_columns(frame(PEOPLE), incoming, ["id"], ["note"], order_by=["place"])
+    result = upsert_in_order(frame(PEOPLE), incoming, ["id"], ["note"], order_by=["place"])
     assert_same_rows(result, [(1, "a", None)])
 
 

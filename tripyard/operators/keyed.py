@@ -1,7 +1,7 @@
-"""What a primary key and ``INSERT ... ON CONFLICT`` do, as aggregations.
+"""What a primary key and ``INSERT ... ON CONFLICT`` do, as aggregations and joins.
 
 Rows of a key are reduced inside each task before the shuffle, so a key with any number of copies
-sends one row per task. In a key, null equals null.
+sends one row per task. Where a key may hold nulls, null equals null.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.schemas import quoted
+
 
 def hash_led(keys: Sequence[str]) -> list[Column | str]:
     """The same key for a window or an aggregate of structs, both of which Spark sorts for.
@@ -50,17 +52,31 @@ def fold_versions(
 
 
 def upsert_columns(
+    stored: DataFrame, incoming: DataFrame, key: str, overwrite: Sequence[str]
+) -> DataFrame:
+    """The stored rows after applying the incoming ones. On both sides the key is a primary key.
+
+    An unseen key is inserted whole. For a known key the ``overwrite`` columns take the incoming
+    values, even null, and the others are kept. Nothing is deleted. When the incoming rows are few,
+    Spark broadcasts them, and of the stored rows only the keys are ever shuffled.
+    """
+    changes = incoming.select(key, F.struct(*overwrite).alias("_new"))
+    values = {c: F.expr(f"nvl2(_new, _new.{quoted(c)}, {quoted(c)})") for c in overwrite}
+    updated = stored.join(changes, key, "left").withColumns(values).select(*stored.columns)
+    inserted = incoming.join(stored.select(key), key, "left_anti").select(*stored.columns)
+    return updated.union(inserted)
+
+
+def upsert_in_order(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
     overwrite: Sequence[str],
     order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The stored rows after applying the incoming ones, as if one by one in ``order_by`` order.
+    """``upsert_columns`` for keys that may hold nulls or come many times, in a single shuffle.
 
-    An unseen key is inserted whole. For a known key the ``overwrite`` columns take the incoming
-    values, even null, and the others are kept. Nothing is deleted. ``order_by`` may be left out
-    if no key comes twice.
+    The incoming rows apply as if one by one, in ``order_by`` order.
     """
     versions = stored.withColumn("_incoming", F.lit(False)).unionByName(
         incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True

@@ -9,6 +9,7 @@ from tripyard.plans.common_sql import (
     YELLOW_TRIPS,
     exact_value,
     fields_of,
+    is_nan,
     key_text,
     present,
     without_nan,
@@ -77,7 +78,7 @@ TABLE_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name, {position} AS column_position,
            '{kind}' AS data_type, count(*) AS row_count, {len(TABLES[table])} AS column_count,
-           count(*) FILTER ({name} IS NULL {f"OR isnan({name})" if kind == "double" else ""})
+           count(*) FILTER ({name} IS NULL {f"OR {is_nan(name)}" if kind == "double" else ""})
                AS missing_values
     FROM {table}
     """
@@ -85,7 +86,7 @@ TABLE_PROFILE = " UNION ALL ".join(
     for position, (name, kind) in enumerate(TABLES[table].items(), start=1)
 )
 
-GREEN_CAST_CHECK = """
+GREEN_CAST_CHECK = f"""
 SELECT filename, column_name,
        count(*) FILTER (kind = 'null') AS null_values,
        count(*) FILTER (kind = 'nan') AS nan_values,
@@ -93,7 +94,7 @@ SELECT filename, column_name,
        count(*) FILTER (kind = 'lossy') AS lossy_values,
        min(row_id) FILTER (kind = 'lossy') AS first_lossy_row_id
 FROM (
-    SELECT *, CASE WHEN code IS NULL THEN 'null' WHEN isnan(code) THEN 'nan'
+    SELECT *, CASE WHEN code IS NULL THEN 'null' WHEN {is_nan("code")} THEN 'nan'
                    WHEN code = try_cast(code AS BIGINT) THEN 'whole' ELSE 'lossy' END AS kind
     FROM green_trips
     UNPIVOT INCLUDE NULLS (code FOR column_name IN (ratecodeid, passenger_count, payment_type))

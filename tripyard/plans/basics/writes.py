@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import storage
-from tripyard.operators import keyed
+from tripyard.operators.keyed import upsert_in_order
 from tripyard.plans.loads.keyed import KEY, with_key
 from tripyard.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_DETAILS, EMPLOYEE_KEY, GREEN
 from tripyard.sinks import ledger, tables
@@ -64,7 +64,7 @@ def upsert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after one upsert of all the updates that have a serial number."""
     table = _stored_register(spark, data_dir)
     updates = read_source(spark, data_dir, "employee_updates").dropna(subset=EMPLOYEE_KEY)
-    register = keyed.upsert_columns(
+    register = upsert_in_order(
         current_rows(spark, table), updates, [EMPLOYEE_KEY], EMPLOYEE_DETAILS, ["update_id"]
     )
     publish(register, table)

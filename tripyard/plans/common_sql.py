@@ -21,10 +21,15 @@ _SPELLINGS = {
 }
 
 
+def is_nan(value: str) -> str:
+    """Whether a double is NaN. DuckDB answers ``isnan`` from Parquet statistics, which skip NaN."""
+    return f"{value}::VARCHAR LIKE '%nan'"
+
+
 def without_nan(table: str) -> str:
     """A trip table with NaN as null."""
     doubles = (name for name, kind in TABLES[table].items() if kind == "double")
-    cleaned = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in doubles)
+    cleaned = ", ".join(f"if({is_nan(name)}, NULL, {name}) AS {name}" for name in doubles)
     return f"(SELECT * REPLACE ({cleaned}) FROM {table})"
 
 
@@ -52,7 +57,7 @@ def present(text: str) -> str:
 def number_text(value: str) -> str:
     """A double as its shortest decimal. DuckDB turns to an exponent one power of ten later."""
     return rf"""CASE
-        WHEN isnan({value}) THEN NULL
+        WHEN {is_nan(value)} THEN NULL
         WHEN isinf({value}) THEN replace({value}::VARCHAR, 'inf', 'Infinity')
         WHEN abs({value}) >= 1e15 AND abs({value}) < 1e16 THEN regexp_replace(
             regexp_replace(replace({value}::VARCHAR, '.', ''), '\d', '\0.'), '\.?0*$', 'e+15')

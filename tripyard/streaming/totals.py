@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripyard import storage
 from tripyard.functions.numbers import rounded_sum
 from tripyard.functions.times import hour_start, month_label
-from tripyard.operators.keyed import upsert_columns
+from tripyard.operators.keyed import upsert_in_order
 from tripyard.operators.materialize import materialize
 from tripyard.operators.zones import PICKUP
 from tripyard.schemas import GREEN, YELLOW, trip_identity
@@ -47,7 +47,7 @@ def update_hourly_revenue(trips: DataFrame, table: str, checkpoint: str) -> None
                 spark,
                 table,
                 periods_of(changed),
-                lambda stored: upsert_columns(stored, changed, keys, measures),
+                lambda stored: upsert_in_order(stored, changed, keys, measures),
                 load_id,
             )
 
