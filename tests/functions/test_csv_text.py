@@ -69,7 +69,10 @@ def test_formatting_and_splitting_are_inverses(frame):
         ),
         (
             "timestamp_ntz",
-            {" 2021-03-14 02:30:00 ": at("2021-03-14 02:30"), "2020-02-29 00:00:00": at("20200229")},
+            {
+                " 2021-03-14 02:30:00 ": at("2021-03-14 02:30"),
+                "2020-02-29 00:00:00": at("2020-02-29"),
+            },
             [
                 *("2021-02-29 00:00:00", "2021-01-01 24:00:00", "2021-01-01 23:59:60"),
                 *("0000-01-01 00:00:00", "2021-01-01", "2021-1-1 0:0:0", "now"),

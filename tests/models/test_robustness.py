@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import tuples
+from tests.made_up import at
 from tripyard.models import anomalies, cash, duration, locations, tips
 from tripyard.models.features import CUTOFF, before
 from tripyard.schemas import YELLOW
 from tripyard.sources.dataset import read_trips
 
-PREDICTORS = [duration.predict_later_durations, tips.predict_later_tips, cash.estimate_cash_payments]
+PREDICTORS = [
+    duration.predict_later_durations,
+    tips.predict_later_tips,
+    cash.estimate_cash_payments,
+]
 
 
 @pytest.mark.parametrize("dataset", ["odd", "empty"])
@@ -53,6 +59,14 @@ def test_outcomes_of_later_trips_do_not_move_their_predictions(spark, datasets,
     assert [second[id_] for id_ in both] == pytest.approx([first[id_] for id_ in both])
 
 
+def test_neither_a_flood_nor_weeks_never_loaded_distort_the_forecast(frame):
+    last_eight_weeks = [at("2025-11-30 12:00") - dt.timedelta(days=n) for n in range(56)]
+    pickups = last_eight_weeks * 20 + [at("2025-11-18 08:00")] * 5000 + [at("2025-09-10 12:00")]
+    trips = frame("pulocationid bigint, pickup_time timestamp_ntz", *((74, t) for t in pickups))
+    predicted = [row.predicted_trips for row in locations.forecast_pickups(trips).collect()]
+    assert predicted == pytest.approx([20] * 31, rel=0.1)
+
+
 @pytest.mark.parametrize("dataset", ["odd", "empty"])
 def test_every_trip_gets_one_score(spark, datasets, dataset):
     trips = read_trips(spark, datasets[dataset], YELLOW)

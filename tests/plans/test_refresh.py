@@ -28,8 +28,9 @@ def test_a_refresh_replaces_the_table_and_a_refused_one_leaves_it(spark, landing
 
 def test_a_lossy_green_file_is_reported_and_gives_no_rows(spark, datasets, tmp_path, caplog):
     trip = {"row_id": 1, "filename": refresh.GREEN_NOVEMBER, "passenger_count": 1.5}
+    data_dir = write_dataset(tmp_path, {"green_trips": [trip]})
     with caplog.at_level(logging.WARNING):
-        result = refresh.refresh_green_trips(spark, write_dataset(tmp_path, {"green_trips": [trip]}))
+        result = refresh.refresh_green_trips(spark, data_dir)
     assert "1 in passenger_count cannot become bigint" in caplog.text
     assert result.isEmpty()
     assert result.dtypes == refresh.refresh_green_trips(spark, datasets["empty"]).dtypes

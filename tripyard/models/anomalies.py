@@ -88,7 +88,11 @@ def _with_peer_norm(measured: DataFrame) -> DataFrame:
 
 
 def _quantiles(
-    rows: DataFrame, by: Sequence[str], name: str, quantiles: Mapping[str, float], min_trips: int = 1
+    rows: DataFrame,
+    by: Sequence[str],
+    name: str,
+    quantiles: Mapping[str, float],
+    min_trips: int = 1,
 ) -> DataFrame:
     """Per group, a struct ``name`` that holds a struct of the quantiles for each measure."""
     values = rows.unpivot(list(by), list(MEASURES), "measure", "value")

@@ -61,7 +61,7 @@ class CashModel:
 
 
 def estimate_cash_payments(trips: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Learn from card and cash trips before the cut-off; score later ones and all without a type."""
+    """Learn from card and cash trips before the cut-off; score later and untyped ones."""
     payment = F.col("payment_type")
     known = payment.isin(CARD, CASH)
     trips = trips.withColumn("paid_cash", F.when(known, payment == CASH))

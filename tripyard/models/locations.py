@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.models.features import CUTOFF
@@ -21,6 +21,9 @@ HISTORY_WEEKS = 13
 # A week with less than this share of the busiest week's trips is taken for one that was not loaded.
 _LOADED_WEEK_SHARE = 0.25
 
+# No day counts for more than about this many busy days, so a one-off flood is not forecast again.
+_MAX_DAY_FACTOR = 1.5
+
 # A location's own weekday pattern weighs as much as the city's once it has this many trips.
 _PATTERN_PRIOR = 500
 
@@ -38,15 +41,18 @@ def forecast_pickups(trips: DataFrame, start: dt.date = CUTOFF, days: int = 31)
         .groupBy(PICKUP, F.to_date("pickup_time").alias("pickup_date"))
         .agg(F.count("*").alias("actual_trips"))
     )
+    weeks_ago = F.floor((F.date_diff(F.lit(start), "pickup_date") - 1) / 7)
+    recent_trips = F.when(weeks_ago < HISTORY_WEEKS, F.col("actual_trips"))
+    busy_day = F.percentile(recent_trips, 0.9).over(Window.partitionBy(PICKUP))
     history = daily.where(F.col("pickup_date") < start).select(
         PICKUP,
-        F.floor((F.date_diff(F.lit(start), "pickup_date") - 1) / 7).alias("weeks_ago"),
+        weeks_ago.alias("weeks_ago"),
         F.weekday("pickup_date").alias("weekday"),
-        "actual_trips",
+        F.least("actual_trips", _MAX_DAY_FACTOR * (busy_day + 1)).alias("trips"),
     )
     weeks, city_shares = _city_pattern(history)
 
-    counted = F.when(F.col("weeks_ago").isin(weeks), F.col("actual_trips")).otherwise(0)
+    counted = F.when(F.col("weeks_ago").isin(weeks), F.col("trips")).otherwise(0)
     by_weekday = (F.sum(F.when(F.col("weekday") == day, counted).otherwise(0)) for day in range(7))
     locations = history.groupBy(PICKUP).agg(
         F.sum(counted).alias("trips"), F.array(*by_weekday).alias("by_weekday")
@@ -99,7 +105,7 @@ def cluster_by_rhythm(trips: DataFrame, clusters: int = 3, min_trips: int = 50)
 def _city_pattern(history: DataFrame) -> tuple[list[int], list[float]]:
     """The recent weeks to learn from, and each weekday's share of all their trips."""
     recent = history.where(F.col("weeks_ago") < HISTORY_WEEKS)
-    days = recent.groupBy("weeks_ago", "weekday").agg(F.sum("actual_trips")).collect()
+    days = recent.groupBy("weeks_ago", "weekday").agg(F.sum("trips")).collect()
     per_week, per_weekday = Counter(), Counter()
     for week, _weekday, count in days:
         per_week[week] += count

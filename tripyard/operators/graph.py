@@ -6,9 +6,6 @@ shared folder, which keeps plans short and lets the loop survive lost executors.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +25,19 @@ def breadth_first(edges: DataFrame, start: int) -> DataFrame:
     spark = edges.sparkSession
     folder = storage.scratch_folder(spark, "graph")
     edges = materialize(edges.select("src", "dst"), folder)
-    levels = [literal_table(spark, [(start, 0, None)], "node bigint, hops int, previous bigint")]
-    for hops in count(1):
-        reached = reduce(DataFrame.unionByName, levels)
-        level = materialize(
-            edges.join(levels[-1].selectExpr("node AS src"), "src", "left_semi")
+    reached = literal_table(spark, [(start, 0, None)], "node bigint, hops int, previous bigint")
+    frontier, hops = reached, 0
+    while not frontier.isEmpty():
+        hops += 1
+        found = (
+            edges.join(frontier.selectExpr("node AS src"), "src", "left_semi")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.lit(hops).alias("hops"), F.min("src").alias("previous"))
-            .join(reached, "node", "left_anti"),
-            folder,
+            .join(reached, "node", "left_anti")
         )
-        if level.isEmpty():
-            return reached
-        levels.append(level)
+        reached = materialize(reached.unionByName(found), folder)
+        frontier = reached.where(F.col("hops") == hops)
+    return reached
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -225,7 +225,8 @@ WITH newest AS (
     FROM employee_updates WHERE serial_number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY serial_number ORDER BY update_id DESC) = 1
 ), pairs AS (
-    SELECT serial_number, e.serial_number IS NOT NULL AS is_stored, update_id IS NOT NULL AS is_sent,
+    SELECT serial_number, e.serial_number IS NOT NULL AS is_stored,
+           update_id IS NOT NULL AS is_sent,
            e.company_name IS DISTINCT FROM u.company_name AS renamed,
            concat_ws(',',
                CASE WHEN e.employee_markme IS DISTINCT FROM u.employee_markme

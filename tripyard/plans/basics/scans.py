@@ -40,7 +40,8 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every gzip trip file, unparsed."""
-    return _read_all(spark, land_trip_files(spark, data_dir)).records.select("filename", "line_text")
+    files = _read_all(spark, land_trip_files(spark, data_dir))
+    return files.records.select("filename", "line_text")
 
 
 def lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,5 +185,6 @@ def _partition_spec(partition: str) -> str:
     terms = []
     for level in partition.split("/"):
         column, _, value = map(unquote, level.partition("="))
-        terms.append(f"{quoted(column)} = {'NULL' if value == _NULL_PARTITION else sql_text(value)}")
+        literal = "NULL" if value == _NULL_PARTITION else sql_text(value)
+        terms.append(f"{quoted(column)} = {literal}")
     return f"PARTITION ({', '.join(terms)})"
