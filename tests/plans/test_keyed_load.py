@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_same_rows
@@ -61,6 +63,16 @@ def test_a_backfill_completes_a_partly_loaded_table(spark, landing, database, st
     assert_same_rows(stored(), BOTH_MONTHS)
 
 
+def test_a_cut_off_download_holds_up_no_other_file(spark, landing, database, stored):
+    land(landing, MARCH.filename, header(), *(line(vendorid=str(n)) for n in range(1000)))
+    path = Path(landing.path(MARCH.filename))
+    path.write_bytes(path.read_bytes()[:-100])
+
+    account = backfill(spark, landing, database).where("status <> 'loaded'")
+    assert_same_rows(account, [(MARCH.filename, "refused", 0, 0, 0, 0)])
+    assert_same_rows(stored(), BOTH_MONTHS)
+
+
 def test_sifting_stores_every_line_in_exactly_one_table(spark, frame, database):
     records = frame(
         "line_id bigint, filename string, line_text string",

@@ -10,10 +10,12 @@ from tripyard.operators.keyed import first_per_key
 from tripyard.operators.ordering import with_row_index
 from tripyard.operators.ranking import first_rows_per_group
 from tripyard.plans.audits import quality, repeats
+from tripyard.plans.loads.maintenance import append_trips
 from tripyard.plans.reports import demand, estimates, questions, revenue
-from tripyard.schemas import YELLOW
+from tripyard.schemas import GREEN, YELLOW
+from tripyard.sinks.tables import read_table
 from tripyard.sources.csv_typed import parse_by_position
-from tripyard.sources.dataset import read_source
+from tripyard.sources.dataset import common_trips, read_source, read_zones
 
 
 @pytest.fixture
@@ -33,6 +35,19 @@ def test_a_day_is_pushed_into_a_narrow_scan_and_zones_are_broadcast(spark, datas
     assert "BroadcastHashJoin" in plan
 
 
+def test_questions_prune_a_table_that_is_kept_by_month(spark, datasets, table, plan_of):
+    data_dir = datasets["sf0.001"]
+    append_trips(read_source(spark, data_dir, "green_trips"), GREEN, table)
+    trips = common_trips(read_table(spark, table), GREEN)
+
+    short = questions.count_short_trips(trips)
+    assert re.search(r"PartitionFilters: .*period#\d+ = 2025-11", plan_of(short))
+    assert short.collect() == questions.short_trip_count(spark, data_dir).collect()
+    richest = questions.richest_dropoff_zone(trips, read_zones(spark, data_dir))
+    assert re.search(r"PartitionFilters: .*EndsWith\(period#\d+, -11\)", plan_of(richest))
+    assert richest.collect() == questions.top_dropoff_zone(spark, data_dir).collect()
+
+
 def test_zones_are_not_broadcast_beyond_the_size_limit(spark, datasets, plan_of, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "1")
     assert "Broadcast" not in plan_of(questions.top_pickup_zone(spark, datasets["sf0.001"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -43,3 +44,18 @@ def test_files_load_in_arrival_order_once_and_across_failures(spark, landing, da
         read_table(spark, keyed_table(database, YELLOW)).select("filename", "vendorid"),
         [("yellow_b.csv.gz", "1"), ("yellow_a.csv.gz", "2"), ("yellow_d.csv.gz", "4")],
     )
+
+
+def test_a_cut_off_download_stops_the_run_until_it_is_replaced(spark, landing, database, tmp_path):
+    def run() -> list[int]:
+        outcomes = load_arrivals(spark, landing, YELLOW, database, str(tmp_path / "checkpoint"))
+        return [outcome.inserted_rows for outcome in outcomes]
+
+    land(landing, "yellow_a.csv.gz", header(), *(line(vendorid=str(n)) for n in range(1000)))
+    path = Path(landing.path("yellow_a.csv.gz"))
+    whole = path.read_bytes()
+    path.write_bytes(whole[:-100])
+    with pytest.raises(StreamingQueryException, match="yellow_a.csv.gz cannot be read"):
+        run()
+    path.write_bytes(whole)
+    assert run() == [1000]

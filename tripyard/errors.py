@@ -13,6 +13,14 @@ class LoadRefused(Exception):
     """The input is missing or faulty. The target table has not been changed."""
 
 
+class UnreadableFile(LoadRefused):
+    """A file's bytes cannot be read, as when its download was cut off."""
+
+    def __init__(self, filename: str, cause: str) -> None:
+        super().__init__(f"{filename} cannot be read: {cause}")
+        self.filename = filename
+
+
 @contextmanager
 def refusal_reported() -> Iterator[None]:
     """Log a refused load with its reason and carry on, so that later loads still run."""

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.fingerprint import fingerprint
 from tripyard.functions.numbers import rounded_sum
-from tripyard.functions.times import in_month, on_day
 from tripyard.operators import casting, ranking
 from tripyard.operators.ordering import with_row_index
+from tripyard.operators.periods import picked_up_in, picked_up_in_any_year, picked_up_on
 from tripyard.operators.zones import DROPOFF, PICKUP, join_zones
 from tripyard.plans.loads.keyed import KEY
 from tripyard.plans.reports.questions import DAY, MONTH, ORIGIN_ID, SHORT_MILES, YEAR, total_by_zone
@@ -43,27 +43,27 @@ def update_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips picked up from the first instant of November 2025 until before December."""
-    return _trips_where(spark, data_dir, in_month(F.col("pickup_time"), YEAR, MONTH))
+    return picked_up_in(project_columns(spark, data_dir), YEAR, MONTH)
 
 
 def filter_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of at most a mile."""
-    return _trips_where(spark, data_dir, F.col("trip_distance") <= SHORT_MILES)
+    return project_columns(spark, data_dir).where(F.col("trip_distance") <= SHORT_MILES)
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips picked up at location 74."""
-    return _trips_where(spark, data_dir, F.col(PICKUP) == ORIGIN_ID)
+    return project_columns(spark, data_dir).where(F.col(PICKUP) == ORIGIN_ID)
 
 
 def filter_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips picked up on 18 November 2025."""
-    return _trips_where(spark, data_dir, on_day(F.col("pickup_time"), DAY))
+    return picked_up_on(project_columns(spark, data_dir), DAY)
 
 
 def filter_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips picked up in November of any year."""
-    return _trips_where(spark, data_dir, F.month("pickup_time") == MONTH)
+    return picked_up_in_any_year(project_columns(spark, data_dir), MONTH)
 
 
 def join_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,3 @@ def min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup locations in use, null included."""
     return read_trips(spark, data_dir, GREEN).select(PICKUP).distinct()
-
-
-def _trips_where(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
-    return project_columns(spark, data_dir).where(condition)

@@ -14,8 +14,7 @@ from tripyard.functions.fingerprint import as_text, fingerprint, fingerprint_tex
 from tripyard.functions.times import midnight
 from tripyard.plans.loads.keyed import KEY, with_key
 from tripyard.plans.reports.questions import DAY
-from tripyard.schemas import GREEN
-from tripyard.sinks.publish import PERIOD
+from tripyard.schemas import GREEN, PERIOD
 from tripyard.sources.dataset import read_source
 from tripyard.sources.monthly import monthly_filename
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard import storage
 from tripyard.errors import refusal_reported
+from tripyard.operators.periods import picked_up_in_any_year
 from tripyard.operators.profile import profile_columns
 from tripyard.plans.loads.deliveries import land_trip_files
 from tripyard.schemas import YELLOW
@@ -40,7 +41,7 @@ def export_month(trips: DataFrame, pickup: str, month: int, folder: str) -> str:
     """
     require_int("month", month, MONTHS)
     path = f"{folder}/output_day_{month}.parquet"
-    trips.where(F.month(pickup) == month).write.parquet(path, mode="overwrite")
+    picked_up_in_any_year(trips, month, pickup).write.parquet(path, mode="overwrite")
     return path
 
 

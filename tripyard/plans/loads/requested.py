@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripyard import storage
 from tripyard.plans.loads.deliveries import land_trip_files
-from tripyard.plans.loads.keyed import LOADED, create_trip_tables, load_files, outcome_table
+from tripyard.plans.loads.keyed import LOADED, load_files, outcome_table
 from tripyard.schemas import LAYOUTS
 from tripyard.sinks.tables import scratch_database
 from tripyard.sources.csv_records import read_csv_files
@@ -61,13 +61,14 @@ def serve_requests(
     spark = requests.sparkSession
     resolved = resolve_requests(requests, years)
     first_requests = _first_requests(resolved)
+    outcomes = []
     for layout in LAYOUTS.values():
-        create_trip_tables(spark, database, layout)
-    outcomes = outcome_table(spark, load_files(spark, landing, list(first_requests), database))
+        filenames = [name for name in first_requests if name.startswith(layout.file_prefix)]
+        outcomes += load_files(spark, landing, filenames, database, layout)
 
     firsts = literal_table(spark, first_requests.items(), "filename string, first_request bigint")
     return (
-        resolved.join(outcomes, "filename", "left")
+        resolved.join(outcome_table(spark, outcomes), "filename", "left")
         .join(firsts, "filename", "left")
         .selectExpr(
             "request_id",

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.csv_text import missing_to_null
-from tripyard.functions.times import in_month, on_day
 from tripyard.operators.casting import nans_to_null
+from tripyard.operators.periods import picked_up_in, picked_up_in_any_year, picked_up_on
 from tripyard.operators.ranking import top_k
 from tripyard.operators.zones import DROPOFF, PICKUP, join_zones
 from tripyard.plans.loads.refresh import GREEN_NOVEMBER, GREEN_TABLE, ZONE_TABLE
@@ -29,8 +29,8 @@ def count_short_trips(
     trips: DataFrame, year: int = YEAR, month: int = MONTH, miles: float = SHORT_MILES
 ) -> DataFrame:
     """How many trips picked up in the month were at most ``miles`` long."""
-    short = in_month(F.col("pickup_time"), year, month) & (F.col("trip_distance") <= miles)
-    return trips.where(short).agg(F.count("*").alias("trip_count"))
+    short = picked_up_in(trips, year, month).where(F.col("trip_distance") <= miles)
+    return short.agg(F.count("*").alias("trip_count"))
 
 
 def day_with_most_miles(trips: DataFrame, max_miles: float = MAX_MILES) -> DataFrame:
@@ -63,8 +63,7 @@ def total_by_zone(
 
 def richest_pickup_zone(trips: DataFrame, zones: DataFrame, day: dt.date = DAY) -> DataFrame:
     """The pickup zone with the greatest summed total amount on one day."""
-    that_day = trips.where(on_day(F.col("pickup_time"), day))
-    totals = total_by_zone(that_day, zones, PICKUP, "total_amount", "zone_amount")
+    totals = total_by_zone(picked_up_on(trips, day), zones, PICKUP, "total_amount", "zone_amount")
     return top_k(totals, "zone_amount", "zone_name")
 
 
@@ -80,7 +79,7 @@ def richest_dropoff_zone(
     The sum is called ``total_zone_tip`` whichever charge is chosen. The standard question adds up
     ``extra``; pass ``tip_amount`` for tips proper.
     """
-    chosen = trips.where((F.col(PICKUP) == origin_id) & (F.month("pickup_time") == month))
+    chosen = picked_up_in_any_year(trips, month).where(F.col(PICKUP) == origin_id)
     totals = total_by_zone(chosen, zones, DROPOFF, charge, "total_zone_tip")
     return top_k(totals, "total_zone_tip", "zone_name")
 
@@ -95,7 +94,8 @@ def zone_of_largest_tip(
     """The largest single tip on a month's trips from the zone of that name, and where it went."""
     origins = zones.where(F.col("zone_name") == origin_name).selectExpr(f"locationid AS {PICKUP}")
     per_id = (
-        trips.where(in_month(F.col("pickup_time"), year, month) & F.col("tip_amount").isNotNull())
+        picked_up_in(trips, year, month)
+        .dropna(subset="tip_amount")
         .join(origins, PICKUP, "left_semi")
         .groupBy(DROPOFF)
         .agg(F.max("tip_amount").alias("largest_tip"))
@@ -116,7 +116,7 @@ def zones_reached_from(
     month: int = MONTH,
 ) -> DataFrame:
     """The names of the zones in which a month's trips from one location ended."""
-    chosen = trips.where((F.col(PICKUP) == origin_id) & in_month(F.col("pickup_time"), year, month))
+    chosen = picked_up_in(trips, year, month).where(F.col(PICKUP) == origin_id)
     reached = join_zones(chosen.select(DROPOFF).distinct(), zones, DROPOFF)
     return reached.select("zone_name").distinct()
 

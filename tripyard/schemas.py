@@ -8,6 +8,9 @@ from dataclasses import dataclass
 Columns = Mapping[str, str]
 """Column names with their Spark SQL types, in order."""
 
+PERIOD = "period"
+"""The partition column of tables that are kept by month: ``YYYY-MM`` or ``undated``."""
+
 # Codes and counts that analysis tables hold as 64-bit integers, however a file spells them.
 WHOLE_NUMBER_COLUMNS = (
     "vendorid",

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.keyed import unseen_rows
-from tripyard.schemas import Columns
-from tripyard.sinks.publish import PERIOD, current_rows, periods_of, publish
+from tripyard.schemas import PERIOD, Columns
+from tripyard.sinks.publish import current_rows, periods_of, publish
 from tripyard.sinks.tables import clustered, create_if_absent, read_table
 
 LOAD_ID = "load_id"

@@ -24,12 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import storage
-from tripyard.schemas import quoted
+from tripyard.schemas import PERIOD, quoted
 from tripyard.sinks.tables import clustered, read_table, sql_name, sql_text
 
-PERIOD = "period"
-"""The partition column of tables that are kept by month: ``YYYY-MM`` or ``undated``."""
-
 _SWITCHING_TO = "tripyard.switching_to"
 _LAST_LOAD = "tripyard.last_load"
 _VERSIONS = ".versions"

@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.errors import LoadRefused
+from tripyard.errors import LoadRefused, UnreadableFile
 from tripyard.functions import csv_text
 from tripyard.operators.materialize import materialize
 from tripyard.operators.ordering import with_row_index
@@ -70,9 +71,7 @@ def assemble_records(
     lines: DataFrame, landing: Landing, work_folder: str | None = None
 ) -> CsvFiles:
     """Turn the output of ``landing.lines``, or one batch of its stream, into records."""
-    stamps = ["xxhash64(path, split_start) AS split", "monotonically_increasing_id() AS stamp"]
-    lines = materialize(lines.selectExpr("*", *stamps), work_folder)
-
+    lines = _unpack(lines, landing, work_folder)
     splits = _splits_in_file_order(lines)
     filenames = landing.filenames_of(lines.sparkSession, (split.path for split in splits))
     lines_so_far, header_stamps, offsets = Counter(), {}, []
@@ -96,6 +95,20 @@ def assemble_records(
     )
 
 
+def _unpack(lines: DataFrame, landing: Landing, work_folder: str | None) -> DataFrame:
+    """Stamp and store the lines. Raises ``UnreadableFile`` for the first file that fails."""
+    stamps = ["xxhash64(path, split_start) AS split", "monotonically_increasing_id() AS stamp"]
+    try:
+        return materialize(lines.selectExpr("*", *stamps), work_folder)
+    except Py4JJavaError as error:
+        failure = error.java_exception
+        if not str(failure.getMessage()).startswith("[FAILED_READ_FILE"):
+            raise
+        uri = failure.getMessageParameters()["path"]
+        filename = landing.filenames_of(lines.sparkSession, [uri])[uri]
+        raise UnreadableFile(filename, str(failure.getCause())) from error
+
+
 def _splits_in_file_order(lines: DataFrame) -> list[Row]:
     """Describe each piece of a file that a task read in one go. Stamps within it are consecutive.
 

@@ -26,8 +26,9 @@ def load_arrivals(
     """Load one colour's files that the checkpoint has not seen, in the order they landed.
 
     A file must appear whole, so write it elsewhere and move it in. A malformed file is refused and
-    not read again; once it is repaired, load it with ``load_month``. The keyed table is the job's
-    only memory of trips, so a replayed batch adds no duplicates.
+    not read again; once it is repaired, load it with ``load_month``. A file that cannot be
+    decompressed stops the run until it is replaced. The keyed table is the job's only memory of
+    trips, so a replayed batch adds no duplicates.
     """
     create_trip_tables(spark, database, layout)
     outcomes = []

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import month_label, seconds_between
-from tripyard.schemas import YELLOW
+from tripyard.schemas import PERIOD, YELLOW
 from tripyard.sinks.ledger import append_load, create_ledger, read_ledger
-from tripyard.sinks.publish import PERIOD, current_rows, publish
+from tripyard.sinks.publish import current_rows, publish
 from tripyard.sinks.tables import create_if_absent, read_table, scratch_table
 from tripyard.sources.dataset import read_trips
 from tripyard.streaming.batches import drain, replay

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.times import month_label
 from tripyard.operators.zones import DROPOFF, PICKUP
-from tripyard.schemas import GREEN
+from tripyard.schemas import GREEN, PERIOD
 from tripyard.sinks.ledger import LOAD_ID, append_load, create_ledger, read_ledger
-from tripyard.sinks.publish import PERIOD, periods_of
+from tripyard.sinks.publish import periods_of
 from tripyard.sinks.tables import read_table, scratch_table
 from tripyard.sources.dataset import read_trips
 from tripyard.streaming.batches import drain, replay

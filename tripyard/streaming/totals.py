@@ -14,9 +14,9 @@ from tripyard.functions.times import hour_start, month_label
 from tripyard.operators.keyed import upsert_in_order
 from tripyard.operators.materialize import materialize
 from tripyard.operators.zones import PICKUP
-from tripyard.schemas import GREEN, YELLOW, trip_identity
+from tripyard.schemas import GREEN, PERIOD, YELLOW, trip_identity
 from tripyard.sinks.ledger import append_load, create_ledger
-from tripyard.sinks.publish import PERIOD, current_rows, periods_of, publish, rewrite_periods
+from tripyard.sinks.publish import current_rows, periods_of, publish, rewrite_periods
 from tripyard.sinks.tables import create_if_absent, read_table, scratch_table
 from tripyard.sources.dataset import read_trips
 from tripyard.streaming.batches import drain, replay

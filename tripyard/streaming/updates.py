@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.times import month_label
 from tripyard.operators.keyed import fold_versions
-from tripyard.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_DETAILS, EMPLOYEE_KEY
+from tripyard.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_DETAILS, EMPLOYEE_KEY, PERIOD
 from tripyard.sinks.ledger import append_load, create_ledger
-from tripyard.sinks.publish import PERIOD, current_rows, publish
+from tripyard.sinks.publish import current_rows, publish
 from tripyard.sinks.tables import create_if_absent, read_table, scratch_table
 from tripyard.sources.dataset import read_source
 from tripyard.streaming.batches import drain, replay
