@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests import made_up
 from tripyard.session import SETTINGS
-from tripyard.sinks.tables import scratch_database
+from tripyard.sinks.tables import create_database
 from tripyard.sources.landing import Landing
 from tripyard.sources.literal import literal_table
 
@@ -54,8 +55,10 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
 
 
 @pytest.fixture
-def database(spark: SparkSession) -> str:
-    return scratch_database(spark)
+def database(spark: SparkSession, tmp_path) -> str:
+    name = f"test_{uuid.uuid4().hex}"
+    create_database(spark, name, str(tmp_path / "the team's 100% warehouse"))
+    return name
 
 
 @pytest.fixture

@@ -75,9 +75,11 @@ def test_insert_if_absent_reads_only_the_months_of_its_rows(spark, frame, table,
     insert_if_absent(frame(schema, ("a", 1, "2021-01")), table, "key", ["place"])
 
     # A made-up corrupt file, which fails any query that opens it.
-    (tmp_path / "part.parquet").write_text("not Parquet")
+    corrupt = tmp_path / "corrupt"
+    corrupt.mkdir()
+    (corrupt / "part.parquet").write_text("not Parquet")
     other_month = "PARTITION (period = '1999-01', load_id = 'x')"
-    spark.sql(f"ALTER TABLE {table} ADD {other_month} LOCATION '{tmp_path}'")
+    spark.sql(f"ALTER TABLE {table} ADD {other_month} LOCATION '{corrupt}'")
     rows = frame(schema, ("a", 2, "2021-01"), ("b", 4, "2021-02"), ("b", 3, "2021-02"))
     inserted = insert_if_absent(rows, table, "key", ["place"])
     assert_same_rows(inserted.select("key", "place"), [("b", 3)])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,5 +54,5 @@ def test_staging_is_emptied_even_by_no_rows(frame, table, stored):
 def test_replace_writes_in_chunks(spark, table, stored):
     tables.replace_table(spark.range(2500, numPartitions=1), table, chunk_rows=1000)
     [file] = stored().inputFiles()
-    groups = pq.read_metadata(urlparse(file).path).to_dict()["row_groups"]
+    groups = pq.read_metadata(unquote(urlparse(file).path)).to_dict()["row_groups"]
     assert [group["num_rows"] for group in groups] == [1000, 1000, 500]

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.materialize import materialize
 from tripyard.operators.ordering import with_row_index
 from tripyard.operators.profile import profile_columns
 from tripyard.operators.ranking import first_rows_per_group
@@ -21,6 +21,8 @@ from tripyard.sources.dataset import read_source, table_path
 from tripyard.sources.literal import literal_table
 from tripyard.sources.parquet import read_parquet
 
+_MAX_FILTERED_FILES = 200
+
 
 def compare_headers(files: DataFrame) -> DataFrame:
     """Each column of a file's header or layout: ``ok``, ``moved``, ``missing`` or ``unexpected``.
@@ -71,13 +73,18 @@ def count_chunks(lines: DataFrame, chunk_sizes: Sequence[int] = (DEFAULT_BATCH_R
 def preview_files(rows: DataFrame, count: int = 5) -> DataFrame:
     """The first rows of each file in source order, with their ``row_index`` from 0.
 
-    Only the ids are ranked. Whole rows are fetched for the few that win.
+    The ids are ranked on their own first. Unless there are very many files, that gives a filter
+    with which the scan for whole rows skips nearly all row groups.
     """
-    ids = rows.select("filename", "row_id")
-    first = first_rows_per_group(ids, ["filename"], ["row_id"], count)
-    positions = materialize(first.selectExpr("filename", "bigint(rank - 1) AS row_index", "row_id"))
-    others = [name for name in rows.columns if name not in ids.columns]
-    return rows.join(positions, ids.columns).select(*positions.columns, *others)
+    first_ids = first_rows_per_group(rows, ["filename"], ["row_id"], count)
+    bounds = first_ids.groupBy("filename").agg(F.max("row_id")).take(_MAX_FILTERED_FILES + 1)
+    if 0 < len(bounds) <= _MAX_FILTERED_FILES:
+        heads = ((rows.filename == filename) & (rows.row_id <= last) for filename, last in bounds)
+        rows = rows.where(reduce(or_, heads))
+
+    first = first_rows_per_group(rows, ["filename"], ["row_id"], count)
+    others = [name for name in rows.columns if name != "filename"]
+    return first.select("filename", F.expr("bigint(rank - 1) AS row_index"), *others)
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ rows are written in full to a fresh folder beside the table, and only then is th
 partition concerned, pointed at that folder with ``ALTER TABLE``. Until then the table is untouched.
 
 One table property names the folder while its partitions are being switched. If a run stops in that
-moment, ``current_rows`` completes the switch before the next job sees the table. A table must have
+moment, the next job completes the switch before it reads or changes the table. A table must have
 one writer at a time.
 
 Nothing is deleted here, since a query may still be reading the old files. ``unused_folders`` lists
@@ -46,9 +46,14 @@ class _Description:
         return parent.removesuffix(_VERSIONS) if parent.endswith(_VERSIONS) else self.location
 
 
+def complete_switch(spark: SparkSession, table: str) -> None:
+    """Finish a switch that a stopped run left half done. Do this before changing the table."""
+    _settle(spark, table)
+
+
 def current_rows(spark: SparkSession, table: str) -> DataFrame:
     """The table's rows as its writer must see them: with any interrupted switch completed."""
-    _settle(spark, table)
+    complete_switch(spark, table)
     return read_table(spark, table)
 
 
@@ -77,7 +82,8 @@ def publish(
         return
 
     folder = f"{described.home}{_VERSIONS}/{uuid.uuid4().hex}"
-    in_table_form = rows.to(spark.table(sql_name(table)).schema)
+    schema = spark.table(sql_name(table)).schema
+    in_table_form = rows.selectExpr(*map(quoted, schema.names)).to(schema)
     in_table_form.write.parquet(folder, partitionBy=described.partition_columns or None)
     for period in periods:
         storage.make_folder(spark, f"{folder}/{PERIOD}={period}")

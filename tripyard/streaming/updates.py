@@ -42,14 +42,17 @@ def apply_updates(updates: DataFrame, table: str, checkpoint: str) -> None:
         incoming = batch.dropna(subset=EMPLOYEE_KEY).select(
             *EMPLOYEE_COLUMNS, *(F.col("update_id").alias(name) for name in _ORIGINS)
         )
-        register = fold_versions(
-            current_rows(batch.sparkSession, table).unionByName(incoming),
+        stored = current_rows(batch.sparkSession, table)
+        keys = incoming.select(EMPLOYEE_KEY).distinct()
+        changed = fold_versions(
+            stored.join(keys, EMPLOYEE_KEY, "left_semi").unionByName(incoming),
             [EMPLOYEE_KEY],
             [*EMPLOYEE_DETAILS, "last_update_id"],
             first_by=["first_update_id"],
             last_by=["last_update_id"],
         )
-        publish(register, table, load_id=load_id)
+        untouched = stored.join(keys, EMPLOYEE_KEY, "left_anti")
+        publish(untouched.unionByName(changed), table, load_id=load_id)
 
     drain(updates, checkpoint, store)
 
