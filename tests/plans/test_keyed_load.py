@@ -63,7 +63,8 @@ def test_a_backfill_completes_a_partly_loaded_table(spark, landing, database, st
     assert_same_rows(stored(), BOTH_MONTHS)
 
 
-def test_a_cut_off_download_holds_up_no_other_file(spark, landing, database, stored):
+def test_a_cut_off_download_holds_up_no_other_file(spark, landing, database, stored, setting):
+    setting("spark.sql.files.ignoreCorruptFiles", "true")
     land(landing, MARCH.filename, header(), *(line(vendorid=str(n)) for n in range(1000)))
     path = Path(landing.path(MARCH.filename))
     path.write_bytes(path.read_bytes()[:-100])

@@ -76,8 +76,7 @@ def cluster_by_rhythm(trips: DataFrame, clusters: int = 3, min_trips: int = 50)
 
     Every location weighs the same. K-means is started a few times and the tightest result is kept.
     """
-    hours = range(24)
-    counts = F.expr(f"array({', '.join(f'sum(if(hour = {h}, count, 0))' for h in hours)})")
+    counts = F.array(*(F.expr(f"sum(if(hour = {hour}, count, 0))") for hour in range(24)))
     profiles = materialize(
         trips.dropna(subset=[PICKUP, "pickup_time"])
         .groupBy(PICKUP, F.hour("pickup_time").alias("hour"))

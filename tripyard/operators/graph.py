@@ -74,7 +74,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """Each ``node``'s long-run share, ``rank``, of a walk along edges chosen by ``weight``.
 
     With probability ``1 - damping``, and always where no edge starts, the walk jumps to any node.
-    The loop ends when a series of steps moves the ranks by less than ``tolerance`` in total.
+    How much rank jumps is measured once per series of steps, not at each step, so that a series is
+    one Spark plan. That changes the scale of the limit but not its shares. The loop ends when a
+    series moves the ranks by less than ``tolerance`` in total.
     """
     folder = storage.scratch_folder(edges.sparkSession, "graph")
     nodes = materialize(

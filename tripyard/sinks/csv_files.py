@@ -47,6 +47,7 @@ def land_records(headers: Mapping[str, str], records: DataFrame) -> Landing:
         .sortWithinPartitions(*in_file_order)
         .drop("line_id")
         .write.partitionBy("file_no")
+        .option("zlib.compress.level", "BEST_SPEED")
         .text(f"{folder}/parts", compression="gzip", lineSep=line_end)
     )
 

@@ -17,6 +17,9 @@ from tripyard import storage
 
 _PLAIN_PUNCTUATION = " !$&'()+,;@"
 
+# A cluster may be set to skip what it cannot read, which would load half a file without a word.
+_READ_ALL_OR_FAIL = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -59,11 +62,12 @@ class Landing:
     def lines(self, spark: SparkSession, filenames: Sequence[str]) -> DataFrame:
         """The text lines of these files and no others: ``path``, ``split_start``, ``line_text``."""
         paths = [self.path(name) for name in filenames]
-        return _with_origin(spark.read.text(paths, lineSep=self.line_end))
+        reader = spark.read.options(**_READ_ALL_OR_FAIL)
+        return _with_origin(reader.text(paths, lineSep=self.line_end))
 
     def line_stream(self, spark: SparkSession, prefix: str) -> DataFrame:
         """``lines`` as a stream over all files that begin with ``prefix``, however old they are."""
-        reader = spark.readStream.option("maxFileAge", "100000d")
+        reader = spark.readStream.options(**_READ_ALL_OR_FAIL, maxFileAge="100000d")
         return _with_origin(reader.text(f"{self.path(prefix)}*", lineSep=self.line_end))
 
 
