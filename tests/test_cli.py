@@ -55,7 +55,7 @@ def test_exit_status_tells_refusals_from_wrong_parameters(run, landing):
     assert run("load-month", landing.folder) == 0
 
 
-def test_the_daily_commands(spark, run, database, landing, tmp_path):
+def test_the_daily_commands(spark, run, database, landing, tmp_path, capsys):
     land(landing, "yellow_tripdata_2021-01.csv.gz", header(), line(), line(vendorid="2"))
     land(landing, "green_tripdata_2021-01.csv.gz", header(GREEN), "cut short")
     land(landing, "employees.csv", "a,b,c,d,e", "1,Made-up Co,A,B,2")
@@ -67,6 +67,8 @@ def test_the_daily_commands(spark, run, database, landing, tmp_path):
     assert spark.read.parquet(str(tmp_path / "output_day_1.parquet")).count() == 2
     assert run("sync-employees", landing.folder, "employees.csv") == 0
     assert spark.table(f"{database}.employees").count() == 1
+    assert run("unused-folders", "employees") == 0
+    assert capsys.readouterr().out.endswith("warehouse/employees\n")
 
 
 def test_any_entry_point_can_be_run(spark, run, datasets, tmp_path):

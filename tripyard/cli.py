@@ -21,6 +21,7 @@ from tripyard.schemas import GREEN, LAYOUTS
 from tripyard.session import SETTINGS
 from tripyard.sinks.compaction import compact
 from tripyard.sinks.jdbc import DEFAULT_BATCH_ROWS, Database
+from tripyard.sinks.publish import unused_folders
 from tripyard.sinks.tables import create_database, read_table
 from tripyard.sources.dataset import common_trips, common_zones
 from tripyard.sources.landing import Landing
@@ -116,6 +117,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact(spark, _table(args))
 
 
+def _unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a table no longer points at, for a retention job to remove."""
+    for folder in unused_folders(spark, _table(args)):
+        print(folder)
+
+
 def _questions(spark: SparkSession, args: Namespace) -> None:
     """Answer the four standard questions from a trip table and the zone lookup."""
     trips = common_trips(read_table(spark, _table(args)), LAYOUTS[args.color])
@@ -210,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_sync_employees, "landing filename --table", table=register.REGISTER_TABLE)
     add(_export_month, "folder --month --color --table", **yellow)
     add(_compact, "table")
+    add(_unused_folders, "table")
     add(_questions, "--color --table", **green)
     add(_sql, "query --output")
     add(_run, "job data_dir --output")
