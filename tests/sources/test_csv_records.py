@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.made_up import land
@@ -48,6 +50,14 @@ def test_a_plain_file_is_numbered_and_joined_across_splits(spark, landing, setti
     assert_same_rows(read.drop("filename"), [(2 + 3 * n, text) for n, text in enumerate(records)])
 
 
+def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, landing):
+    rng = random.Random(4)
+    land(landing, "a.csv.gz", "note", *(rng.randbytes(100).hex() for _ in range(80_000)))
+    records = read_csv_file(spark, landing, "a.csv.gz").records
+    per_task = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 80_000 / 2
+
+
 def test_landing_in_parts_and_reading_are_inverses(spark, frame):
     texts = [f"{n},{'bare' if n % 7 else 'broken\n\"'}" for n in range(3000)]
     records = [("a/b.csv.gz", n**3, text) for n, text in enumerate(texts)]

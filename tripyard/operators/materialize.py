@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from tripyard import storage
 
+# Small row groups let many tasks read what one task had to write.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write the rows under ``folder``, by default a scratch folder, and read them back.
@@ -17,5 +20,5 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or storage.scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.operators.materialize import materialize
+from tripyard.operators.ordering import task_count
 from tripyard.sinks.publish import current_rows, partition_columns, publish
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+_MIN_FILE_BYTES = 8 * 1024 * 1024
 
 
 def file_counts(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -24,8 +26,9 @@ def file_counts(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def compact(spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for.
 
-    Rows are dealt evenly to as many tasks as the partition gets files, so a large partition is not
-    written by one task. Other partitions are not touched. Returns the ``file_counts`` from before.
+    Files aim at ``file_bytes``, or less if the table would then have too few to occupy the cluster.
+    Each new file has a task of its own, and a partition's rows are dealt evenly to its tasks. Other
+    partitions are not touched. Returns the ``file_counts`` from before.
     """
     partition_by = partition_columns(spark, table)
     if not partition_by:
@@ -33,14 +36,19 @@ def compact(spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES
     stored = current_rows(spark, table)
     before = materialize(file_counts(stored, partition_by))
 
-    wanted = F.ceil(F.col("bytes") / file_bytes)
-    plan = before.withColumn("_wanted", wanted).where("_wanted < files")
-    if new_files := plan.agg(F.sum("_wanted")).first()[0]:
+    bytes_per_task = (before.agg(F.sum("bytes")).first()[0] or 0) // task_count(spark)
+    file_bytes = min(file_bytes, max(bytes_per_task, _MIN_FILE_BYTES))
+    plan = (
+        before.withColumn("_wanted", F.ceil(F.col("bytes") / file_bytes))
+        .where("_wanted < files")
+        .withColumn("_tasks_so_far", F.sum("_wanted").over(Window.orderBy(*partition_by)))
+    )
+    if tasks := plan.agg(F.sum("_wanted")).first()[0]:
         rows = stored.withColumn("_lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         dealt = (
             rows.join(plan, [rows[name].eqNullSafe(plan[name]) for name in partition_by])
-            .select(rows["*"], "_wanted")
-            .repartition(2 * new_files, *partition_by, F.pmod("_lot", "_wanted"))
+            .select(rows["*"], F.expr("int(_tasks_so_far - 1 - pmod(_lot, _wanted)) AS _task"))
+            .repartitionById(tasks, "_task")
         )
         publish(dealt, table)
     return before
