@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, tuples
 from tests.stops import Stop, stop_at_statement
 from tripyard.sinks.compaction import compact, file_counts
-from tripyard.sinks.ledger import create_ledger, insert_if_absent, read_ledger
+from tripyard.sinks.ledger import (
+    append_load,
+    create_ledger,
+    insert_if_absent,
+    possible_matches,
+    read_ledger,
+)
 from tripyard.sinks.publish import current_rows, publish, rewrite_periods, unused_folders
 from tripyard.sinks.tables import append_by_name, create_new, read_table
 
@@ -88,6 +94,18 @@ def test_insert_if_absent_reads_only_the_months_of_its_rows(spark, frame, table,
     assert_same_rows(read_ledger(spark, table), [("a", 1), ("b", 3)])
 
 
+def test_stray_rows_bring_only_their_own_keys_into_the_shuffle(spark, frame, table, monkeypatch):
+    monkeypatch.setattr("tripyard.sinks.ledger.MAX_BROADCAST_KEYS", 2)
+    schema = "key double, period string"
+    create_ledger(spark, table, {"key": "double"})
+    january = [(key, "2021-01") for key in (0.0, None, 1.0)]
+    february = [(key, "2021-02") for key in (2.0, 3.0)]
+    append_load(frame(schema, *january, *february, (4.0, "2021-03")), table, "first")
+
+    rows = frame(schema, (-0.0, "2021-01"), (None, "2021-01"), *[(2.0, "2021-02")] * 3)
+    assert_same_rows(possible_matches(rows, table, ["key"]), [(0.0,), (None,), (2.0,), (3.0,)])
+
+
 def test_compaction_merges_files_and_keeps_every_row(spark, frame, table):
     repeated = [(1, None), (2, "a/b"), (2, "a/b")]
     for rows in ([(3, "single")], repeated, repeated, repeated):

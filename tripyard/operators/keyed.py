@@ -97,6 +97,21 @@ def unseen_rows(
     return first.join(stored.select(key), key, "left_anti").select(*incoming.columns)
 
 
+def unseen_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct incoming rows that are not stored, where the whole row is the key.
+
+    ``subtract`` gives the same, but shuffles twice and joins before it has removed the copies.
+    """
+    return (
+        incoming.withColumn("_stored", F.lit(False))
+        .unionByName(stored.withColumn("_stored", F.lit(True)))
+        .groupBy(*incoming.columns)
+        .agg(F.bool_or("_stored").alias("_stored"))
+        .where("NOT _stored")
+        .drop("_stored")
+    )
+
+
 def key_violations(
     rows: DataFrame, key: str, *, within: Sequence[str] = (), values: Sequence[str] = ()
 ) -> DataFrame:

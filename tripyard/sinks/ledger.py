@@ -8,18 +8,22 @@ table that holds years.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.keyed import unseen_rows
 from tripyard.schemas import PERIOD, Columns
-from tripyard.sinks.publish import current_rows, periods_of, publish
+from tripyard.sinks.publish import current_rows, publish
 from tripyard.sinks.tables import clustered, create_if_absent, read_table
 
 LOAD_ID = "load_id"
 
+MAX_BROADCAST_KEYS = 200_000
+
 
 def create_ledger(spark: SparkSession, table: str, columns: Columns) -> None:
     """Create an insert-only table with these columns and its two partition columns, if absent."""
@@ -42,20 +46,40 @@ def append_load(rows: DataFrame, table: str, load_id: str) -> DataFrame:
     return read_table(rows.sparkSession, table).where(F.col(LOAD_ID) == load_id)
 
 
+def possible_matches(
+    rows: DataFrame, table: str, keys: Sequence[str], sizes: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The stored keys that could equal the key of one of the rows, and not many more.
+
+    The rows carry a ``period`` that is the same for equal keys, so only their months are read. Pass
+    their number of rows per month as ``sizes`` if it is known already.
+
+    A few stray rows must not drag the keys of a whole month into a shuffle. So the months with the
+    fewest rows are filtered in the scan, by a broadcast of those rows' hashed keys.
+    """
+    if sizes is None:
+        sizes = dict(rows.groupBy(PERIOD).count().collect())
+    months = sorted(sizes, key=sizes.get)
+    few = bisect_right(list(accumulate(sizes[month] for month in months)), MAX_BROADCAST_KEYS)
+    sparse, dense = F.col(PERIOD).isin(months[:few]), F.col(PERIOD).isin(months[few:])
+
+    stored = current_rows(rows.sparkSession, table)
+    hashed = F.xxhash64(*keys).alias("_hash")
+    wanted = F.broadcast(rows.where(sparse).select(hashed))
+    filtered = stored.where(sparse).select(hashed, *keys).join(wanted, "_hash", "left_semi")
+    return stored.where(dense).select(*keys).union(filtered.select(*keys))
+
+
 def insert_if_absent(
     rows: DataFrame,
     table: str,
     key: str,
     order_by: Sequence[str],
-    *,
-    periods: Sequence[str] | None = None,
-    load_id: str | None = None,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Insert the first row of each key that the table lacks, and return the inserted rows.
 
-    Stored rows never change. The rows carry a ``period`` that is the same for equal keys, and only
-    the keys of those months are read. Pass them as ``periods`` if they are known already.
+    Stored rows never change. The rows and ``sizes`` are as for ``possible_matches``.
     """
-    months = periods_of(rows) if periods is None else periods
-    stored = current_rows(rows.sparkSession, table).where(F.col(PERIOD).isin(*months))
-    return append_load(unseen_rows(rows, stored, key, order_by), table, load_id or uuid.uuid4().hex)
+    known = possible_matches(rows, table, [key], sizes)
+    return append_load(unseen_rows(rows, known, key, order_by), table, uuid.uuid4().hex)

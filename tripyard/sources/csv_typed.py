@@ -80,33 +80,33 @@ def read_by_name(files: CsvFiles, columns: Columns) -> DataFrame:
     return parsed.select("filename", "line_id", *map(quoted, columns))
 
 
-def first_fault() -> Column:
-    """An aggregate of parsed rows: the earliest fault, for ``describe_fault``, or null if none."""
-    return F.expr("min(if(fault IS NULL, NULL, struct(filename, line_id, fault, bad_column)))")
-
-
-def describe_fault(fault: Row) -> str:
-    """A fault in words."""
-    column = f" in {fault.bad_column}" if fault.bad_column else ""
-    return f"{fault.filename}, line {fault.line_id}: {fault.fault}{column}"
+def first_faults(parsed: DataFrame) -> dict[str, str]:
+    """For each file that has a fault among the parsed rows, the earliest one in words."""
+    first = F.expr("min(struct(filename, line_id, fault, bad_column))")
+    faults = parsed.where("fault IS NOT NULL").groupBy("filename").agg(first).collect()
+    return {filename: _in_words(fault) for filename, fault in faults}
 
 
 def require_sound(parsed: DataFrame) -> None:
     """Raise ``LoadRefused`` for the earliest fault among the parsed rows, if there is one."""
     faults = parsed.select("filename", "line_id", "fault", "bad_column").where("fault IS NOT NULL")
     if fault := faults.orderBy("filename", "line_id").first():
-        raise LoadRefused(describe_fault(fault))
+        raise LoadRefused(_in_words(fault))
 
 
 def sound_files(parsed: DataFrame) -> DataFrame:
     """The parsed rows of the files that have no fault. The other files are logged and left out."""
-    faulty = parsed.where("fault IS NOT NULL")
-    faults = dict(faulty.groupBy("filename").agg(first_fault()).collect())
+    faults = first_faults(parsed)
     for fault in faults.values():
-        log.warning("File left out: %s", describe_fault(fault))
+        log.warning("File left out: %s", fault)
     return parsed.where(~F.col("filename").isin(*faults))
 
 
+def _in_words(fault: Row) -> str:
+    column = f" in {fault.bad_column}" if fault.bad_column else ""
+    return f"{fault.filename}, line {fault.line_id}: {fault.fault}{column}"
+
+
 def _bind(header: Sequence[str | None], columns: Columns) -> tuple[_Binding, ...]:
     """Bind each column to its first place in the header, ignoring case."""
     places = {}

@@ -46,6 +46,7 @@ def flag_late_trips(
         )
         publish(latest, clock_table, load_id=load_id)
 
+        # One row per file, so a window over the whole table stays small.
         earlier_files = Window.orderBy("filename").rowsBetween(Window.unboundedPreceding, -1)
         clocks = read_table(spark, clock_table).select(
             "filename", F.max(pickup).over(earlier_files).alias("clock")

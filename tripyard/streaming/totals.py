@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tripyard import storage
 from tripyard.functions.numbers import rounded_sum
 from tripyard.functions.times import hour_start, month_label
-from tripyard.operators.keyed import upsert_in_order
+from tripyard.operators.keyed import unseen_keys, upsert_in_order
 from tripyard.operators.materialize import materialize
 from tripyard.operators.zones import PICKUP
 from tripyard.schemas import GREEN, PERIOD, YELLOW, trip_identity
-from tripyard.sinks.ledger import append_load, create_ledger
+from tripyard.sinks.ledger import append_load, create_ledger, possible_matches
 from tripyard.sinks.publish import current_rows, periods_of, publish, rewrite_periods
 from tripyard.sinks.tables import create_if_absent, read_table, scratch_table
 from tripyard.sources.dataset import read_trips
@@ -37,10 +37,11 @@ def update_hourly_revenue(trips: DataFrame, table: str, checkpoint: str) -> None
         .agg(F.count("*").alias("trips"), rounded_sum("total_amount").alias("total_amount"))
         .withColumn(PERIOD, month_label("hour_start"))
     )
-    create_if_absent(trips.sparkSession, table, dict(sums.dtypes), partition_by=[PERIOD])
+    # Not the batch's own session: Spark turns adaptive execution off there for a stateful stream.
+    spark = trips.sparkSession
+    create_if_absent(spark, table, dict(sums.dtypes), partition_by=[PERIOD])
 
     def store(batch: DataFrame, load_id: str) -> None:
-        spark = batch.sparkSession
         with storage.temporary_folder(spark, "batch") as work:
             changed = materialize(batch, work)
             rewrite_periods(
@@ -67,8 +68,8 @@ def update_daily_distinct(trips: DataFrame, table: str, checkpoint: str) -> None
 
     def store(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession
-        seen = current_rows(spark, seen_table).where(F.col(PERIOD).isin(periods_of(batch)))
-        new = append_load(batch.subtract(seen.select(*batch.columns)), seen_table, load_id)
+        seen = possible_matches(batch, seen_table, batch.columns)
+        new = append_load(unseen_keys(batch, seen), seen_table, load_id)
         totals = (
             new.selectExpr("to_date(pickup_time) AS pickup_date", "1L AS trips", "fare_amount")
             .unionByName(current_rows(spark, table))
