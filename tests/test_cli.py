@@ -50,7 +50,8 @@ def test_a_month_goes_to_a_relational_database(spark, run, landing):
 def test_exit_status_tells_refusals_from_wrong_parameters(run, landing):
     assert run("load-month", landing.folder) == 1
     with pytest.raises(SystemExit, match="2"):
-        run("load-month", landing.folder, "--month", 13)
+        run("load-month", landing.folder, "--year", 2026)
+    assert run("load-month", landing.folder, "--year", 2026, "--last-year", 2026) == 1
     land(landing, "yellow_tripdata_2021-01.csv.gz", header(), line())
     assert run("load-month", landing.folder) == 0
 

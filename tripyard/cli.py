@@ -25,7 +25,13 @@ from tripyard.sinks.publish import unused_folders
 from tripyard.sinks.tables import create_database, read_table
 from tripyard.sources.dataset import common_trips, common_zones
 from tripyard.sources.landing import Landing
-from tripyard.sources.monthly import DEFAULT_COLOR, DEFAULT_MONTH, DEFAULT_YEAR, MonthlyFile
+from tripyard.sources.monthly import (
+    DEFAULT_COLOR,
+    DEFAULT_MONTH,
+    DEFAULT_YEAR,
+    PUBLISHED_YEARS,
+    MonthlyFile,
+)
 from tripyard.sources.parquet import read_parquet_in_order
 from tripyard.streaming.arrivals import load_arrivals
 
@@ -81,7 +87,8 @@ def _refresh_zones(spark: SparkSession, args: Namespace) -> None:
 
 def _load_month(spark: SparkSession, args: Namespace) -> None:
     """Add one month's unseen trips to the keyed table of their colour."""
-    month = MonthlyFile(args.color, args.year, args.month)
+    years = range(PUBLISHED_YEARS[0], args.last_year + 1)
+    month = MonthlyFile(args.color, args.year, args.month, years)
     keyed.load_month(spark, args.landing, month, args.database)
 
 
@@ -189,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         "--color": {"choices": list(LAYOUTS), "default": DEFAULT_COLOR},
         "--year": {"type": int, "default": DEFAULT_YEAR},
         "--month": {"type": int, "default": DEFAULT_MONTH},
+        "--last-year": {"type": int, "default": PUBLISHED_YEARS[-1], "help": "last valid year"},
         "--table": {},
         "--chunk-size": {"type": int, "default": DEFAULT_BATCH_ROWS, "help": "rows per batch"},
         "--jdbc-url": {"help": "write to this relational database in place of the catalog"},
@@ -211,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh_yellow, f"landing --year --month --chunk-size {target}", **yellow)
     add(_refresh_parquet, f"path --color --chunk-size {target}", **green)
     add(_refresh_zones, f"landing filename {target}", table=refresh.ZONE_TABLE)
-    add(_load_month, "landing --color --year --month")
+    add(_load_month, "landing --color --year --month --last-year")
     add(_backfill, "landing")
     add(_load_arrivals, "landing checkpoint --color")
     add(_sync_employees, "landing filename --table", table=register.REGISTER_TABLE)
