@@ -57,8 +57,9 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
 
 @pytest.fixture
 def database(spark: SparkSession, tmp_path) -> str:
+    """A new database in a folder whose name needs quoting, and that Spark would redact."""
     name = f"test_{uuid.uuid4().hex}"
-    create_database(spark, name, str(tmp_path / "the team's 100% warehouse"))
+    create_database(spark, name, str(tmp_path / "the team's 100% hourly warehouse"))
     return name
 
 

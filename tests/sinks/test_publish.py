@@ -39,7 +39,7 @@ def test_a_table_can_be_rewritten_from_itself(spark, frame, table):
 
 def test_the_last_load_is_not_applied_twice(spark, frame, table):
     create_new(frame("n int", (1,)), table)
-    for load_id in ("a", "a", "b"):
+    for load_id in ("hourly-1", "hourly-1", "hourly-2"):
         publish(current_rows(spark, table).selectExpr("n + 1 AS n"), table, load_id=load_id)
     assert_same_rows(read_table(spark, table), [(3,)])
 

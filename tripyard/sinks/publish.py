@@ -27,8 +27,10 @@ from tripyard import storage
 from tripyard.schemas import PERIOD, quoted
 from tripyard.sinks.tables import clustered, read_table, sql_name, sql_text
 
+# Both properties hold hex digits only. Spark hides values that contain words such as "url".
 _SWITCHING_TO = "tripyard.switching_to"
 _LAST_LOAD = "tripyard.last_load"
+
 _VERSIONS = ".versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,6 +47,10 @@ class _Description:
         parent = self.location.rpartition("/")[0]
         return parent.removesuffix(_VERSIONS) if parent.endswith(_VERSIONS) else self.location
 
+    def folder(self, version: str) -> str:
+        """The folder of one change to the table."""
+        return f"{self.home}{_VERSIONS}/{version}"
+
 
 def complete_switch(spark: SparkSession, table: str) -> None:
     """Finish a switch that a stopped run left half done. Do this before changing the table."""
@@ -78,17 +84,20 @@ def publish(
     """
     spark = rows.sparkSession
     described = _settle(spark, table)
-    if load_id is not None and described.properties.get(_LAST_LOAD) == load_id:
-        return
-
-    folder = f"{described.home}{_VERSIONS}/{uuid.uuid4().hex}"
+    version = uuid.uuid4().hex
+    marks = {_SWITCHING_TO: version}
+    if load_id is not None:
+        marks[_LAST_LOAD] = load_id.encode().hex()
+        if described.properties.get(_LAST_LOAD) == marks[_LAST_LOAD]:
+            return
+
+    folder = described.folder(version)
     schema = spark.table(sql_name(table)).schema
     in_table_form = rows.selectExpr(*map(quoted, schema.names)).to(schema)
     in_table_form.write.parquet(folder, partitionBy=described.partition_columns or None)
     for period in periods:
         storage.make_folder(spark, f"{folder}/{PERIOD}={period}")
 
-    marks = {_SWITCHING_TO: folder} | ({_LAST_LOAD: load_id} if load_id else {})
     assignments = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in marks.items())
     spark.sql(f"ALTER TABLE {sql_name(table)} SET TBLPROPERTIES ({assignments})")
     _switch(spark, table, folder, described.partition_columns)
@@ -144,8 +153,8 @@ def _describe(spark: SparkSession, table: str, partition_spec: str = "") -> _Des
 
 def _settle(spark: SparkSession, table: str) -> _Description:
     described = _describe(spark, table)
-    if folder := described.properties.get(_SWITCHING_TO):
-        _switch(spark, table, folder, described.partition_columns)
+    if version := described.properties.get(_SWITCHING_TO):
+        _switch(spark, table, described.folder(version), described.partition_columns)
     return described
 
 
