@@ -7,6 +7,7 @@ import random
 import struct
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import at
@@ -80,6 +81,12 @@ def test_doubles_get_their_shortest_digits(frame):
         assert text == shortest_decimal(value) or beyond_java_17
 
 
+@pytest.mark.xfail(reason="Java 17 prints these with a digit that cannot be rounded back")
+def test_huge_values_and_powers_of_two_get_their_shortest_digits(frame):
+    values = [5.521910708222611e18, 2.0**-549]
+    assert texts_of(frame, values) == list(map(shortest_decimal, values))
+
+
 def test_times_keep_only_a_fraction_that_is_not_zero(frame):
     texts = ["2021-03-14 02:30:00", "2021-01-05 08:00:00.12", "0999-01-05 08:00:00.000001"]
     rows = frame("t timestamp_ntz", *((at(text),) for text in texts))
