@@ -14,18 +14,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.session import task_count
+
 BLOCK = "block"
 
 # More blocks than tasks, so that hashing blocks to tasks evens out.
 _BLOCKS_PER_TASK = 4
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks the session uses for a shuffle, and at least as many as it has cores."""
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-
-
 def block_count(spark: SparkSession) -> int:
     """Into how many pieces a hot group is cut."""
     return _BLOCKS_PER_TASK * task_count(spark)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.operators.materialize import materialize
-from tripyard.operators.ordering import task_count
+from tripyard.session import task_count
 from tripyard.sinks.publish import current_rows, partition_columns, publish
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripyard import storage
 from tripyard.functions import csv_text
-from tripyard.operators.ordering import task_count
+from tripyard.session import task_count
 from tripyard.schemas import quoted
 from tripyard.sources.landing import Landing
 from tripyard.sources.literal import literal_table

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,6 +33,19 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file under a name that is still free."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as out:
+        out.write(content)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, path)
@@ -69,10 +83,9 @@ def shared_root(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripyard-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -96,6 +109,11 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.cancelDeleteOnExit(location)
 
 
+@cache
+def _single_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tripyard-')}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
