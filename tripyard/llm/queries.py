@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import storage
-from tripyard.llm import packing, secret_scan, token_shards, warc
+from tripyard.llm import byte_bpe, packing, page_diff, secret_scan, token_shards, warc
 from tripyard.llm.corpus import read_corpus, vocabulary_file
+from tripyard.llm.discriminant import QualityClassifier
+from tripyard.llm.jaccard import JaccardJoin
+from tripyard.llm.quality_rules import QualityRules
+from tripyard.llm.text_statistics import statistics_table
+from tripyard.operators.materialize import materialize
 
 
 def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +52,46 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_diff.extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document; return the digests of its ids and of the decoded bytes."""
+    ranks_file = vocabulary_file("byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(read_corpus(spark, data_dir), ranks_file).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "ids"
+    )
+    decoded = byte_bpe.decode_documents(encoded, ranks_file)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, having learnt from none of the labels of the held-out third."""
+    held_out = F.expr("(crc32(string(doc_id)) % 3 = 1) IS TRUE")
+    table = materialize(statistics_table(read_corpus(spark, data_dir)))
+    model = QualityClassifier.fit(table, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return table.select(
+        "doc_id", held_out.alias("held_out"), model.score("statistics").alias("score")
+    ).withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 3-word shingle sets that are at least 90% alike."""
+    return JaccardJoin(width=3, threshold=0.9).components(read_corpus(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the forest keep it."""
+    table = materialize(statistics_table(read_corpus(spark, data_dir)))
+    judged = QualityRules.fit(table, read_corpus(spark, data_dir, "labels")).judge(table)
+    shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(
+        "doc_id", *(f"statistics.{name}" for name in shown), "base_failed", "kept", "anomaly"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; return each piece's place and checksum."""
     pieces = packing.pack_documents(

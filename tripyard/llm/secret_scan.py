@@ -59,7 +59,7 @@ CLASSES = (
 # Strings that look random and are harmless. A candidate in which one of these is found is passed.
 ALLOW_LIST = (
     # Words, and names or paths made of words and short numbers.
-    r"^(?:[A-Z]?[a-z]{3,}+|(?<![A-Za-z0-9])(?:[A-Z]?[a-z]*+|[A-Z]++)[0-9]{0,8}+(?![A-Za-z0-9])"
+    r"^(?:[A-Za-z][a-z]{2,}+|(?<![A-Za-z0-9])(?:[A-Z]?[a-z]*+|[A-Z]++)[0-9]{0,8}+(?![A-Za-z0-9])"
     r"(?<=[A-Za-z0-9])|[+/_=-])++[0-9]{0,4}$",
     r"^[0-9]++$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",

@@ -106,7 +106,7 @@ def _shard_bounds(docs: DataFrame, shards: int) -> np.ndarray:
 
 
 def _write_shards(batches: Batches, folder: str) -> Batches:
-    for shard, parts in runs_by_key(batches, "shard"):
+    for (shard,), parts in runs_by_key(batches, "shard"):
         name, listed = f"tokens-{shard:06d}.zst", []
         with files.new_file(folder, name) as out:
             for part in parts:

@@ -7,6 +7,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,7 @@ import zstandard
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import tripyard
 from tripyard import storage
@@ -39,7 +41,9 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(step, schema)
@@ -60,16 +64,17 @@ def small_batches(
             yield batch[rows]
 
 
-def runs_by_key(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
-    """Each value of a whole-number column that the rows are sorted by, with a stream of its rows."""
+def runs_by_key(batches: Batches, *key: str) -> Iterator[tuple[list[int], Batches]]:
+    """Each value of the whole-number columns that rows are sorted by, with a stream of its rows."""
 
-    def pieces() -> Batches:
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
         for batch in filter(len, batches):
-            keys = batch[key].to_numpy()
-            bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-            yield from (batch[start:end] for start, end in pairwise(bounds))
+            keys = np.column_stack([batch[name].to_numpy() for name in key])
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(keys)]):
+                yield keys[start].tolist(), batch[start:end]
 
-    return groupby(pieces(), lambda piece: piece[key][0].as_py())
+    return ((value, map(itemgetter(1), run)) for value, run in groupby(pieces(), itemgetter(0)))
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
