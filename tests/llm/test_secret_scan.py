@@ -93,7 +93,7 @@ def test_the_allow_list_suppresses_only_entropy(frame):
         "Unkopierschutzverwaltungsamt",
         "getQuickBrownFoxJumpsVeryLazily2",
         "src/main/python/JSON_reader-v2/quickly",
-        "123e4567-e89b-12d3-a456-42661417fc0d",
+        "1f3e4c67-089b-42d5-a456-42661417fc0d",
         f"EXAMPLE{RANDOM_KEY}",
     ]
     assert scan(frame, harmless) == [[]] * 5

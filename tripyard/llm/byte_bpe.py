@@ -34,6 +34,7 @@ from tripyard.llm.ragged import (
     flat_bytes,
     offsets_of,
     pack_lists,
+    row_sums,
     text_slices,
 )
 from tripyard.llm.tokenizing import split_at_words
