@@ -67,6 +67,20 @@ def test_neither_a_flood_nor_weeks_never_loaded_distort_the_forecast(frame):
     assert predicted == pytest.approx([20] * 31, rel=0.1)
 
 
+@pytest.mark.parametrize("last_day", ["2025-08-31", "2019-08-31"])
+def test_history_counts_however_old_it_is(frame, last_day):
+    pickups = [at(f"{last_day} 12:00") - dt.timedelta(days=n) for n in range(120)] * 20
+    trips = frame("pulocationid bigint, pickup_time timestamp_ntz", *((74, t) for t in pickups))
+    predicted = [row.predicted_trips for row in locations.forecast_pickups(trips).collect()]
+    assert predicted == pytest.approx([20] * 31, rel=0.01)
+
+
+def test_even_the_rarest_route_shapes_its_own_norm(spark, datasets):
+    trips = read_trips(spark, datasets["sf0.001"], YELLOW)
+    routed = trips.dropna(subset=["pulocationid", "dolocationid", "fare_amount"])
+    assert anomalies.score_trips(routed).agg(F.min("route_weight")).first()[0] > 0
+
+
 @pytest.mark.parametrize("dataset", ["odd", "empty"])
 def test_every_trip_gets_one_score(spark, datasets, dataset):
     trips = read_trips(spark, datasets[dataset], YELLOW)

@@ -1,7 +1,7 @@
 """Scoring how unusual each trip is, to surface meter faults that fixed limits miss.
 
 A fare of 60 is normal to the airport and absurd around the block. So a trip is compared with its
-*peers*: the trips of its route or, where the route is too rare, the trips of about its distance.
+*peers*: the trips of its route, blended with those of about its distance as far as the route is rare.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from tripyard.schemas import YELLOW
 from tripyard.sources.dataset import read_trips
 
 MEASURES = ("fare", "distance", "seconds")
-MIN_ROUTE_TRIPS = 10
 UNUSUAL_SCORE = 5.0
 
+# A route's own norm weighs as much as that of its distance once it has this many trips.
+_ROUTE_PRIOR = 10
+
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -49,13 +51,13 @@ def score_trips(trips: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
         F.asinh(trip_seconds()).alias("seconds"),
     )
     compared = _with_peer_norm(measured)
-    gaps = compared.selectExpr("peers", "hour", *(f"{m} - norm.{m}.q2 AS {m}" for m in MEASURES))
+    gaps = compared.selectExpr("peers", "hour", *(f"{m} - norm.{m} AS {m}" for m in MEASURES))
     hourly = _quantiles(gaps, ["peers", "hour"], "shift", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
 
     expected, deviations = [], []
     for measure in MEASURES:
         shift = F.col("shift")[measure]
-        usual = F.col("norm")[measure]["q2"] + shift["q2"]
+        usual = F.col("norm")[measure] + shift["q2"]
         spread = F.greatest((shift["q3"] - shift["q1"]) / _QUARTILE_SPAN, F.lit(_MIN_SPREAD))
         size = F.nanvl(F.abs(F.col(measure) - usual) / spread, F.lit(float("inf")))
         expected.append(F.sinh(usual).alias(f"expected_{measure}"))
@@ -65,7 +67,7 @@ def score_trips(trips: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
         .withColumn("worst", F.greatest(*deviations))
         .select(
             "row_id",
-            "peers",
+            "route_weight",
             *expected,
             F.expr("coalesce(worst.size, 0)").alias("score"),
             F.expr("nvl2(worst.size, worst.measure, NULL)").alias("worst_measure"),
@@ -75,34 +77,37 @@ def score_trips(trips: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
 
 
 def _with_peer_norm(measured: DataFrame) -> DataFrame:
-    """Add ``peers`` (``route`` or ``distance``) and ``norm``, their median of each measure."""
-    median = {"q2": 0.5}
-    routes = _quantiles(measured, [PICKUP, DROPOFF], "of_route", median, MIN_ROUTE_TRIPS)
-    lengths = _quantiles(measured, ["length"], "of_length", median)
+    """Add ``norm``, each measure's blend of two medians, and ``route_weight``, the route's part.
+
+    Trips of a similar weight scatter alike around their norms, and share a value of ``peers``.
+    """
+    routes = _quantiles(measured, [PICKUP, DROPOFF], "of_route", {"q2": 0.5})
+    lengths = _quantiles(measured, ["length"], "of_length", {"q2": 0.5})
+    weights, norms = [], []
+    for measure in MEASURES:
+        route, by_length = F.col("of_route")[measure], F.col("of_length")[measure]["q2"]
+        weights.append(route["trips"] / (route["trips"] + _ROUTE_PRIOR))
+        blend = by_length + weights[-1] * (route["q2"] - by_length)
+        norms.append(F.coalesce(blend, route["q2"], by_length).alias(measure))
     return (
         measured.join(routes, [PICKUP, DROPOFF], "left")
         .join(lengths, "length", "left")
-        .withColumn("peers", F.expr("nvl2(of_route, 'route', 'distance')"))
-        .withColumn("norm", F.coalesce("of_route", "of_length"))
+        .withColumns({"norm": F.struct(*norms), "route_weight": F.greatest(F.lit(0.0), *weights)})
+        .withColumn("peers", F.floor(3 * F.col("route_weight")))
     )
 
 
 def _quantiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    name: str,
-    quantiles: Mapping[str, float],
-    min_trips: int = 1,
+    rows: DataFrame, by: Sequence[str], name: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, a struct ``name`` that holds a struct of the quantiles for each measure."""
+    """Per group, a struct ``name`` that holds the ``trips`` and quantiles of each measure."""
     values = rows.unpivot(list(by), list(MEASURES), "measure", "value")
     found = binned_quantiles(values, [*by, "measure"], "value", 0.01, quantiles)
     per_measure = (
-        F.max(F.when(F.col("measure") == measure, F.struct(*quantiles))).alias(measure)
+        F.max(F.when(F.col("measure") == measure, F.struct("trips", *quantiles))).alias(measure)
         for measure in MEASURES
     )
-    enough = found.where(F.col("trips") >= min_trips)
-    return materialize(enough.groupBy(*by).agg(F.struct(*per_measure).alias(name)))
+    return materialize(found.groupBy(*by).agg(F.struct(*per_measure).alias(name)))
 
 
 def unusual_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:

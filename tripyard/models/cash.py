@@ -23,6 +23,9 @@ _INPUTS = [PICKUP, "hour", "length"]
 # The weight of the pull of every coefficient towards 0, in trips.
 _PRIOR = 2.0
 
+# The fit runs to its tolerance. Needing this many steps is an error, never a result.
+_MAX_STEPS = 1000
+
 
 @dataclass(frozen=True)
 class CashModel:
@@ -48,9 +51,12 @@ class CashModel:
             inputCols=_INPUTS, categoricalCols=[PICKUP, "hour"], outputCol="features"
         ).setNumFeatures(2**14)
         regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR / total, standardization=False, maxIter=30, tol=1e-4
-        )
-        return cls(Pipeline(stages=[hasher, regression]).fit(cells), share)
+            weightCol="count", regParam=_PRIOR / total, standardization=False, tol=1e-4
+        ).setMaxIter(_MAX_STEPS)
+        fitted = Pipeline(stages=[hasher, regression]).fit(cells)
+        if fitted.stages[-1].summary.totalIterations >= _MAX_STEPS:
+            raise RuntimeError(f"the cash model did not converge in {_MAX_STEPS} steps")
+        return cls(fitted, share)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``cash_probability``. It is the overall share if only one way of paying was seen."""

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
+from collections.abc import Mapping
+from statistics import median
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.models.features import CUTOFF
@@ -15,14 +16,13 @@ from tripyard.operators.materialize import materialize
 from tripyard.operators.zones import PICKUP
 from tripyard.schemas import YELLOW
 from tripyard.sources.dataset import read_trips
+from tripyard.sources.literal import literal_table
 
-HISTORY_WEEKS = 13
+# A day on which the city had this share of its usual trips is as likely as not to have been loaded.
+_LOADED_SHARE = 0.25
 
-# A week with less than this share of the busiest week's trips is taken for one that was not loaded.
-_LOADED_WEEK_SHARE = 0.25
-
-# No day counts for more than about this many busy days, so a one-off flood is not forecast again.
-_MAX_DAY_FACTOR = 1.5
+# A count of this many times a location's usual one is as likely as not to be a one-off flood.
+_FLOOD_FACTOR = 6
 
 # A location's own weekday pattern weighs as much as the city's once it has this many trips.
 _PATTERN_PRIOR = 500
@@ -30,44 +30,33 @@ _PATTERN_PRIOR = 500
 _K_MEANS_STARTS = 3
 
 
-def forecast_pickups(trips: DataFrame, start: dt.date = CUTOFF, days: int = 31) -> DataFrame:
+def forecast_pickups(
+    trips: DataFrame, start: dt.date = CUTOFF, days: int = 31, memory_days: float = 91
+) -> DataFrame:
     """Actual and predicted pickups on each day from ``start`` on, per location seen before it.
 
-    A day's prediction is the location's mean week times that weekday's share of a week. The shares
-    of quiet locations are mostly noise, so they are pulled towards those of the whole city.
+    A prediction is a weighted mean of all the location's earlier days of that weekday. A day's
+    weight falls smoothly with its age, to a half at ``memory_days``, and as far as it looks like a
+    day that was never loaded or like a one-off flood. The weekdays of a quiet location are mostly
+    noise, so they are pulled towards the pattern of the whole city.
     """
     daily = materialize(
         trips.dropna(subset=[PICKUP, "pickup_time"])
         .groupBy(PICKUP, F.to_date("pickup_time").alias("pickup_date"))
         .agg(F.count("*").alias("actual_trips"))
     )
-    weeks_ago = F.floor((F.date_diff(F.lit(start), "pickup_date") - 1) / 7)
-    recent_trips = F.when(weeks_ago < HISTORY_WEEKS, F.col("actual_trips"))
-    busy_day = F.percentile(recent_trips, 0.9).over(Window.partitionBy(PICKUP))
-    history = daily.where(F.col("pickup_date") < start).select(
-        PICKUP,
-        weeks_ago.alias("weeks_ago"),
-        F.weekday("pickup_date").alias("weekday"),
-        F.least("actual_trips", _MAX_DAY_FACTOR * (busy_day + 1)).alias("trips"),
-    )
-    weeks, city_shares = _city_pattern(history)
-
-    counted = F.when(F.col("weeks_ago").isin(weeks), F.col("trips")).otherwise(0)
-    by_weekday = (F.sum(F.when(F.col("weekday") == day, counted).otherwise(0)) for day in range(7))
-    locations = history.groupBy(PICKUP).agg(
-        F.sum(counted).alias("trips"), F.array(*by_weekday).alias("by_weekday")
-    )
-
+    rates = _weekday_rates(daily.where(F.col("pickup_date") < start), start, memory_days)
+    city = rates.agg(*(F.sum(F.col("rates")[day]) for day in range(7))).fillna(0).first()
     weekday = F.weekday("pickup_date")
-    prior_trips = _PATTERN_PRIOR * F.get(F.lit(city_shares), weekday)
-    share = (F.get("by_weekday", weekday) + prior_trips) / (F.col("trips") + _PATTERN_PRIOR)
+    as_city = F.col("week") * F.lit([rate / (sum(city) or 1) for rate in city])[weekday]
+    own_part = F.col("trips") / (F.col("trips") + _PATTERN_PRIOR)
     horizon = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
     return (
-        locations.withColumn("pickup_date", F.explode(horizon))
+        rates.withColumn("pickup_date", F.explode(horizon))
         .join(daily, [PICKUP, "pickup_date"], "left")
         .fillna({"actual_trips": 0})
-        .withColumn("predicted_trips", share * F.col("trips") / max(len(weeks), 1))
-        .drop("trips", "by_weekday")
+        .withColumn("predicted_trips", own_part * F.col("rates")[weekday] + (1 - own_part) * as_city)
+        .drop("trips", "rates", "week")
     )
 
 
@@ -101,18 +90,48 @@ def cluster_by_rhythm(trips: DataFrame, clusters: int = 3, min_trips: int = 50)
     return grouped.select(PICKUP, "trips", "peak_hour", "cluster_id")
 
 
-def _city_pattern(history: DataFrame) -> tuple[list[int], list[float]]:
-    """The recent weeks to learn from, and each weekday's share of all their trips."""
-    recent = history.where(F.col("weeks_ago") < HISTORY_WEEKS)
-    days = recent.groupBy("weeks_ago", "weekday").agg(F.sum("trips")).collect()
-    per_week, per_weekday = Counter(), Counter()
-    for week, _weekday, count in days:
-        per_week[week] += count
-    weeks = [w for w, n in per_week.items() if n >= _LOADED_WEEK_SHARE * max(per_week.values())]
-    for week, weekday, count in days:
-        if week in weeks:
-            per_weekday[weekday] += count
-    return weeks, [per_weekday[day] / max(per_weekday.total(), 1) for day in range(7)]
+def _weekday_rates(history: DataFrame, start: dt.date, memory_days: float) -> DataFrame:
+    """Per location: its weighted ``trips``, its mean ``rates`` by weekday, and their sum ``week``."""
+    history = history.withColumn("age", F.date_diff(F.lit(start), "pickup_date"))
+    weights = _day_weights(dict(history.groupBy("age").sum("actual_trips").collect()), memory_days)
+    calendar = literal_table(history.sparkSession, weights.items(), "age int, weight double")
+    all_days = sum(weights.values()) or 1.0
+
+    # The usual count is a geometric mean, which a flood hardly moves. Days without a row count as 0.
+    count, weight = F.col("actual_trips"), F.col("weight")
+    usual = 1 + F.exp(F.sum(weight * F.log1p(count)).over(Window.partitionBy(PICKUP)) / all_days)
+    trusted = history.join(calendar, "age").withColumn(
+        "trust", 1 / (1 + F.pow(count / (_FLOOD_FACTOR * usual), 4))
+    )
+    counted, doubted = weight * F.col("trust") * count, weight * (1 - F.col("trust"))
+
+    def rate(weekday: int) -> Column:
+        """A trace of the other days stands in where a weekday was never seen."""
+        part = F.when(F.weekday("pickup_date") == weekday, 1).otherwise(0) + 1e-4
+        seen = sum(w for age, w in weights.items() if (start.weekday() - age) % 7 == weekday)
+        return F.sum(part * counted) / (seen + 1e-4 * all_days - F.sum(part * doubted))
+
+    return materialize(
+        trusted.groupBy(PICKUP)
+        .agg(F.sum(counted).alias("trips"), F.array(*map(rate, range(7))).alias("rates"))
+        .withColumn("week", sum(F.col("rates")[day] for day in range(7)))
+    )
+
+
+def _day_weights(city_trips: Mapping[int, int], memory_days: float) -> dict[int, float]:
+    """By age in days, the weight of each day with trips and of the empty days beside it.
+
+    A day's level is the median of the week around it, which neither a flood nor a quiet day moves.
+    """
+    levels = {}
+    for age in {age + step for age in city_trips for step in range(-3, 4) if age + step > 0}:
+        week = [city_trips.get(other, 0) for other in range(max(age - 3, 1), age + 4)]
+        levels[age] = median(week) + 0.01 * (age in city_trips)
+    usual = sum(level**2 for level in levels.values()) / (sum(levels.values()) or 1)
+    return {
+        age: level**4 / (level**4 + (_LOADED_SHARE * usual) ** 4) / (1 + (age / memory_days) ** 2)
+        for age, level in levels.items()
+    }
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
