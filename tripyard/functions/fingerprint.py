@@ -16,25 +16,27 @@ from tripyard.functions.times import UNDATED
 # Nonzero magnitudes outside this half-open range are written with an exponent.
 PLAIN_NOTATION_RANGE = (1e-4, 1e15)
 
+# The JSON library that comes with Spark prints the shortest digits, which Java does only from 19 on.
+_SHORTEST_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
+
 
 def number_text(value: Column) -> Column:
     """A double as the shortest decimal that reads back the same: ``8``, ``0.0005``, ``1e-05``.
 
     NaN gives null. Everyday fares and distances take one of the first two branches. The JVM's own
     text writes exponents in another form and is not always the shortest beyond 15 digits, so the
-    few remaining values are printed afresh. On Java 17 the last digit can still be off for a value
-    that needs 16 digits or more and is a power of two or at least 1e17.
+    few remaining values are printed afresh.
     """
     low, high = PLAIN_NOTATION_RANGE
     size = F.abs(value)
     text = value.cast("string")
-    scientific = _shortest_scientific(value)
-    plain = scientific.try_cast("decimal(38,20)").cast("string")
+    shortest = F.reflect(F.lit(_SHORTEST_PRINTER), F.lit("toString"), value, F.lit(True))
+    plain = shortest.try_cast("decimal(38,20)").cast("string")
     return (
         F.when(text.endswith(".0"), F.substring_index(text, ".", 1))
         .when(~text.contains("E") & (F.length(text) <= 16), F.when(text != "NaN", text))
         .when((size >= low) & (size < high), F.regexp_replace(plain, r"\.?0*$", ""))
-        .when(value.isNotNull(), scientific)
+        .when(value.isNotNull(), _scientific(value, shortest))
     )
 
 
@@ -64,8 +66,10 @@ def fingerprint_month(text: Column) -> Column:
     return F.when(month == "", UNDATED).otherwise(month)
 
 
-def _shortest_scientific(value: Column) -> Column:
-    """A finite double as ``d.ddde+XX`` with the fewest digits that read back the same."""
-    patterns = F.expr("transform(sequence(0, 16), decimals -> concat('%.', decimals, 'e'))")
-    printed = F.transform(patterns, lambda pattern: F.printf(pattern, value))
-    return F.get(F.filter(printed, lambda text: text.try_cast("double") == value), 0)
+def _scientific(value: Column, shortest: Column) -> Column:
+    """``d.dddE-X`` as ``d.ddde-0X``. The printer never gives one digit alone, so that is tried too."""
+    one_digit = F.printf(F.lit("%.0e"), value)
+    digits, exponent = (F.substring_index(shortest, "E", side) for side in (1, -1))
+    return F.when(one_digit.try_cast("double") == value, one_digit).otherwise(
+        F.printf(F.lit("%se%+03d"), digits, exponent.cast("int"))
+    )
