@@ -15,6 +15,7 @@ from tripyard.sinks.ledger import (
     insert_if_absent,
     possible_matches,
     read_ledger,
+    versions_table,
 )
 from tripyard.sinks.publish import current_rows, publish, rewrite_periods, unused_folders
 from tripyard.sinks.tables import append_by_name, create_new, read_table
@@ -35,6 +36,7 @@ def test_a_table_can_be_rewritten_from_itself(spark, frame, table):
         publish(current_rows(spark, table).selectExpr("n + 1 AS n"), table)
     assert_same_rows(read_table(spark, table), [(4,)])
     assert len(unused_folders(spark, table)) == 3
+    assert unused_folders(spark, table, keep=2) == unused_folders(spark, table)[:2]
 
 
 def test_the_last_load_is_not_applied_twice(spark, frame, table):
@@ -78,19 +80,19 @@ def test_after_a_stop_at_any_statement_the_table_is_all_old_or_all_new(
 def test_insert_if_absent_reads_only_the_months_of_its_rows(spark, frame, table, tmp_path):
     schema = "key string, place int, period string"
     create_ledger(spark, table, {"key": "string", "place": "int"})
-    insert_if_absent(frame(schema, ("a", 1, "2021-01")), table, "key", ["place"])
+    insert_if_absent(frame(schema, ("a", 1, "2021-01")), table, "key", "place")
 
     # A made-up corrupt file, which fails any query that opens it.
     corrupt = tmp_path / "corrupt"
     corrupt.mkdir()
     (corrupt / "part.parquet").write_text("not Parquet")
-    other_month = "PARTITION (period = '1999-01', load_id = 'x')"
-    spark.sql(f"ALTER TABLE {table} ADD {other_month} LOCATION '{corrupt}'")
+    other_month = "PARTITION (period = '1999-01', version = 'x')"
+    spark.sql(f"ALTER TABLE {versions_table(table)} ADD {other_month} LOCATION '{corrupt}'")
     rows = frame(schema, ("a", 2, "2021-01"), ("b", 4, "2021-02"), ("b", 3, "2021-02"))
-    inserted = insert_if_absent(rows, table, "key", ["place"])
+    inserted = insert_if_absent(rows, table, "key", "place")
     assert_same_rows(inserted.select("key", "place"), [("b", 3)])
 
-    spark.sql(f"ALTER TABLE {table} DROP {other_month}")
+    spark.sql(f"ALTER TABLE {versions_table(table)} DROP {other_month}")
     assert_same_rows(read_ledger(spark, table), [("a", 1), ("b", 3)])
 
 
@@ -103,7 +105,8 @@ def test_stray_rows_bring_only_their_own_keys_into_the_shuffle(spark, frame, tab
     append_load(frame(schema, *january, *february, (4.0, "2021-03")), table, "first")
 
     rows = frame(schema, (-0.0, "2021-01"), (None, "2021-01"), *[(2.0, "2021-02")] * 3)
-    assert_same_rows(possible_matches(rows, table, ["key"]), [(0.0,), (None,), (2.0,), (3.0,)])
+    matches = possible_matches(rows, table, ["key"]).select("key")
+    assert_same_rows(matches, [(0.0,), (None,), (2.0,), (3.0,)])
 
 
 def test_compaction_merges_files_and_keeps_every_row(spark, frame, table):

@@ -6,9 +6,10 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from tests.compare import assert_same_rows
+from tests.stops import Stop, stop_at_statement
 from tripyard.errors import LoadRefused
 from tripyard.sinks import tables
 
@@ -56,3 +57,19 @@ def test_replace_writes_in_chunks(spark, table, stored):
     [file] = stored().inputFiles()
     groups = pq.read_metadata(unquote(urlparse(file).path)).to_dict()["row_groups"]
     assert [group["num_rows"] for group in groups] == [1000, 1000, 500]
+
+
+def test_a_failed_replace_leaves_the_old_table(spark, table, stored):
+    failing = spark.range(9).selectExpr("if(id = 5, raise_error('made-up failure'), id) AS id")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        tables.replace_table(failing, table)
+    for statement_no in (1, 2):
+        with pytest.raises(Stop), stop_at_statement("RENAME", statement_no):
+            tables.replace_table(spark.range(9), table)
+    assert_same_rows(stored(), [(1, "old")])
+
+
+def test_a_partitioned_table_can_be_replaced_from_itself(table, stored):
+    for _ in range(2):
+        tables.replace_table(stored().union(stored()), table, partition_by=["note"])
+    assert_same_rows(stored(), [(1, "old")] * 4)

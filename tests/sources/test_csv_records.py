@@ -76,3 +76,19 @@ def test_landing_in_parts_and_reading_are_inverses(spark, frame):
 def test_a_missing_file_is_refused(spark, landing):
     with pytest.raises(LoadRefused, match="a.csv has not landed"):
         read_csv_file(spark, landing, "a.csv")
+
+
+def test_a_field_may_hold_any_number_of_line_breaks(spark, landing):
+    records = ['1,"' + "\n" * 100_000 + '"', "2,last"]
+    land(landing, "a.csv", "id,note", *records)
+    read = read_csv_file(spark, landing, "a.csv").records
+    assert_same_rows(read.drop("filename"), list(zip([2, 100_003], records, strict=True)))
+
+
+@pytest.mark.parametrize("parts", ["8", "29"])
+def test_a_byte_order_mark_in_the_data_survives_landing(spark, frame, setting, parts):
+    setting("spark.sql.shuffle.partitions", parts)
+    records = [(name, n, f"\ufeff{n}") for name in ("a.csv.gz", "b.csv.gz") for n in range(2, 102)]
+    lines = frame("filename string, line_id bigint, line_text string", *records)
+    landing = land_records({"a.csv.gz": "id", "b.csv.gz": "id"}, lines)
+    assert_same_rows(read_csv_files(spark, landing, landing.filenames(spark)).records, records)

@@ -46,16 +46,15 @@ def test_files_load_in_arrival_order_once_and_across_failures(spark, landing, da
     )
 
 
-def test_a_cut_off_download_stops_the_run_until_it_is_replaced(spark, landing, database, tmp_path):
-    def run() -> list[int]:
+def test_a_cut_off_download_holds_up_no_later_file(spark, landing, database, tmp_path):
+    def run() -> list[tuple]:
         outcomes = load_arrivals(spark, landing, YELLOW, database, str(tmp_path / "checkpoint"))
-        return [outcome.inserted_rows for outcome in outcomes]
+        return sorted((o.filename, o.status, o.inserted_rows) for o in outcomes)
 
     land(landing, "yellow_a.csv.gz", header(), *(line(vendorid=str(n)) for n in range(1000)))
     path = Path(landing.path("yellow_a.csv.gz"))
-    whole = path.read_bytes()
-    path.write_bytes(whole[:-100])
-    with pytest.raises(StreamingQueryException, match="yellow_a.csv.gz cannot be read"):
-        run()
-    path.write_bytes(whole)
-    assert run() == [1000]
+    path.write_bytes(path.read_bytes()[:-100])
+    land(landing, "yellow_b.csv.gz", header(), line())
+    assert run() == [("yellow_a.csv.gz", "refused", 0), ("yellow_b.csv.gz", "loaded", 1)]
+    land(landing, "yellow_c.csv.gz", header(), line(vendorid="2"))
+    assert run() == [("yellow_c.csv.gz", "loaded", 1)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,13 @@ _FLOATING = ("float", "double")
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 
 
-def nans_to_null(rows: DataFrame) -> DataFrame:
-    """The rows with NaN as null in every floating-point column."""
+def nans_to_null(rows: DataFrame, but: Collection[str] = ()) -> DataFrame:
+    """The rows with NaN as null in every floating-point column that is not named in ``but``."""
+    cleaned = {name for name, kind in rows.dtypes if kind in _FLOATING and name not in but}
     return rows.selectExpr(
         *(
-            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if kind in _FLOATING else quoted(name)
-            for name, kind in rows.dtypes
+            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if name in cleaned else quoted(name)
+            for name in rows.columns
         )
     )
 

@@ -86,15 +86,15 @@ def upsert_in_order(
     return folded.select(*stored.columns)
 
 
-def unseen_rows(
-    incoming: DataFrame, stored: DataFrame, key: str, order_by: Sequence[str]
-) -> DataFrame:
+def unseen_rows(incoming: DataFrame, stored: DataFrame, key: str, position: str) -> DataFrame:
     """The first incoming row of every key that is not stored yet. The key is never null.
 
-    Only the key column of ``stored`` is read, and the join reuses the aggregation's shuffle.
+    ``position`` is a number that orders the incoming rows and tells them apart. The winners are
+    chosen on keys and positions alone and then picked out by hash, so no whole row is sorted.
     """
-    first = first_per_key(incoming, [key], order_by)
-    return first.join(stored.select(key), key, "left_anti").select(*incoming.columns)
+    firsts = incoming.groupBy(key).agg(F.min(position).alias(position))
+    winners = firsts.join(stored.select(key), key, "left_anti").select(position)
+    return incoming.join(winners.hint("shuffle_hash"), position, "left_semi").select(incoming.columns)
 
 
 def unseen_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:

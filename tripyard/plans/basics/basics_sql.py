@@ -38,8 +38,8 @@ CSV_SCAN_GZIP = "SELECT filename, line_text FROM trip_lines JOIN trip_files USIN
 
 LINEAGE_STAMP = f"""
 SELECT serial_number, filename,
-       1 + row_number() OVER (PARTITION BY filename ORDER BY line_id) AS line_no
-FROM {_DELIVERED} QUALIFY reason IS NULL
+       1 + row_number() OVER (PARTITION BY filename ORDER BY line_id) AS line_no, reason AS fault
+FROM {_DELIVERED}
 """
 
 PARQUET_SCAN = PARQUET_SINK = TABLE_REPLACE = "SELECT * FROM green_trips"

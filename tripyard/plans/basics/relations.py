@@ -48,7 +48,8 @@ def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of at most a mile."""
-    return project_columns(spark, data_dir).where(F.col("trip_distance") <= SHORT_MILES)
+    trips = read_trips(spark, data_dir, GREEN, capped=["trip_distance"])
+    return trips.where(F.col("trip_distance") <= SHORT_MILES).select(*_OVERVIEW)
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:

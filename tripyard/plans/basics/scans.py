@@ -45,10 +45,13 @@ def csv_scan_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered serial number with the file and the line that it was read from."""
+    """Each delivered serial number with the file and the line that it was read from.
+
+    Every line is there. A malformed one has its ``fault``, and a serial number if that is readable.
+    """
     files = _read_all(spark, land_employee_files(spark, data_dir))
-    rows = parse_by_position(files.records, EMPLOYEE_COLUMNS).where("fault IS NULL")
-    return rows.select(EMPLOYEE_KEY, "filename", F.col("line_id").alias("line_no"))
+    rows = parse_by_position(files.records, EMPLOYEE_COLUMNS)
+    return rows.select(EMPLOYEE_KEY, "filename", F.col("line_id").alias("line_no"), "fault")
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import storage
-from tripyard.operators.keyed import upsert_in_order
+from tripyard.operators.keyed import first_per_key, upsert_in_order
+from tripyard.operators.materialize import materialize
 from tripyard.plans.loads.keyed import KEY, with_key
 from tripyard.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_DETAILS, EMPLOYEE_KEY, GREEN
 from tripyard.sinks import ledger, tables
@@ -56,7 +57,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     table = tables.scratch_table(spark, "green_keyed_trips")
     ledger.create_ledger(spark, table, {KEY: "string", **TABLES["green_trips"]})
     for files in split_by_file(trips, parts=2):
-        ledger.insert_if_absent(with_key(files, GREEN), table, KEY, ["filename", "row_id"])
+        firsts = first_per_key(with_key(files, GREEN), [KEY], ["filename", "row_id"])
+        ledger.insert_if_absent(materialize(firsts), table, KEY, "row_id")
     return tables.read_table(spark, table).select(KEY, "filename", "row_id")
 
 

@@ -144,6 +144,18 @@ ZONE_COLUMNS: Columns = {
     "service_zone": "string",
 }
 
+# How the published files spell the columns that are not all lower case there.
+SOURCE_SPELLING = {
+    "vendorid": "VendorID",
+    "ratecodeid": "RatecodeID",
+    "pulocationid": "PULocationID",
+    "dolocationid": "DOLocationID",
+    "locationid": "LocationID",
+    "borough": "Borough",
+    "zone": "Zone",
+    "zone_name": "Zone",
+}
+
 EMPLOYEE_COLUMNS: Columns = {
     "serial_number": "bigint",
     "company_name": "string",

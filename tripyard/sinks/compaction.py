@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.operators.materialize import materialize
+from tripyard.schemas import PERIOD
 from tripyard.session import task_count
-from tripyard.sinks.publish import current_rows, partition_columns, publish
+from tripyard.sinks.ledger import is_ledger, replace_months, settled_rows
+from tripyard.sinks.publish import current_rows, partition_columns, periods_of, publish
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _MIN_FILE_BYTES = 8 * 1024 * 1024
@@ -28,12 +30,14 @@ def compact(spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES
 
     Files aim at ``file_bytes``, or less if the table would then have too few to occupy the cluster.
     Each new file has a task of its own, and a partition's rows are dealt evenly to its tasks. Other
-    partitions are not touched. Returns the ``file_counts`` from before.
+    partitions are not touched. In a ledger, the loads of such a month become one partition.
+    Returns the ``file_counts`` from before.
     """
-    partition_by = partition_columns(spark, table)
+    by_month = is_ledger(spark, table)
+    partition_by = [PERIOD] if by_month else partition_columns(spark, table)
     if not partition_by:
         raise ValueError(f"{table} is not partitioned")
-    stored = current_rows(spark, table)
+    stored = settled_rows(spark, table) if by_month else current_rows(spark, table)
     before = materialize(file_counts(stored, partition_by))
 
     bytes_per_task = (before.agg(F.sum("bytes")).first()[0] or 0) // task_count(spark)
@@ -50,5 +54,8 @@ def compact(spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES
             .select(rows["*"], F.expr("int(_tasks_so_far - 1 - pmod(_lot, _wanted)) AS _task"))
             .repartitionById(tasks, "_task")
         )
-        publish(dealt, table)
+        if by_month:
+            replace_months(dealt, table, periods_of(plan))
+        else:
+            publish(dealt, table)
     return before

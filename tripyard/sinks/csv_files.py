@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard import storage
 from tripyard.functions import csv_text
-from tripyard.session import task_count
 from tripyard.schemas import quoted
+from tripyard.session import task_count
 from tripyard.sources.landing import Landing
 from tripyard.sources.literal import literal_table
 
@@ -18,6 +18,8 @@ from tripyard.sources.literal import literal_table
 LINE_END = "\r\n"
 RECORD_SEPARATOR = "\x1e"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def land_records(headers: Mapping[str, str], records: DataFrame) -> Landing:
     """Write a gzip CSV file for each entry of ``headers`` into a new landing folder.
@@ -45,7 +47,7 @@ def land_records(headers: Mapping[str, str], records: DataFrame) -> Landing:
     (
         lines.repartitionByRange(task_count(spark), *in_file_order)
         .sortWithinPartitions(*in_file_order)
-        .drop("line_id")
+        .select("file_no", _guarded_text())
         .write.partitionBy("file_no")
         .option("zlib.compress.level", "BEST_SPEED")
         .text(f"{folder}/parts", compression="gzip", lineSep=line_end)
@@ -68,6 +70,14 @@ def land_rows(rows: DataFrame, filename: str, order_by: str, columns: list[str])
     return land_records({filename: ",".join(columns)}, records)
 
 
+def _guarded_text() -> Column:
+    """Readers drop a byte order mark from the top of each part, so a data line there gets a spare."""
+    text = F.col("line_text")
+    opens_part = F.monotonically_increasing_id() % 2**33 == 0
+    at_risk = opens_part & F.isnotnull("line_id") & text.startswith(_BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+
+
 def _unused_line_end(lines: DataFrame) -> str:
     """A line end that no record holds, so that even malformed records can be told apart again.
 

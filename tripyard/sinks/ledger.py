@@ -1,39 +1,80 @@
-"""Insert-only tables, kept by month and by the load that brought each row.
+"""Tables that are kept by month and change all at once, whichever months a change touches.
 
-A load becomes visible through new partitions only after all its files are written, and never
-touches the files of earlier loads. Months let a load look for known keys in a small part of a
-table that holds years.
+Such a *ledger* is a view of ``<table>_versions``, which has a partition per month and version.
+A load adds its partitions in one statement. Months are replaced by storing their new version while
+the view hides it; one ``ALTER VIEW`` then shows it and hides the old ones. So any reader sees wholly
+old or wholly new rows, wherever a job stops, and the next writer drops whatever the view hides.
+Months let a job read a small part of a table that holds years.
 """
 
 from __future__ import annotations
 
 import uuid
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.keyed import unseen_rows
 from tripyard.schemas import PERIOD, Columns
-from tripyard.sinks.publish import current_rows, publish
-from tripyard.sinks.tables import clustered, create_if_absent, read_table
+from tripyard.sinks.publish import complete_switch, list_partitions, publish
+from tripyard.sinks.tables import (
+    clustered,
+    create_if_absent,
+    describe,
+    read_table,
+    sql_name,
+    sql_text,
+)
 
 LOAD_ID = "load_id"
+VERSION = "version"
 
 MAX_BROADCAST_KEYS = 200_000
 
+_HIDES = " WHERE NOT "
+
+
+def versions_table(table: str) -> str:
+    """The partitioned table behind a ledger."""
+    return f"{table}_versions"
+
+
+def is_ledger(spark: SparkSession, table: str) -> bool:
+    """Whether a name stands for a ledger and not for a plain table."""
+    return "view_text" in describe(spark, table)
+
 
 def create_ledger(spark: SparkSession, table: str, columns: Columns) -> None:
-    """Create an insert-only table with these columns and its two partition columns, if absent."""
-    partitions = {PERIOD: "string", LOAD_ID: "string"}
-    create_if_absent(spark, table, {**columns, **partitions}, partition_by=list(partitions))
+    """Create a ledger, if absent. Besides these columns, each row has the id of its load."""
+    if spark.catalog.tableExists(sql_name(table)):
+        return
+    database, _, name = versions_table(table).rpartition(".")
+    home = spark.catalog.getDatabase(sql_name(database or spark.catalog.currentDatabase()))
+    partitions = {PERIOD: "string", VERSION: "string"}
+    # With a location of its own, dropping a partition leaves its files to running queries.
+    create_if_absent(
+        spark,
+        versions_table(table),
+        {**columns, LOAD_ID: "string", **partitions},
+        partition_by=list(partitions),
+        location=f"{home.locationUri}/{name}",
+    )
+    spark.sql(f"CREATE VIEW {sql_name(table)} AS SELECT * FROM {sql_name(versions_table(table))}")
 
 
 def read_ledger(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of an insert-only table, without its partition columns."""
-    return read_table(spark, table).drop(PERIOD, LOAD_ID)
+    """The rows of a ledger, without the columns that it adds."""
+    return read_table(spark, table).drop(PERIOD, VERSION, LOAD_ID)
+
+
+def settled_rows(spark: SparkSession, table: str) -> DataFrame:
+    """A ledger's rows as its writer must see them, after clearing up behind a stopped run."""
+    complete_switch(spark, versions_table(table))
+    _drop_hidden(spark, table)
+    return read_table(spark, versions_table(table))
 
 
 def append_load(rows: DataFrame, table: str, load_id: str) -> DataFrame:
@@ -41,45 +82,82 @@ def append_load(rows: DataFrame, table: str, load_id: str) -> DataFrame:
 
     Repeating the last load's id adds nothing, and returns what that load added.
     """
-    stamped = clustered(rows, [PERIOD]).withColumn(LOAD_ID, F.lit(load_id))
-    publish(stamped, table, load_id=load_id)
-    return read_table(rows.sparkSession, table).where(F.col(LOAD_ID) == load_id)
+    spark, version = rows.sparkSession, uuid.uuid4().hex
+    _drop_hidden(spark, table)
+    stamps = {LOAD_ID: F.lit(load_id), VERSION: F.lit(version)}
+    stamped = clustered(rows, [PERIOD]).withColumns(stamps)
+    found_by = VERSION if publish(stamped, versions_table(table), load_id=load_id) else LOAD_ID
+    return spark.table(sql_name(versions_table(table))).where(F.col(found_by) == stamps[found_by])
+
+
+def replace_months(rows: DataFrame, table: str, periods: Collection[str]) -> None:
+    """Make the rows, which carry ``period`` and ``load_id``, the whole content of these months."""
+    if not periods:
+        return
+    spark, version = rows.sparkSession, uuid.uuid4().hex
+    settled_rows(spark, table)
+    _hide(spark, table, f"{VERSION} = '{version}'")
+    publish(rows.withColumn(VERSION, F.lit(version)), versions_table(table))
+    months = ", ".join(map(sql_text, periods))
+    _hide(spark, table, f"{VERSION} <> '{version}' AND {PERIOD} IN ({months})")
+    _drop_hidden(spark, table)
+
+
+def split_months(sizes: Mapping[str, int]) -> tuple[list[str], list[str]]:
+    """The *sparse* months of a batch, whose rows together may be broadcast, and the dense ones."""
+    months = sorted(sizes, key=sizes.get)
+    few = bisect_right(list(accumulate(sizes[month] for month in months)), MAX_BROADCAST_KEYS)
+    return months[:few], months[few:]
 
 
 def possible_matches(
-    rows: DataFrame, table: str, keys: Sequence[str], sizes: Mapping[str, int] | None = None
+    rows: DataFrame,
+    table: str,
+    keys: Sequence[Column | str],
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """The stored keys that could equal the key of one of the rows, and not many more.
+    """The stored rows whose key could equal that of one of the rows, and not many more.
 
     The rows carry a ``period`` that is the same for equal keys, so only their months are read. Pass
     their number of rows per month as ``sizes`` if it is known already.
 
-    A few stray rows must not drag the keys of a whole month into a shuffle. So the months with the
-    fewest rows are filtered in the scan, by a broadcast of those rows' hashed keys.
+    A few stray rows must not drag a whole month into a shuffle. So the sparse months are filtered
+    in the scan, by a broadcast of their rows' hashed keys.
     """
     if sizes is None:
         sizes = dict(rows.groupBy(PERIOD).count().collect())
-    months = sorted(sizes, key=sizes.get)
-    few = bisect_right(list(accumulate(sizes[month] for month in months)), MAX_BROADCAST_KEYS)
-    sparse, dense = F.col(PERIOD).isin(months[:few]), F.col(PERIOD).isin(months[few:])
-
-    stored = current_rows(rows.sparkSession, table)
-    hashed = F.xxhash64(*keys).alias("_hash")
-    wanted = F.broadcast(rows.where(sparse).select(hashed))
-    filtered = stored.where(sparse).select(hashed, *keys).join(wanted, "_hash", "left_semi")
-    return stored.where(dense).select(*keys).union(filtered.select(*keys))
+    sparse, dense = map(F.col(PERIOD).isin, split_months(sizes))
+    stored = settled_rows(rows.sparkSession, table)
+    wanted = F.broadcast(rows.where(sparse).select(F.xxhash64(*keys).alias("_hash")))
+    filtered = stored.where(sparse).join(wanted, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return stored.where(dense).union(filtered)
 
 
 def insert_if_absent(
-    rows: DataFrame,
-    table: str,
-    key: str,
-    order_by: Sequence[str],
-    sizes: Mapping[str, int] | None = None,
+    rows: DataFrame, table: str, key: str, position: str, sizes: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Insert the first row of each key that the table lacks, and return the inserted rows.
 
-    Stored rows never change. The rows and ``sizes`` are as for ``possible_matches``.
+    Stored rows never change. ``position`` is as for ``unseen_rows``, and the rows and ``sizes`` are
+    as for ``possible_matches``.
     """
     known = possible_matches(rows, table, [key], sizes)
-    return append_load(unseen_rows(rows, known, key, order_by), table, uuid.uuid4().hex)
+    return append_load(unseen_rows(rows, known, key, position), table, uuid.uuid4().hex)
+
+
+def _hide(spark: SparkSession, table: str, partitions: str | None) -> None:
+    everything = f"ALTER VIEW {sql_name(table)} AS SELECT * FROM {sql_name(versions_table(table))}"
+    spark.sql(f"{everything}{_HIDES}({partitions})" if partitions else everything)
+
+
+def _drop_hidden(spark: SparkSession, table: str) -> None:
+    if condition := describe(spark, table)["view_text"].partition(_HIDES)[2]:
+        versions = versions_table(table)
+        complete_switch(spark, versions)
+        hidden = [
+            f"PARTITION ({PERIOD} = {sql_text(period)}, {VERSION} = {sql_text(version)})"
+            for period, version in list_partitions(spark, versions).where(condition).collect()
+        ]
+        if hidden:
+            spark.sql(f"ALTER TABLE {sql_name(versions)} DROP {', '.join(hidden)}")
+        _hide(spark, table, None)

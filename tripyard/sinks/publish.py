@@ -6,7 +6,7 @@ partition concerned, pointed at that folder with ``ALTER TABLE``. Until then the
 
 One table property names the folder while its partitions are being switched. If a run stops in that
 moment, the next job completes the switch before it reads or changes the table. A table must have
-one writer at a time.
+one writer at a time. Where readers must never see some months old and some new, use ``ledger``.
 
 Nothing is deleted here, since a query may still be reading the old files. ``unused_folders`` lists
 what a retention job can remove.
@@ -14,7 +14,6 @@ what a retention job can remove.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -24,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import storage
-from tripyard.schemas import PERIOD, quoted
-from tripyard.sinks.tables import clustered, read_table, sql_name, sql_text
+from tripyard.schemas import PERIOD, ddl, quoted
+from tripyard.sinks.tables import clustered, describe, read_table, sql_name, sql_text
+from tripyard.sources.literal import literal_table
 
 # Both properties hold hex digits only. Spark hides values that contain words such as "url".
 _SWITCHING_TO = "tripyard.switching_to"
@@ -68,6 +68,13 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return _describe(spark, table).partition_columns
 
 
+def list_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """A row per partition, with its values as text. No data file is opened."""
+    names = partition_columns(spark, table)
+    values = (_partition_values(partition).values() for partition in _partitions(spark, table))
+    return literal_table(spark, values, ddl(dict.fromkeys(names, "string")))
+
+
 def periods_of(rows: DataFrame) -> list[str]:
     """The months that the rows belong to. The calendar bounds their number."""
     return sorted(period for (period,) in rows.select(PERIOD).distinct().collect())
@@ -75,12 +82,12 @@ def periods_of(rows: DataFrame) -> list[str]:
 
 def publish(
     rows: DataFrame, table: str, *, periods: Collection[str] = (), load_id: str | None = None
-) -> None:
+) -> bool:
     """Make the rows the whole content of the partitions they fall in, or of a table that has none.
 
     Other partitions stay as they are, except that the months in ``periods`` become empty if no row
     falls in them. If ``load_id`` is that of the table's last change, nothing happens: a stream that
-    replays its last batch after a restart does not apply it twice.
+    replays its last batch after a restart does not apply it twice. Returns whether it was applied.
     """
     spark = rows.sparkSession
     described = _settle(spark, table)
@@ -89,7 +96,7 @@ def publish(
     if load_id is not None:
         marks[_LAST_LOAD] = load_id.encode().hex()
         if described.properties.get(_LAST_LOAD) == marks[_LAST_LOAD]:
-            return
+            return False
 
     folder = described.folder(version)
     schema = spark.table(sql_name(table)).schema
@@ -101,6 +108,7 @@ def publish(
     assignments = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in marks.items())
     spark.sql(f"ALTER TABLE {sql_name(table)} SET TBLPROPERTIES ({assignments})")
     _switch(spark, table, folder, described.partition_columns)
+    return True
 
 
 def rewrite_periods(
@@ -119,16 +127,18 @@ def rewrite_periods(
         publish(clustered(change(stored), [PERIOD]), table, periods=periods, load_id=load_id)
 
 
-def unused_folders(spark: SparkSession, table: str) -> list[str]:
+def unused_folders(spark: SparkSession, table: str, keep: int = 0) -> list[str]:
     """The folders of the table, or of its partitions, that it does not point at any more.
 
-    Ask while no job is writing to the table.
+    Those of its last ``keep`` changes are left out. Ask while no job is writing to the table.
     """
     described = _settle(spark, table)
     versions = described.home + _VERSIONS
     folders, in_use = [described.home], [described.location]
     if storage.exists(spark, versions):
         folders += [f"{versions}/{name}" for name in storage.list_names(spark, versions)]
+    folders.sort(key=lambda folder: _last_changed(spark, folder))
+    folders = [name for name in folders[: -keep or None] if storage.exists(spark, name)]
     if levels := len(described.partition_columns):
         specs = map(_partition_spec, _partitions(spark, table))
         in_use += [_describe(spark, table, spec).location for spec in specs]
@@ -140,10 +150,12 @@ def unused_folders(spark: SparkSession, table: str) -> list[str]:
     return [folder for folder in folders if folder not in in_use]
 
 
+def _last_changed(spark: SparkSession, folder: str) -> int:
+    return storage.modified_at(spark, folder) if storage.exists(spark, folder) else 0
+
+
 def _describe(spark: SparkSession, table: str, partition_spec: str = "") -> _Description:
-    statement = f"DESCRIBE TABLE EXTENDED {sql_name(table)} {partition_spec} AS JSON"
-    [(text,)] = spark.sql(statement).collect()
-    facts = json.loads(text)
+    facts = describe(spark, table, partition_spec)
     return _Description(
         location=facts["location"].rstrip("/"),
         partition_columns=facts.get("partition_columns", []),
@@ -162,9 +174,13 @@ def _switch(spark: SparkSession, table: str, folder: str, partition_by: Sequence
     """Point the table at the folder. Doing so again does no harm."""
     alter = f"ALTER TABLE {sql_name(table)}"
     if partition_by:
-        existing = set(_partitions(spark, table))
+        written = _subfolders(spark, folder, depth=len(partition_by))
+        # A load gives all its partitions one last value, so the catalog need not list the others.
+        lasts = {partition.rpartition("/")[2] for partition in written}
+        narrowed = _partition_spec(*lasts) if len(lasts) == 1 else ""
+        existing = set(_partitions(spark, table, narrowed)) if written else set()
         additions = []
-        for partition in _subfolders(spark, folder, depth=len(partition_by)):
+        for partition in written:
             spec, location = _partition_spec(partition), sql_text(f"{folder}/{partition}")
             if partition in existing:
                 spark.sql(f"{alter} {spec} SET LOCATION {location}")
@@ -177,9 +193,9 @@ def _switch(spark: SparkSession, table: str, folder: str, partition_by: Sequence
     spark.sql(f"{alter} UNSET TBLPROPERTIES ({sql_text(_SWITCHING_TO)})")
 
 
-def _partitions(spark: SparkSession, table: str) -> list[str]:
+def _partitions(spark: SparkSession, table: str, spec: str = "") -> list[str]:
     """The table's partitions, written like their folders: ``a=1/b=2``."""
-    return [name for (name,) in spark.sql(f"SHOW PARTITIONS {sql_name(table)}").collect()]
+    return [name for (name,) in spark.sql(f"SHOW PARTITIONS {sql_name(table)} {spec}").collect()]
 
 
 def _subfolders(spark: SparkSession, folder: str, depth: int) -> list[str]:
@@ -193,10 +209,14 @@ def _subfolders(spark: SparkSession, folder: str, depth: int) -> list[str]:
     ]
 
 
+def _partition_values(partition: str) -> dict[str, str | None]:
+    levels = (map(unquote, level.split("=")) for level in partition.split("/"))
+    return {column: None if value == _NULL_PARTITION else value for column, value in levels}
+
+
 def _partition_spec(partition: str) -> str:
-    terms = []
-    for level in partition.split("/"):
-        column, _, value = map(unquote, level.partition("="))
-        literal = "NULL" if value == _NULL_PARTITION else sql_text(value)
-        terms.append(f"{quoted(column)} = {literal}")
+    terms = (
+        f"{quoted(column)} = {'NULL' if value is None else sql_text(value)}"
+        for column, value in _partition_values(partition).items()
+    )
     return f"PARTITION ({', '.join(terms)})"

@@ -5,6 +5,7 @@ A table is named as in SQL, such as ``trips`` or ``taxi.trips``.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -50,14 +51,25 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(sql_name(table))
 
 
+def describe(spark: SparkSession, table: str, partition_spec: str = "") -> dict:
+    """What the catalog knows of a table or view, or of one partition."""
+    statement = f"DESCRIBE TABLE EXTENDED {sql_name(table)} {partition_spec} AS JSON"
+    [(text,)] = spark.sql(statement).collect()
+    return json.loads(text)
+
+
 def create_if_absent(
-    spark: SparkSession, table: str, columns: Columns, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    columns: Columns,
+    partition_by: Sequence[str] = (),
+    location: str | None = None,
 ) -> None:
     """Create an empty table. One that exists keeps its schema and rows."""
-    partitions = f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {sql_name(table)} ({ddl(columns)}) USING parquet{partitions}"
-    )
+    statement = f"CREATE TABLE IF NOT EXISTS {sql_name(table)} ({ddl(columns)}) USING parquet"
+    if partition_by:
+        statement += f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
+    spark.sql(f"{statement} LOCATION {sql_text(location)}" if location else statement)
 
 
 def drop_and_recreate(spark: SparkSession, table: str, columns: Columns) -> None:
@@ -86,12 +98,26 @@ def replace_table(
 ) -> None:
     """Replace a table's schema and rows, or create it.
 
+    The new table is written in full under another name, and takes the old one's only then.
     ``chunk_rows`` bounds the rows of a Parquet row group, which a writing task holds in memory.
     """
-    writer = _writer(rows, partition_by).mode("overwrite")
+    spark, target = rows.sparkSession, sql_name(table)
+    writer = _writer(rows, partition_by)
     if chunk_rows is not None:
         writer = writer.option("parquet.block.row.count.limit", chunk_rows)
-    writer.saveAsTable(sql_name(table))
+    if not spark.catalog.tableExists(target):
+        writer.saveAsTable(target)
+        return
+
+    new, old = (sql_name(f"{table}_{role}_{uuid.uuid4().hex[:12]}") for role in ("new", "old"))
+    writer.saveAsTable(new)
+    _rename(spark, target, old)
+    try:
+        _rename(spark, new, target)
+    except BaseException:
+        _rename(spark, old, target)
+        raise
+    spark.sql(f"DROP TABLE {old}")
 
 
 def append_by_name(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
@@ -121,3 +147,10 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def _writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     writer = clustered(rows, partition_by).write.format("parquet")
     return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+    # The folder moves with the name, and not every catalog moves the partitions' addresses along.
+    if any(column.isPartition for column in spark.catalog.listColumns(target)):
+        spark.sql(f"REPAIR TABLE {target} SYNC PARTITIONS")

@@ -8,13 +8,12 @@ parsed by many.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.errors import LoadRefused, UnreadableFile
@@ -22,10 +21,6 @@ from tripyard.functions import csv_text
 from tripyard.operators.materialize import materialize
 from tripyard.operators.ordering import with_row_index
 from tripyard.sources.landing import Landing
-from tripyard.sources.literal import literal_table
-
-# A quote that stays open for more lines than this counts as unclosed, which makes them malformed.
-MAX_RECORD_LINES = 100_000
 
 _LINE = ["filename", "line_id"]
 
@@ -34,16 +29,20 @@ _LINE = ["filename", "line_id"]
 class CsvFiles:
     """The content of some CSV files, not yet split into fields.
 
-    ``filenames`` are the files that hold at least a header. ``records`` has ``filename``,
-    ``line_text`` and ``line_id``, the number of the record's first line in its file; the header is
-    line 1 and is kept in ``headers``. Both can be read for as long as ``work_folder`` exists.
+    ``records`` has ``filename``, ``line_text`` and ``line_id``, the number of the record's first
+    line in its file; the header is line 1 and is kept in ``headers``. Both can be read for as long
+    as ``work_folder`` exists.
     """
 
-    filenames: list[str]
     headers: DataFrame
     records: DataFrame
     work_folder: str | None
 
+    @property
+    def filenames(self) -> list[str]:
+        """The files that hold at least a header."""
+        return sorted(self.column_names)
+
     @cached_property
     def column_names(self) -> dict[str, tuple[str | None, ...]]:
         """Each file's header fields as written. A header with broken quoting has none."""
@@ -55,7 +54,15 @@ def read_csv_files(
     spark: SparkSession, landing: Landing, filenames: Sequence[str], work_folder: str | None = None
 ) -> CsvFiles:
     """Read landed files, unpacking them under ``work_folder`` or else in a scratch folder."""
-    return assemble_records(landing.lines(spark, filenames), landing, work_folder)
+    lines = _unpack(landing.lines(spark, filenames), landing, work_folder)
+    splits = _split_offsets(lines, landing)
+    numbered = lines.join(splits, "split").withColumn("line_id", F.expr("stamp + offset"))
+    records = numbered.select(*_LINE, "line_text").where("line_id > 1")
+    if landing.multiline:
+        records = _join_quoted_line_breaks(records, landing.line_end, work_folder)
+    columns = [*_LINE, _without_line_end(F.col("line_text"), landing.line_end).alias("line_text")]
+    headers = numbered.where("earlier = 0 AND stamp = first_stamp")
+    return CsvFiles(headers.select(*columns), records.select(*columns), work_folder)
 
 
 def read_csv_file(
@@ -67,34 +74,6 @@ def read_csv_file(
     return read_csv_files(spark, landing, [filename], work_folder)
 
 
-def assemble_records(
-    lines: DataFrame, landing: Landing, work_folder: str | None = None
-) -> CsvFiles:
-    """Turn the output of ``landing.lines``, or one batch of its stream, into records."""
-    lines = _unpack(lines, landing, work_folder)
-    splits = _splits_in_file_order(lines)
-    filenames = landing.filenames_of(lines.sparkSession, (split.path for split in splits))
-    lines_so_far, header_stamps, offsets = Counter(), {}, []
-    for split in splits:
-        filename = filenames[split.path]
-        header_stamps.setdefault(filename, split.first_stamp)
-        offsets.append((split.split, filename, lines_so_far[filename] + 1 - split.first_stamp))
-        lines_so_far[filename] += split.lines
-    numbered = lines.join(
-        literal_table(lines.sparkSession, offsets, "split bigint, filename string, offset bigint"),
-        "split",
-    ).selectExpr("filename", "stamp + offset AS line_id", "line_text", "stamp")
-
-    records = numbered.where("line_id > 1")
-    if landing.multiline:
-        records = _join_quoted_line_breaks(records, landing.line_end, work_folder)
-    headers = numbered.where(F.col("stamp").isin(*header_stamps.values()))
-    columns = [*_LINE, _without_line_end(F.col("line_text"), landing.line_end).alias("line_text")]
-    return CsvFiles(
-        sorted(header_stamps), headers.select(*columns), records.select(*columns), work_folder
-    )
-
-
 def _unpack(lines: DataFrame, landing: Landing, work_folder: str | None) -> DataFrame:
     """Stamp and store the lines. Raises ``UnreadableFile`` for the first file that fails."""
     stamps = ["xxhash64(path, split_start) AS split", "monotonically_increasing_id() AS stamp"]
@@ -105,19 +84,24 @@ def _unpack(lines: DataFrame, landing: Landing, work_folder: str | None) -> Data
         if not str(failure.getMessage()).startswith("[FAILED_READ_FILE"):
             raise
         uri = failure.getMessageParameters()["path"]
-        filename = landing.filenames_of(lines.sparkSession, [uri])[uri]
+        spark = lines.sparkSession
+        [filename] = spark.range(1).select(landing.filename_at(spark, F.lit(uri))).first()
         raise UnreadableFile(filename, str(failure.getCause())) from error
 
 
-def _splits_in_file_order(lines: DataFrame) -> list[Row]:
-    """Describe each piece of a file that a task read in one go. Stamps within it are consecutive.
+def _split_offsets(lines: DataFrame, landing: Landing) -> DataFrame:
+    """Per piece of a file that a task read in one go, what turns its stamps into line numbers.
 
-    These are as many short rows as the list of splits that Spark itself holds to plan the scan.
+    Stamps within a piece are consecutive. The window sees a row per piece of one file.
     """
-    splits = lines.groupBy("path", "split_start", "split").agg(
-        F.expr("min(stamp) AS first_stamp"), F.expr("count(*) AS lines")
+    in_file = Window.partitionBy("filename").orderBy(F.length("path"), "path", "split_start")
+    return (
+        lines.groupBy("path", "split_start", "split")
+        .agg(F.expr("min(stamp) AS first_stamp"), F.expr("count(*) AS lines"))
+        .withColumn("filename", landing.filename_at(lines.sparkSession, F.col("path")))
+        .withColumn("earlier", F.sum("lines").over(in_file) - F.col("lines"))
+        .selectExpr("split", "filename", "earlier", "first_stamp", "earlier + 1 - first_stamp offset")
     )
-    return sorted(splits.collect(), key=lambda s: (len(s.path), s.path, s.split_start))
 
 
 def _join_quoted_line_breaks(lines: DataFrame, line_end: str, work_folder: str | None) -> DataFrame:
@@ -147,7 +131,7 @@ def _join_quoted_line_breaks(lines: DataFrame, line_end: str, work_folder: str |
             F.max("line_id").alias("last_line"),
             (F.min_by("opens", "line_id") & F.max_by("closes", "line_id")).alias("sound"),
         )
-        .where(f"sound AND last_line - first_line BETWEEN 1 AND {MAX_RECORD_LINES - 1}")
+        .where("sound AND first_line < last_line")
         .withColumn("line_id", F.explode(F.sequence("first_line", "last_line")))
         .select(*_LINE, "first_line"),
         work_folder,

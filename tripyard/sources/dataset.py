@@ -63,10 +63,12 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def read_trips(spark: SparkSession, data_dir: str, *layouts: TripLayout) -> DataFrame:
+def read_trips(
+    spark: SparkSession, data_dir: str, *layouts: TripLayout, capped: Sequence[str] = ()
+) -> DataFrame:
     """The dataset's trips of the given colours, in the form of ``common_trips``."""
     colors = (
-        common_trips(read_source(spark, data_dir, f"{layout.color}_trips"), layout)
+        common_trips(read_source(spark, data_dir, f"{layout.color}_trips"), layout, capped)
         for layout in layouts
     )
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), colors)
@@ -77,11 +79,14 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "taxi_zones")
 
 
-def common_trips(rows: DataFrame, layout: TripLayout) -> DataFrame:
+def common_trips(rows: DataFrame, layout: TripLayout, capped: Sequence[str] = ()) -> DataFrame:
     """Trips of either colour in the form that reports, audits and models take.
 
     The times are named ``pickup_time`` and ``dropoff_time``, ``taxi_color`` is added, and NaN is
     null. Ids that a keyed table holds as text become numbers, or null. It works on streams too.
+
+    Name in ``capped`` the columns on which the caller puts an upper bound. That drops NaN anyway,
+    so they are left as stored, and the bound can reach the Parquet scan.
     """
     ids = {
         name: parse_relaxed(F.col(name), "bigint")
@@ -89,7 +94,7 @@ def common_trips(rows: DataFrame, layout: TripLayout) -> DataFrame:
         if name in WHOLE_NUMBER_COLUMNS and data_type == "string"
     }
     return (
-        nans_to_null(rows)
+        nans_to_null(rows, but=capped)
         .withColumnsRenamed({layout.pickup: "pickup_time", layout.dropoff: "dropoff_time"})
         .withColumns({**ids, "taxi_color": F.lit(layout.color)})
     )

@@ -7,11 +7,12 @@ between tasks, so parts are the way to deliver a very large month.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard import storage
 
@@ -20,6 +21,8 @@ _PLAIN_PUNCTUATION = " !$&'()+,;@"
 # A cluster may be set to skip what it cannot read, which would load half a file without a word.
 _READ_ALL_OR_FAIL = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -40,11 +43,14 @@ class Landing:
         """Where the file of that name lies, or would lie."""
         return f"{self.folder}/{quote(filename, safe=_PLAIN_PUNCTUATION)}"
 
-    def filenames_of(self, spark: SparkSession, uris: Iterable[str]) -> dict[str, str]:
-        """The name of the landed file to which the file or part at each URI belongs."""
+    def filename_at(self, spark: SparkSession, uri: Column) -> Column:
+        """The name of the landed file to which the file or part at a URI belongs."""
         level = storage.depth(spark, self.folder) + 1
-        on_disk = {uri: unquote(urlsplit(uri).path.split("/")[level]) for uri in uris}
-        return {uri: unquote(name) for uri, name in on_disk.items()}
+        name = F.split(F.parse_url(uri, F.lit("PATH")), "/")[level]
+        for _encoding in ("of the URI", "on disk"):
+            name = F.replace(name, F.lit("+"), F.lit("%2B"))
+            name = F.url_decode(F.regexp_replace(name, r"%(?!\p{XDigit}{2})", "%25"))
+        return name
 
     def has(self, spark: SparkSession, filename: str) -> bool:
         """Whether the file has landed."""
@@ -63,17 +69,17 @@ class Landing:
         """The text lines of these files and no others: ``path``, ``split_start``, ``line_text``."""
         paths = [self.path(name) for name in filenames]
         reader = spark.read.options(**_READ_ALL_OR_FAIL)
-        return _with_origin(reader.text(paths, lineSep=self.line_end))
-
-    def line_stream(self, spark: SparkSession, prefix: str) -> DataFrame:
-        """``lines`` as a stream over all files that begin with ``prefix``, however old they are."""
-        reader = spark.readStream.options(**_READ_ALL_OR_FAIL, maxFileAge="100000d")
-        return _with_origin(reader.text(f"{self.path(prefix)}*", lineSep=self.line_end))
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
+        return reader.text(paths, lineSep=self.line_end).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split_start",
+            "value AS line_text",
+        )
+
+    def arrivals(self, spark: SparkSession, prefix: str) -> DataFrame:
+        """A stream with the ``filename`` of each file or part that begins with ``prefix``.
+
+        Files count however old they are. None is opened, so a damaged one cannot stop the stream.
+        """
+        reader = spark.readStream.format("binaryFile").option("maxFileAge", "100000d")
+        files = reader.schema(_LISTING).load(f"{self.path(prefix)}*")
+        return files.select(self.filename_at(spark, F.col("_metadata.file_path")).alias("filename"))

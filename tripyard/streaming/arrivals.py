@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tripyard import storage
 from tripyard.plans.loads.deliveries import land_trip_files
-from tripyard.plans.loads.keyed import FileOutcome, create_trip_tables, keyed_table, load_records
+from tripyard.plans.loads.keyed import FileOutcome, create_keyed_table, keyed_table, load_files
 from tripyard.schemas import YELLOW, TripLayout
 from tripyard.sinks.ledger import read_ledger
 from tripyard.sinks.tables import scratch_database
-from tripyard.sources.csv_records import assemble_records
 from tripyard.sources.dataset import read_source, split_evenly
 from tripyard.sources.landing import Landing
 from tripyard.streaming.batches import drain
@@ -25,21 +24,20 @@ def load_arrivals(
 ) -> list[FileOutcome]:
     """Load one colour's files that the checkpoint has not seen, in the order they landed.
 
-    A file must appear whole, so write it elsewhere and move it in. A malformed file is refused and
-    not read again; once it is repaired, load it with ``load_month``. A file that cannot be
-    decompressed stops the run until it is replaced. The keyed table is the job's only memory of
-    trips, so a replayed batch adds no duplicates.
+    A file must appear whole, so write it elsewhere and move it in. A malformed or cut-off file is
+    refused, holds up no other and is not read again; once it is repaired, load it with
+    ``load_month``. The keyed table is the job's only memory of trips, so a replayed batch adds no
+    duplicates.
     """
-    create_trip_tables(spark, database, layout)
+    create_keyed_table(spark, database, layout)
     outcomes = []
 
-    def load_batch(lines: DataFrame, _load_id: str) -> None:
-        with storage.temporary_folder(spark, "load") as work:
-            files = assemble_records(lines, landing, work)
-            in_order = landing.in_arrival_order(spark, files.filenames)
-            outcomes.extend(load_records(files.records, in_order, database, layout))
+    def load_batch(arrived: DataFrame, _load_id: str) -> None:
+        names = [name for (name,) in arrived.distinct().collect()]
+        in_order = landing.in_arrival_order(spark, names)
+        outcomes.extend(load_files(spark, landing, in_order, database, layout))
 
-    drain(landing.line_stream(spark, layout.file_prefix), checkpoint, load_batch)
+    drain(landing.arrivals(spark, layout.file_prefix), checkpoint, load_batch)
     return outcomes
 
 

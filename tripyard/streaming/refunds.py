@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard import storage
 from tripyard.functions.times import month_label
+from tripyard.operators.materialize import materialize
+from tripyard.operators.ordering import block_count
 from tripyard.operators.zones import DROPOFF, PICKUP
 from tripyard.schemas import GREEN, PERIOD
-from tripyard.sinks.ledger import LOAD_ID, append_load, create_ledger, read_ledger
-from tripyard.sinks.publish import periods_of
-from tripyard.sinks.tables import read_table, scratch_table
+from tripyard.session import task_count
+from tripyard.sinks.ledger import LOAD_ID, append_load, create_ledger, possible_matches, read_ledger
+from tripyard.sinks.tables import scratch_table
 from tripyard.sources.dataset import read_trips
 from tripyard.streaming.batches import drain, replay
 
@@ -22,14 +25,14 @@ _PAIR = {
     "pickup_time": "timestamp_ntz",
     "fare_amount": "double",
 }
+_PAIRS_PER_LOT = 100_000
 
 
 def match_refunds(trips: DataFrame, table: str, checkpoint: str) -> None:
     """Add to a table each refund paired with each charge of the same ride and the opposite fare.
 
-    All fares seen are kept in ``<table>_fares``. A batch is joined with the months that it touches,
-    and a pair is written by the batch that completes it. These are batch joins, so Spark splits a
-    ride with very many copies between tasks, which a stream-to-stream join would not.
+    All fares seen are kept in ``<table>_fares``. A batch meets the stored fares that could match
+    one of its own, and a pair is written by the batch that completes it.
     """
     fares_table = f"{table}_fares"
     fares = trips.select(*_FARE).dropna().where("fare_amount <> 0")
@@ -37,21 +40,53 @@ def match_refunds(trips: DataFrame, table: str, checkpoint: str) -> None:
     create_ledger(trips.sparkSession, table, _PAIR)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        new = append_load(batch, fares_table, load_id)
-        known = read_table(batch.sparkSession, fares_table)
-        known = known.where(F.col(PERIOD).isin(periods_of(new)))
-        older = known.where(F.col(LOAD_ID) != load_id)
-        append_load(_pairs(new, known).unionByName(_pairs(older, new)), table, load_id)
+        known = possible_matches(append_load(batch, fares_table, load_id), fares_table, _RIDE)
+        with storage.temporary_folder(batch.sparkSession, "batch") as work:
+            pairs = pair_fares(known.withColumn("is_new", F.col(LOAD_ID) == load_id), work)
+            append_load(pairs, table, load_id)
 
     drain(fares.withColumn(PERIOD, month_label("pickup_time")), checkpoint, store)
 
 
-def _pairs(with_refunds: DataFrame, with_charges: DataFrame) -> DataFrame:
-    refunds = with_refunds.where("fare_amount < 0").selectExpr(
-        *_RIDE, "-fare_amount AS fare_amount", "row_id AS refund_row_id"
+def pair_fares(fares: DataFrame, work_folder: str | None = None) -> DataFrame:
+    """Each refund with each matching charge, where at least one of the two ``is_new``.
+
+    A ride's pairs grow with the product of its two sides, which Spark's skew handling cannot see.
+    So both are counted first. The larger is dealt into *lots*, and the smaller copied to each lot.
+    """
+    ride = F.struct(*_RIDE, F.abs("fare_amount").alias("fare_amount")).alias("ride")
+    fares = fares.select(ride, "row_id", "is_new", F.expr("fare_amount > 0 AS is_charge"))
+    rides = (
+        fares.groupBy("ride")
+        .agg(
+            F.expr("count_if(is_charge) AS charges"),
+            F.expr("count_if(NOT is_charge) AS refunds"),
+            F.expr("bool_or(is_new) AS has_news"),
+        )
+        .where("has_news AND charges > 0 AND refunds > 0")
+        .selectExpr(
+            "ride",
+            "monotonically_increasing_id() AS ride_no",
+            "charges >= refunds AS deal_charges",
+            f"least(ceil(double(charges) * refunds / {_PAIRS_PER_LOT}),"
+            f" {block_count(fares.sparkSession)}) AS lots",
+        )
+    )
+    own_lots = "if(is_charge = deal_charges, array(pmod(hash(row_id), lots)), sequence(0, lots - 1))"
+    members = materialize(fares.join(materialize(rides, work_folder), "ride"), work_folder)
+    dealt = members.withColumn("lot", F.explode(F.expr(own_lots))).repartition(
+        task_count(fares.sparkSession), "ride_no", "lot"
+    )
+    refunds = dealt.where("NOT is_charge").selectExpr(
+        "ride_no", "lot", "row_id AS refund_row_id", "is_new AS refund_is_new"
+    )
+    return (
+        dealt.where("is_charge")
+        .selectExpr("ride_no", "lot", "row_id AS charge_row_id", "is_new", "ride.*")
+        .join(refunds, ["ride_no", "lot"])
+        .where("is_new OR refund_is_new")
+        .select(*_PAIR, month_label("pickup_time").alias(PERIOD))
     )
-    charges = with_charges.where("fare_amount > 0").withColumnRenamed("row_id", "charge_row_id")
-    return charges.join(refunds, [*_RIDE, "fare_amount"]).select(*_PAIR, PERIOD)
 
 
 def stream_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,24 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripyard import storage
+from tripyard.functions.times import month_label
+from tripyard.operators.materialize import materialize
 from tripyard.operators.spells import merge_spells, slot_spells
 from tripyard.operators.zones import PICKUP
-from tripyard.schemas import GREEN
-from tripyard.sinks.publish import current_rows, publish
-from tripyard.sinks.tables import create_if_absent, read_table, scratch_table
+from tripyard.schemas import GREEN, PERIOD
+from tripyard.sinks.ledger import (
+    LOAD_ID,
+    VERSION,
+    create_ledger,
+    read_ledger,
+    replace_months,
+    settled_rows,
+)
+from tripyard.sinks.publish import periods_of
+from tripyard.sinks.tables import clustered, scratch_table
 from tripyard.sources.dataset import read_trips
 from tripyard.streaming.batches import drain, replay
 
@@ -27,15 +39,31 @@ def update_spells(
 ) -> None:
     """Keep a table of the runs of pickups at a location with no gap longer than ``pause``.
 
-    The stored spells are all the state there is. A batch is merged into them, so a trip that comes
-    late can extend an old spell or join two.
+    The stored spells are all the state there is, kept by the month in which they begin. A batch is
+    merged with those within its reach, so a trip that comes late can extend an old spell or join
+    two. No other spell is shuffled, and no other month is rewritten.
     """
-    create_if_absent(trips.sparkSession, table, _SPELL)
+    create_ledger(trips.sparkSession, table, _SPELL)
+    period = month_label("first_pickup")
 
     def store(batch: DataFrame, load_id: str) -> None:
-        stored = current_rows(batch.sparkSession, table)
-        spells = stored.unionByName(slot_spells(batch, [PICKUP], pause))
-        publish(merge_spells(spells, [PICKUP], pause), table, load_id=load_id)
+        stored = settled_rows(batch.sparkSession, table).drop(VERSION)
+        with storage.temporary_folder(batch.sparkSession, "batch") as work:
+            slots = materialize(slot_spells(batch, [PICKUP], pause), work)
+            reach = slots.groupBy(F.col(PICKUP).alias("place"), period).agg(
+                (F.min("first_pickup") - pause).alias("since"),
+                (F.max("last_pickup") + pause).alias("until"),
+            )
+            reach = materialize(reach.select("place", "since", "until"), work)
+            touches = F.expr(f"{PICKUP} = place AND last_pickup >= since AND first_pickup <= until")
+            near = materialize(stored.join(reach, touches, "left_semi"), work)
+            if not near.where(F.col(LOAD_ID) == load_id).isEmpty():
+                return
+            merged = merge_spells(near.select(*_SPELL).unionByName(slots), [PICKUP], pause)
+            merged = merged.withColumns({PERIOD: period, LOAD_ID: F.lit(load_id)})
+            months = periods_of(near.select(PERIOD).union(slots.select(period)))
+            others = stored.where(F.col(PERIOD).isin(months)).join(reach, touches, "left_anti")
+            replace_months(others.unionByName(clustered(merged, [PERIOD])), table, months)
 
     drain(trips.select(PICKUP, "pickup_time").dropna(), checkpoint, store)
 
@@ -46,4 +74,4 @@ def stream_zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_table(spark, "zone_spells")
     for stream, checkpoint in replay(feed, by="filename"):
         update_spells(stream, table, checkpoint)
-    return read_table(spark, table)
+    return read_ledger(spark, table)

@@ -39,24 +39,32 @@ def apply_updates(updates: DataFrame, table: str, checkpoint: str) -> None:
         keyless = batch.where(F.isnull(EMPLOYEE_KEY))
         append_load(keyless.withColumn(PERIOD, month_label("delivered_on")), quarantine, load_id)
 
-        incoming = batch.dropna(subset=EMPLOYEE_KEY).select(
-            *EMPLOYEE_COLUMNS, *(F.col("update_id").alias(name) for name in _ORIGINS)
-        )
-        stored = current_rows(batch.sparkSession, table)
-        keys = incoming.select(EMPLOYEE_KEY).distinct()
-        changed = fold_versions(
-            stored.join(keys, EMPLOYEE_KEY, "left_semi").unionByName(incoming),
-            [EMPLOYEE_KEY],
-            [*EMPLOYEE_DETAILS, "last_update_id"],
-            first_by=["first_update_id"],
-            last_by=["last_update_id"],
-        )
-        untouched = stored.join(keys, EMPLOYEE_KEY, "left_anti")
-        publish(untouched.unionByName(changed), table, load_id=load_id)
+        register = current_rows(batch.sparkSession, table)
+        publish(updated_register(register, batch), table, load_id=load_id)
 
     drain(updates, checkpoint, store)
 
 
+def updated_register(register: DataFrame, updates: DataFrame) -> DataFrame:
+    """The register after a batch, which is folded to a row per key and then joined to it once."""
+    oldest, newest = ["company_name", "first_update_id"], [*EMPLOYEE_DETAILS, "last_update_id"]
+    incoming = updates.dropna(subset=EMPLOYEE_KEY).select(
+        *EMPLOYEE_COLUMNS, *(F.col("update_id").alias(name) for name in _ORIGINS)
+    )
+    folded = fold_versions(
+        incoming, [EMPLOYEE_KEY], newest, first_by=["first_update_id"], last_by=["last_update_id"]
+    )
+    is_older = "_new.first_update_id < first_update_id"
+    is_newer = "coalesce(_new.last_update_id > last_update_id, _new IS NOT NULL)"
+    wins = dict.fromkeys(oldest, is_older) | dict.fromkeys(newest, is_newer)
+    known = (
+        register.join(folded.select(EMPLOYEE_KEY, F.struct(*wins).alias("_new")), EMPLOYEE_KEY, "left")
+        .withColumns({c: F.expr(f"if({when}, _new.{c}, {c})") for c, when in wins.items()})
+        .drop("_new")
+    )
+    return known.unionByName(folded.join(register.select(EMPLOYEE_KEY), EMPLOYEE_KEY, "left_anti"))
+
+
 def stream_employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after the dataset's employee updates have arrived as a stream."""
     table = scratch_table(spark, "employees")
