@@ -6,16 +6,17 @@ import re
 
 import pytest
 
-from tripyard.operators.keyed import first_per_key
+from tripyard.operators.keyed import first_per_key, unseen_rows
 from tripyard.operators.ordering import with_row_index
 from tripyard.operators.ranking import first_rows_per_group
 from tripyard.plans.audits import quality, repeats
+from tripyard.plans.basics import relations
 from tripyard.plans.loads.maintenance import append_trips
 from tripyard.plans.reports import demand, estimates, questions, revenue
 from tripyard.schemas import GREEN, YELLOW
 from tripyard.sinks.tables import read_table
 from tripyard.sources.csv_typed import parse_by_position
-from tripyard.sources.dataset import common_trips, read_source, read_zones
+from tripyard.sources.dataset import common_trips, read_source, read_trips, read_zones
 
 
 @pytest.fixture
@@ -85,3 +86,30 @@ def test_a_record_is_split_once_even_under_a_filter(spark, datasets, plan_of):
     lines = read_source(spark, datasets["sf0.001"], "trip_lines")
     faulty = parse_by_position(lines, YELLOW.columns).where("fault IS NOT NULL")
     assert plan_of(faulty).count("split(") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "bound"),
+    [
+        (relations.filter_threshold, "LessThanOrEqual(trip_distance,1.0)"),
+        (questions.short_trip_count, "LessThanOrEqual(trip_distance,1.0)"),
+        (questions.top_distance_day, "LessThan(trip_distance,100.0)"),
+        (questions.longest_trip_day, "LessThan(trip_distance,100.0)"),
+    ],
+)
+def test_a_distance_bound_reaches_the_scan(spark, datasets, plan_of, job, bound):
+    assert bound in plan_of(job(spark, datasets["sf0.001"]))
+
+
+def test_corrected_trips_take_one_hash_aggregate(spark, datasets, plan_of):
+    trips = read_trips(spark, datasets["sf0.001"], YELLOW)
+    finding = plan_of(repeats.corrected_trips(trips))
+    assert finding.count(") Exchange") == 1 and "Sort" not in finding
+    assert not re.search(r"Aggregate|\) Exchange", plan_of(repeats.lost_corrections(trips)))
+
+
+def test_no_whole_row_is_sorted_to_find_unseen_keys(spark, datasets, plan_of, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    trips = read_source(spark, datasets["sf0.001"], "yellow_trips")
+    plan = plan_of(unseen_rows(trips, trips, "filename", "row_id"))
+    assert all(int(width) <= 2 for width in re.findall(r"\) Sort\w*\nInput \[(\d+)\]", plan))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.fingerprint import fingerprint
@@ -14,11 +14,13 @@ from tripyard.functions.numbers import rounded_sum
 from tripyard.functions.times import month_start
 from tripyard.operators.casting import nans_to_null
 from tripyard.operators.keyed import hash_led
-from tripyard.operators.ordering import block_count
+from tripyard.operators.materialize import materialize
 from tripyard.operators.zones import DROPOFF, PICKUP
 from tripyard.schemas import GREEN, YELLOW, trip_identity
 from tripyard.sources.dataset import read_source, read_trips
 
+_AMOUNTS = ("tip_amount", "total_amount")
+
 
 def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct combination of the columns, with its first ``row_id`` and its ``copies``."""
@@ -36,9 +38,10 @@ def colliding_keys(trips: DataFrame) -> DataFrame:
     The fingerprint has no separators, so the locations (1, 23) and (12, 3) read alike.
     """
     identity = trip_identity()
-    distinct = count_copies(trips, identity)
+    keyed = trips.withColumn("unique_row_id", fingerprint(trips, identity))
     return (
-        distinct.groupBy(fingerprint(distinct, identity).alias("unique_row_id"))
+        count_copies(keyed, ["unique_row_id", *identity])
+        .groupBy("unique_row_id")
         .agg(
             F.count("*").alias("distinct_trips"),
             F.sum("copies").alias("row_count"),
@@ -48,38 +51,34 @@ def colliding_keys(trips: DataFrame) -> DataFrame:
     )
 
 
+def corrected_trips(trips: DataFrame) -> DataFrame:
+    """The first row of each ``_trip`` whose rows differ in tip or total, by one hash aggregate."""
+
+    def varies(name: str) -> Column:
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return partly_null | (F.min(name) < F.max(name))
+
+    kept = [F.min_by(name, "row_id").alias(f"kept_{name}") for name in ("row_id", *_AMOUNTS)]
+    return (
+        trips.groupBy(*trip_identity())
+        .agg(*kept, reduce(or_, map(varies, _AMOUNTS)).alias("_varies"))
+        .where("_varies")
+        .withColumn("_trip", F.struct(*trip_identity()))
+        .drop("_varies", *trip_identity())
+    )
+
+
 def lost_corrections(trips: DataFrame) -> DataFrame:
     """The resent rows whose tip or total differs from the first row of their trip, which is kept.
 
-    A trip's rows are dealt into salted lots. Only each lot's first row meets those of the trip's
-    other lots, so a trip that was sent millions of times is still compared by many tasks.
+    Only the few corrected trips are joined back. They are stored first, so that Spark knows whether
+    it may broadcast them, and is free to split the join for a trip with very many rows.
     """
-    rows = trips.select(
-        F.xxhash64(*trip_identity()).alias("_hash"),
-        F.struct(*trip_identity()).alias("_trip"),
-        F.pmod(F.xxhash64("row_id"), block_count(trips.sparkSession)).alias("_salt"),
-        "row_id",
-        "filename",
-        "tip_amount",
-        "total_amount",
-    )
-    lot = ["_hash", "_trip", "_salt"]
-    compared = ["row_id", "tip_amount", "total_amount"]
-    whole_trip = Window.partitionBy("_hash", "_trip")
-    kept = (
-        rows.groupBy(*lot)
-        .agg(F.count("*").alias("copies"), *(F.min_by(c, "row_id").alias(c) for c in compared))
-        .select(
-            *lot,
-            F.sum("copies").over(whole_trip).alias("copies"),
-            *(F.min_by(c, "row_id").over(whole_trip).alias(f"kept_{c}") for c in compared),
-        )
-        .where("copies > 1")
-    )
+    rows = trips.select(F.struct(*trip_identity()).alias("_trip"), "row_id", "filename", *_AMOUNTS)
     return (
-        rows.join(kept, lot)
+        rows.join(materialize(corrected_trips(trips)), "_trip")
         .where("NOT (tip_amount <=> kept_tip_amount AND total_amount <=> kept_total_amount)")
-        .drop(*lot, "copies")
+        .drop("_trip")
     )
 
 

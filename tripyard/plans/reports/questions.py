@@ -24,6 +24,9 @@ SHORT_MILES = 1
 ORIGIN_ID = 74
 ORIGIN_NAME = "Quillmarsh North"
 
+# Every question that reads the distance puts an upper bound on it.
+DISTANCE = ("trip_distance",)
+
 
 def count_short_trips(
     trips: DataFrame, year: int = YEAR, month: int = MONTH, miles: float = SHORT_MILES
@@ -148,17 +151,17 @@ def _total(amount: str) -> Column:
 
 def short_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many green trips of November 2025 were at most a mile long."""
-    return count_short_trips(read_trips(spark, data_dir, GREEN))
+    return count_short_trips(read_trips(spark, data_dir, GREEN, capped=DISTANCE))
 
 
 def top_distance_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which green trips under 100 miles add up to the greatest distance."""
-    return day_with_most_miles(read_trips(spark, data_dir, GREEN))
+    return day_with_most_miles(read_trips(spark, data_dir, GREEN, capped=DISTANCE))
 
 
 def longest_trip_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of the longest green trip under 100 miles."""
-    return day_of_longest_trip(read_trips(spark, data_dir, GREEN))
+    return day_of_longest_trip(read_trips(spark, data_dir, GREEN, capped=DISTANCE))
 
 
 def top_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,5 +209,5 @@ def green_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {name: missing_to_null(F.col(name)) for name, kind in zones.dtypes if kind == "string"}
     replace_table(zones.withColumns(names), zone_table)
 
-    stored_trips = common_trips(read_table(spark, trip_table), GREEN)
+    stored_trips = common_trips(read_table(spark, trip_table), GREEN, capped=DISTANCE)
     return four_answers(stored_trips, read_table(spark, zone_table))
