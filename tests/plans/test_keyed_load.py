@@ -12,6 +12,7 @@ from tests.stops import Stop, stop_at_statement
 from tripyard.errors import LoadRefused
 from tripyard.plans.loads.keyed import backfill, keyed_table, load_month
 from tripyard.plans.loads.quarantine import sift_records
+from tripyard.plans.loads.withdrawal import withdraw_file
 from tripyard.schemas import GREEN, YELLOW
 from tripyard.sinks.tables import read_table
 from tripyard.sources.monthly import MonthlyFile
@@ -74,6 +75,20 @@ def test_a_cut_off_download_holds_up_no_other_file(spark, landing, database, sto
     assert_same_rows(stored(), BOTH_MONTHS)
 
 
+def test_a_withdrawal_restores_the_copies_of_later_files(spark, landing, database, stored):
+    def withdraw():
+        loaded = [JANUARY.filename, FEBRUARY.filename]
+        withdraw_file(spark, landing, JANUARY.filename, loaded, database, YELLOW)
+
+    backfill(spark, landing, database)
+    with pytest.raises(Stop), stop_at_statement("ALTER VIEW", 2):
+        withdraw()
+    assert_same_rows(stored(), BOTH_MONTHS)
+    for _ in range(2):
+        withdraw()
+        assert_same_rows(stored(), [(FEBRUARY.filename, "1", 9.0), (FEBRUARY.filename, "2", 1.0)])
+
+
 def test_sifting_stores_every_line_in_exactly_one_table(spark, frame, database):
     records = frame(
         "line_id bigint, filename string, line_text string",

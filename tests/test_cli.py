@@ -45,6 +45,14 @@ def test_a_month_goes_to_a_relational_database(spark, run, landing):
     land(landing, "yellow_tripdata_2021-02.csv.gz", header(), line(), line())
     assert run("refresh-yellow", landing.folder, "--month", 2, "--jdbc-url", derby.url) == 0
     assert read_database_table(spark, derby, "yellow_taxi_data").count() == 2
+    assert run("load-month", landing.folder, "--month", 2, "--jdbc-url", derby.url) == 0
+    assert read_database_table(spark, derby, "yellow_tripdata", split_by=None).count() == 1
+
+    land(landing, "zones.csv", '"LocationID","Zone"', '1,"Harbour"')
+    spelled = ("--jdbc-url", derby.url, "--source-names")
+    assert run("refresh-zones", landing.folder, "zones.csv", *spelled) == 0
+    stored = read_database_table(spark, derby, "taxi_zone_lookup", "index")
+    assert stored.columns == ["index", "LocationID", "Zone"]
 
 
 def test_exit_status_tells_refusals_from_wrong_parameters(run, landing):
@@ -62,10 +70,13 @@ def test_the_daily_commands(spark, run, database, landing, tmp_path, capsys):
     land(landing, "employees.csv", "a,b,c,d,e", "1,Made-up Co,A,B,2")
 
     assert run("load-arrivals", landing.folder, tmp_path / "checkpoint") == 0
-    assert run("backfill", landing.folder) == 1
+    assert run("backfill", landing.folder, "--output", tmp_path / "account") == 1
+    assert spark.read.parquet(str(tmp_path / "account")).count() == 2
     assert run("compact", "yellow_tripdata") == 0
     assert run("export-month", tmp_path, "--table", "yellow_tripdata") == 0
     assert spark.read.parquet(str(tmp_path / "output_day_1.parquet")).count() == 2
+    assert run("withdraw", landing.folder, "yellow_tripdata_2021-01.csv.gz") == 0
+    assert spark.table(f"{database}.yellow_tripdata").isEmpty()
     assert run("sync-employees", landing.folder, "employees.csv") == 0
     assert spark.table(f"{database}.employees").count() == 1
     assert run("unused-folders", "employees") == 0

@@ -15,12 +15,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.errors import LoadRefused
-from tripyard.plans.loads import keyed, keyless, refresh, register
+from tripyard.plans.loads import keyed, keyless, refresh, register, relational, withdrawal
 from tripyard.plans.reports.questions import four_answers
 from tripyard.schemas import GREEN, LAYOUTS
 from tripyard.session import SETTINGS
 from tripyard.sinks.compaction import compact
 from tripyard.sinks.jdbc import DEFAULT_BATCH_ROWS, Database
+from tripyard.sinks.ledger import is_ledger, versions_table
 from tripyard.sinks.publish import unused_folders
 from tripyard.sinks.tables import create_database, read_table
 from tripyard.sources.dataset import common_trips, common_zones
@@ -89,13 +90,26 @@ def _load_month(spark: SparkSession, args: Namespace) -> None:
     """Add one month's unseen trips to the keyed table of their colour."""
     years = range(PUBLISHED_YEARS[0], args.last_year + 1)
     month = MonthlyFile(args.color, args.year, args.month, years)
-    keyed.load_month(spark, args.landing, month, args.database)
+    if (database := _database(args)) is None:
+        keyed.load_month(spark, args.landing, month, args.database)
+        return
+    files = (args.landing, [month.filename], month.layout)
+    [outcome] = relational.load_files_into(database, spark, *files, args.database)
+    if outcome.reason:
+        raise LoadRefused(outcome.reason)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Undo one file's load. The landed files are taken to have been loaded in name order."""
+    layout = LAYOUTS[args.color]
+    others = [n for n in args.landing.filenames(spark, layout.file_prefix) if n != args.filename]
+    withdrawal.withdraw_file(spark, args.landing, args.filename, others, args.database, layout)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load all landed months of both colours and account for their lines."""
     account = keyed.backfill(spark, args.landing, args.database)
-    _show(account)
+    _deliver(account, args.output)
     if refused := account.where(account.status == keyed.REFUSED).count():
         raise LoadRefused(f"{refused} file(s) had malformed lines")
 
@@ -110,7 +124,10 @@ def _load_arrivals(spark: SparkSession, args: Namespace) -> None:
 
 def _sync_employees(spark: SparkSession, args: Namespace) -> None:
     """Upsert one delivery into the employee register."""
-    register.sync_delivery(spark, args.landing, args.filename, _table(args))
+    if database := _database(args):
+        relational.sync_delivery_into(database, spark, args.landing, args.filename, args.table)
+    else:
+        register.sync_delivery(spark, args.landing, args.filename, _table(args))
 
 
 def _export_month(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +143,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _unused_folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table no longer points at, for a retention job to remove."""
-    for folder in unused_folders(spark, _table(args)):
+    table = versions_table(_table(args)) if is_ledger(spark, _table(args)) else _table(args)
+    for folder in unused_folders(spark, table, args.keep):
         print(folder)
 
 
@@ -175,10 +193,16 @@ def _table(args: Namespace) -> str:
 
 def _target(args: Namespace) -> tuple[str, Database | None]:
     """The table to refresh, and the relational database that holds it, if any."""
+    database = _database(args)
+    return args.table if database else _table(args), database
+
+
+def _database(args: Namespace) -> Database | None:
     if args.jdbc_url is None:
-        return _table(args), None
+        return None
     login = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    return args.table, Database(args.jdbc_url, {k: v for k, v in login.items() if v is not None})
+    properties = {key: value for key, value in login.items() if value is not None}
+    return Database(args.jdbc_url, properties, source_names=getattr(args, "source_names", False))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -201,6 +225,8 @@ def _parser() -> argparse.ArgumentParser:
         "--chunk-size": {"type": int, "default": DEFAULT_BATCH_ROWS, "help": "rows per batch"},
         "--jdbc-url": {"help": "write to this relational database in place of the catalog"},
         "--jdbc-user": {"help": f"its user; the password is taken from ${PASSWORD_VARIABLE}"},
+        "--source-names": {"action": "store_true", "help": "spell its columns as the files do"},
+        "--keep": {"type": int, "default": 0, "help": "recent versions to leave off the list"},
     }
     parser = argparse.ArgumentParser(prog="tripyard", description=__doc__)
     parser.add_argument("--database", default="default", help="catalog database of the tables")
@@ -213,19 +239,22 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **arguments[argument])
         subparser.set_defaults(command=command, **defaults)
 
-    target = "--table --jdbc-url --jdbc-user"
+    relational_target = "--jdbc-url --jdbc-user"
+    target = f"--table {relational_target} --source-names"
     green = {"color": GREEN.color, "table": refresh.GREEN_TABLE}
     yellow = {"table": refresh.YELLOW_TABLE}
     add(_refresh_yellow, f"landing --year --month --chunk-size {target}", **yellow)
     add(_refresh_parquet, f"path --color --chunk-size {target}", **green)
     add(_refresh_zones, f"landing filename {target}", table=refresh.ZONE_TABLE)
-    add(_load_month, "landing --color --year --month --last-year")
-    add(_backfill, "landing")
+    add(_load_month, f"landing --color --year --month --last-year {relational_target}")
+    add(_withdraw, "landing filename --color")
+    add(_backfill, "landing --output")
     add(_load_arrivals, "landing checkpoint --color")
-    add(_sync_employees, "landing filename --table", table=register.REGISTER_TABLE)
+    employees = {"table": register.REGISTER_TABLE}
+    add(_sync_employees, f"landing filename --table {relational_target}", **employees)
     add(_export_month, "folder --month --color --table", **yellow)
     add(_compact, "table")
-    add(_unused_folders, "table")
+    add(_unused_folders, "table --keep")
     add(_questions, "--color --table", **green)
     add(_sql, "query --output")
     add(_run, "job data_dir --output")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tripyard.plans.audits.drift import MEASURES
 from tripyard.plans.common_sql import (
     ALL_TRIPS,
     IDENTITY,
@@ -260,3 +261,26 @@ SELECT serial_number, (row_number() OVER history)::INT AS version_no,
        lead(delivered_on) OVER history AS valid_to, valid_to IS NULL AS is_current
 FROM openings WINDOW history AS (PARTITION BY serial_number ORDER BY update_id NULLS FIRST)
 """
+
+MONTHLY_VALUE_DRIFT = f"""
+WITH measured AS (
+    SELECT taxi_color, filename, unnest({list(MEASURES)}) AS column_name,
+           unnest([{", ".join(MEASURES)}]) AS x
+    FROM {ALL_TRIPS}
+), files AS (
+    SELECT taxi_color, filename, column_name, lag(filename) OVER series AS previous_filename,
+           avg((x IS NULL)::INT) AS missing_share,
+           lag(missing_share) OVER series AS previous_missing_share
+    FROM measured GROUP BY taxi_color, filename, column_name
+    WINDOW series AS (PARTITION BY taxi_color, column_name ORDER BY filename)
+), shares AS (
+    SELECT files.*, if(measured.filename = files.filename, x, NULL) AS a,
+           if(measured.filename = previous_filename, x, NULL) AS b,
+           count(a) OVER upto / nullif(count(a) OVER pair, 0)
+             - count(b) OVER upto / nullif(count(b) OVER pair, 0) AS gap
+    FROM files JOIN measured USING (taxi_color, column_name)
+    WHERE previous_filename IS NOT NULL AND measured.filename IN (files.filename, previous_filename)
+    WINDOW pair AS (PARTITION BY taxi_color, column_name, files.filename), upto AS (pair ORDER BY x)
+)
+SELECT * EXCLUDE (a, b, gap), max(abs(gap)) AS drift FROM shares GROUP BY ALL
+"""

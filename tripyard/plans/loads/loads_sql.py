@@ -12,7 +12,7 @@ from tripyard.plans.common_sql import (
     present,
     without_nan,
 )
-from tripyard.schemas import EMPLOYEE_COLUMNS, GREEN, YELLOW, TripLayout
+from tripyard.schemas import EMPLOYEE_COLUMNS, GREEN, SOURCE_SPELLING, YELLOW, ZONE_COLUMNS, TripLayout
 
 _YELLOW_COLUMNS = ", ".join(YELLOW.columns)
 
@@ -194,3 +194,51 @@ WINDOW copies AS (
 )
 QUALIFY row_number() OVER copies = 1
 """
+
+JDBC_EMPLOYEE_UPSERT = SYNC_EMPLOYEES
+
+JDBC_KEYED_TRIP_LOAD = " UNION ALL ".join(
+    f"""
+    SELECT '{layout.color}' AS taxi_color, unique_row_id, filename, vendorid,
+           {layout.pickup} AS pickup_time, {layout.dropoff} AS dropoff_time, store_and_fwd_flag,
+           pulocationid, dolocationid, passenger_count, trip_distance, fare_amount, tip_amount,
+           total_amount
+    FROM ({_keyed_table(layout, "filename")})
+    """
+    for layout in (YELLOW, GREEN)
+)
+
+JDBC_OFFLOAD_TRIPS = f"""
+SELECT row_id, if(filename = max(filename) OVER (), 2, 1) AS offload_run,
+       date_trunc('month', lpep_pickup_datetime)::DATE AS pickup_month, * EXCLUDE (row_id)
+FROM {without_nan("green_trips")}
+"""
+
+_COLUMN_FACTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {place} AS column_position,
+           '{(SOURCE_SPELLING | {"row_index": "index"}).get(name, name)}' AS column_name,
+           count(*) AS row_count, count(*) - count({name}) AS null_values,
+           count(DISTINCT {name}) AS distinct_values
+    FROM {table}
+    """
+    for table, columns in (("green_taxi_data", GREEN.columns), ("taxi_zone_lookup", ZONE_COLUMNS))
+    for place, name in enumerate(["row_index", *columns], start=1)
+)
+
+JDBC_PUBLISH_SOURCE_NAMES = f"""
+WITH green_taxi_data AS ({REFRESH_GREEN_TRIPS}), taxi_zone_lookup AS ({REFRESH_ZONES})
+FROM ({_COLUMN_FACTS})
+WHERE (SELECT count(*) FROM green_taxi_data)
+    = (SELECT count(*) FROM green_trips WHERE filename = 'green_tripdata_2025-11.parquet')
+"""
+
+_JANUARY = "'yellow_tripdata_2021-01.csv.gz'"
+
+WITHDRAW_LOADED_FILE = f"""
+SELECT unique_row_id, filename, first_winner = {_JANUARY} AS restored, tpep_pickup_datetime,
+       pulocationid, dolocationid, passenger_count, fare_amount, tip_amount, total_amount
+FROM ({_keyed_table(YELLOW, f"nullif(filename, {_JANUARY})")}) JOIN (
+    SELECT unique_row_id, filename AS first_winner FROM ({_keyed_table(YELLOW, "filename")})
+) USING (unique_row_id)
+"""

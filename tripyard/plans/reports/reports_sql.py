@@ -277,3 +277,19 @@ WITH RECURSIVE routes AS {_GREEN_ROUTES}, links AS (
 SELECT locationid, dst AS main_destination, min(other) AS catchment_id, count(*) AS catchment_size
 FROM connected LEFT JOIN links ON src = locationid GROUP BY ALL
 """
+
+NEXT_PICKUP_WAIT = f"""
+WITH ends AS (
+    SELECT dolocationid AS locationid, dropoff_time FROM {ALL_TRIPS}
+    WHERE dolocationid IS NOT NULL AND dropoff_time IS NOT NULL
+), waits AS (
+    SELECT locationid, hour(dropoff_time)::INT AS dropoff_hour,
+           (epoch_us(pickup_time) - epoch_us(dropoff_time)) // 1000000 AS seconds
+    FROM ends ASOF LEFT JOIN (SELECT pulocationid, pickup_time FROM {ALL_TRIPS})
+      ON locationid = pulocationid AND dropoff_time < pickup_time
+)
+SELECT locationid, dropoff_hour, count(*) AS dropoffs, count(*) - count(seconds) AS without_pickup,
+       list_sort(list(seconds))[(count(seconds) + 1) // 2] AS median_wait_seconds,
+       list_sort(list(seconds))[(9 * count(seconds) + 9) // 10] AS p90_wait_seconds
+FROM waits GROUP BY ALL
+"""
