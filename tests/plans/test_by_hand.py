@@ -17,7 +17,7 @@ COLUMNS = {
     **dict.fromkeys(["row_id", "vendorid", "pulocationid", "dolocationid"], "bigint"),
     **dict.fromkeys(["taxi_color", "filename"], "string"),
     **dict.fromkeys(["pickup_time", "dropoff_time"], "timestamp_ntz"),
-    **dict.fromkeys(["trip_distance", "fare_amount", "extra", "tip_amount", "total_amount"], "double"),
+    **dict.fromkeys(drift.MEASURES, "double"),
 }
 DAY = dt.date(2025, 11, 18)
 
@@ -98,7 +98,7 @@ def test_collisions_go_by_the_key_that_each_row_is_loaded_under(trips):
 
 
 def test_drift_is_the_widest_gap_between_two_files(trips):
-    fares = {"a": [1.0, 2.0], "b": [1.0, 1.0, 2.0, 2.0, None], "c": [2.0, 2.0, 2.0, 9.0], "d": [None]}
+    fares = {"a": [1, 2], "b": [1, 1, 2, 2, None], "c": [2, 2, 2, 9], "d": [None]}
     rows = trips(*(trip(filename=name, fare_amount=x) for name, own in fares.items() for x in own))
     found = drift.drift_between_files(rows, ["fare_amount"]).drop("taxi_color", "column_name")
     assert_same_rows(

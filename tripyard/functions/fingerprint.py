@@ -16,7 +16,7 @@ from tripyard.functions.times import UNDATED
 # Nonzero magnitudes outside this half-open range are written with an exponent.
 PLAIN_NOTATION_RANGE = (1e-4, 1e15)
 
-# The JSON library that comes with Spark prints the shortest digits, which Java does only from 19 on.
+# Spark's JSON library prints the shortest digits, which Java does only from 19 on.
 _SHORTEST_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
 
 
@@ -67,7 +67,7 @@ def fingerprint_month(text: Column) -> Column:
 
 
 def _scientific(value: Column, shortest: Column) -> Column:
-    """``d.dddE-X`` as ``d.ddde-0X``. The printer never gives one digit alone, so that is tried too."""
+    """``d.dddE-X`` as ``d.ddde-0X``. The printer never gives one digit, so that is tried too."""
     one_digit = F.printf(F.lit("%.0e"), value)
     digits, exponent = (F.substring_index(shortest, "E", side) for side in (1, -1))
     return F.when(one_digit.try_cast("double") == value, one_digit).otherwise(

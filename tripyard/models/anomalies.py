@@ -1,7 +1,8 @@
 """Scoring how unusual each trip is, to surface meter faults that fixed limits miss.
 
 A fare of 60 is normal to the airport and absurd around the block. So a trip is compared with its
-*peers*: the trips of its route, blended with those of about its distance as far as the route is rare.
+*peers*: the trips of its route, blended with those of about its distance as far as the route is
+rare.
 """
 
 from __future__ import annotations

@@ -50,12 +50,13 @@ def forecast_pickups(
     weekday = F.weekday("pickup_date")
     as_city = F.col("week") * F.lit([rate / (sum(city) or 1) for rate in city])[weekday]
     own_part = F.col("trips") / (F.col("trips") + _PATTERN_PRIOR)
+    predicted = own_part * F.col("rates")[weekday] + (1 - own_part) * as_city
     horizon = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
     return (
         rates.withColumn("pickup_date", F.explode(horizon))
         .join(daily, [PICKUP, "pickup_date"], "left")
         .fillna({"actual_trips": 0})
-        .withColumn("predicted_trips", own_part * F.col("rates")[weekday] + (1 - own_part) * as_city)
+        .withColumn("predicted_trips", predicted)
         .drop("trips", "rates", "week")
     )
 
@@ -91,13 +92,13 @@ def cluster_by_rhythm(trips: DataFrame, clusters: int = 3, min_trips: int = 50)
 
 
 def _weekday_rates(history: DataFrame, start: dt.date, memory_days: float) -> DataFrame:
-    """Per location: its weighted ``trips``, its mean ``rates`` by weekday, and their sum ``week``."""
+    """Per location: weighted ``trips``, mean ``rates`` by weekday, and their sum ``week``."""
     history = history.withColumn("age", F.date_diff(F.lit(start), "pickup_date"))
     weights = _day_weights(dict(history.groupBy("age").sum("actual_trips").collect()), memory_days)
     calendar = literal_table(history.sparkSession, weights.items(), "age int, weight double")
     all_days = sum(weights.values()) or 1.0
 
-    # The usual count is a geometric mean, which a flood hardly moves. Days without a row count as 0.
+    # The usual count is a geometric mean, which a flood hardly moves. A day without a row is 0.
     count, weight = F.col("actual_trips"), F.col("weight")
     usual = 1 + F.exp(F.sum(weight * F.log1p(count)).over(Window.partitionBy(PICKUP)) / all_days)
     trusted = history.join(calendar, "age").withColumn(

@@ -94,7 +94,8 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, key: str, position: str)
     """
     firsts = incoming.groupBy(key).agg(F.min(position).alias(position))
     winners = firsts.join(stored.select(key), key, "left_anti").select(position)
-    return incoming.join(winners.hint("shuffle_hash"), position, "left_semi").select(incoming.columns)
+    winners = winners.hint("shuffle_hash")
+    return incoming.join(winners, position, "left_semi").select(incoming.columns)
 
 
 def unseen_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:

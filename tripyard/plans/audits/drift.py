@@ -12,7 +12,14 @@ from tripyard.operators.ordering import BLOCK, running_total
 from tripyard.schemas import GREEN, YELLOW
 from tripyard.sources.dataset import read_trips
 
-MEASURES = ("passenger_count", "trip_distance", "fare_amount", "extra", "tip_amount", "total_amount")
+MEASURES = (
+    "passenger_count",
+    "trip_distance",
+    "fare_amount",
+    "extra",
+    "tip_amount",
+    "total_amount",
+)
 
 
 def drift_between_files(trips: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -34,7 +41,8 @@ def drift_between_files(trips: DataFrame, measures: Sequence[str] = MEASURES) ->
         counts.groupBy(*pair)
         .agg(F.sum("count").alias("rows"), F.expr("sum(nvl2(value, count, 0)) AS present"))
         .withColumn("missing_share", F.expr("(rows - present) / rows"))
-        .withColumns({f"previous_{c}": F.lag(c).over(in_order) for c in ("filename", "missing_share")})
+        .withColumn("previous_missing_share", F.lag("missing_share").over(in_order))
+        .withColumn("previous_filename", F.lag("filename").over(in_order))
         .withColumn("next_filename", F.lead("filename").over(in_order))
     )
     # A value's share counts for its own file's comparison, and against that of the next file.

@@ -12,7 +12,14 @@ from tripyard.plans.common_sql import (
     present,
     without_nan,
 )
-from tripyard.schemas import EMPLOYEE_COLUMNS, GREEN, SOURCE_SPELLING, YELLOW, ZONE_COLUMNS, TripLayout
+from tripyard.schemas import (
+    EMPLOYEE_COLUMNS,
+    GREEN,
+    SOURCE_SPELLING,
+    YELLOW,
+    ZONE_COLUMNS,
+    TripLayout,
+)
 
 _YELLOW_COLUMNS = ", ".join(YELLOW.columns)
 

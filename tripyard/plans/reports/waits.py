@@ -13,15 +13,14 @@ from tripyard.sources.dataset import read_trips
 
 
 def with_next_pickup(trips: DataFrame) -> DataFrame:
-    """Per ``locationid`` and ``time``: the ``dropoffs`` then, and the ``next_pickup`` strictly after.
+    """Per ``locationid`` and ``time``: the ``dropoffs``, and the ``next_pickup`` strictly after.
 
     This as-of join pairs no rows. A window looks ahead within one location's hour, and a second,
     over one row per such hour, supplies the first pickup of any later hour.
     """
+    both_ends = f"stack(2, {PICKUP}, pickup_time, 0, {DROPOFF}, dropoff_time, 1)"
     events = materialize(
-        trips.selectExpr(
-            f"stack(2, {PICKUP}, pickup_time, 0, {DROPOFF}, dropoff_time, 1) (locationid, time, ends)"
-        )
+        trips.selectExpr(f"{both_ends} AS (locationid, time, ends)")
         .dropna()
         .groupBy("locationid", "time")
         .agg(F.sum("ends").alias("dropoffs"), F.expr("min(if(ends = 0, time, NULL)) AS pickup"))
@@ -45,7 +44,7 @@ def with_next_pickup(trips: DataFrame) -> DataFrame:
 
 
 def waits_by_hour(trips: DataFrame) -> DataFrame:
-    """Per location and hour of day: drop-offs, those no pickup follows, and two exact percentiles."""
+    """Per location and hour of day: drop-offs, those without a pickup, and exact percentiles."""
     group = ["locationid", "dropoff_hour"]
     wait = seconds_between(F.col("time"), F.col("next_pickup")).alias("wait")
     served, whole = F.expr("sum(nvl2(wait, dropoffs, 0))"), Window.partitionBy(*group)

@@ -71,7 +71,7 @@ def land_rows(rows: DataFrame, filename: str, order_by: str, columns: list[str])
 
 
 def _guarded_text() -> Column:
-    """Readers drop a byte order mark from the top of each part, so a data line there gets a spare."""
+    """Readers drop a byte order mark at the top of a part, so a data line there gets a spare."""
     text = F.col("line_text")
     opens_part = F.monotonically_increasing_id() % 2**33 == 0
     at_risk = opens_part & F.isnotnull("line_id") & text.startswith(_BYTE_ORDER_MARK)

@@ -1,10 +1,10 @@
 """Tables that are kept by month and change all at once, whichever months a change touches.
 
-Such a *ledger* is a view of ``<table>_versions``, which has a partition per month and version.
-A load adds its partitions in one statement. Months are replaced by storing their new version while
-the view hides it; one ``ALTER VIEW`` then shows it and hides the old ones. So any reader sees wholly
-old or wholly new rows, wherever a job stops, and the next writer drops whatever the view hides.
-Months let a job read a small part of a table that holds years.
+Such a *ledger* is a view of ``<table>_versions``, which has a partition per month and version. A
+load adds its partitions in one statement. Months are replaced by storing their new version while
+the view hides it; one ``ALTER VIEW`` then shows it and hides the old ones. So any reader sees
+wholly old or wholly new rows, wherever a job stops, and the next writer drops whatever the view
+hides. Months let a job read a small part of a table that holds years.
 """
 
 from __future__ import annotations

@@ -56,7 +56,8 @@ def read_csv_files(
     """Read landed files, unpacking them under ``work_folder`` or else in a scratch folder."""
     lines = _unpack(landing.lines(spark, filenames), landing, work_folder)
     splits = _split_offsets(lines, landing)
-    numbered = lines.join(splits, "split").withColumn("line_id", F.expr("stamp + offset"))
+    line_id = F.expr("earlier + 1 + (stamp - first_stamp)")
+    numbered = lines.join(splits, "split").withColumn("line_id", line_id)
     records = numbered.select(*_LINE, "line_text").where("line_id > 1")
     if landing.multiline:
         records = _join_quoted_line_breaks(records, landing.line_end, work_folder)
@@ -100,7 +101,7 @@ def _split_offsets(lines: DataFrame, landing: Landing) -> DataFrame:
         .agg(F.expr("min(stamp) AS first_stamp"), F.expr("count(*) AS lines"))
         .withColumn("filename", landing.filename_at(lines.sparkSession, F.col("path")))
         .withColumn("earlier", F.sum("lines").over(in_file) - F.col("lines"))
-        .selectExpr("split", "filename", "earlier", "first_stamp", "earlier + 1 - first_stamp offset")
+        .select("split", "filename", "earlier", "first_stamp")
     )
 
 

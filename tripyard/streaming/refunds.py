@@ -72,7 +72,8 @@ def pair_fares(fares: DataFrame, work_folder: str | None = None) -> DataFrame:
             f" {block_count(fares.sparkSession)}) AS lots",
         )
     )
-    own_lots = "if(is_charge = deal_charges, array(pmod(hash(row_id), lots)), sequence(0, lots - 1))"
+    one_lot, all_lots = "array(pmod(hash(row_id), lots))", "sequence(0, lots - 1)"
+    own_lots = f"if(is_charge = deal_charges, {one_lot}, {all_lots})"
     members = materialize(fares.join(materialize(rides, work_folder), "ride"), work_folder)
     dealt = members.withColumn("lot", F.explode(F.expr(own_lots))).repartition(
         task_count(fares.sparkSession), "ride_no", "lot"

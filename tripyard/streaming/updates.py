@@ -57,8 +57,9 @@ def updated_register(register: DataFrame, updates: DataFrame) -> DataFrame:
     is_older = "_new.first_update_id < first_update_id"
     is_newer = "coalesce(_new.last_update_id > last_update_id, _new IS NOT NULL)"
     wins = dict.fromkeys(oldest, is_older) | dict.fromkeys(newest, is_newer)
+    changes = folded.select(EMPLOYEE_KEY, F.struct(*wins).alias("_new"))
     known = (
-        register.join(folded.select(EMPLOYEE_KEY, F.struct(*wins).alias("_new")), EMPLOYEE_KEY, "left")
+        register.join(changes, EMPLOYEE_KEY, "left")
         .withColumns({c: F.expr(f"if({when}, _new.{c}, {c})") for c, when in wins.items()})
         .drop("_new")
     )
