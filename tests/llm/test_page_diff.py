@@ -10,13 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from tripyard.llm.html_lines import read_lines
-from tripyard.llm.page_diff import (
-    common_subsequence,
-    delete_marked,
-    delete_shared,
-    extract_main_text,
-    line_keys,
-)
+from tripyard.llm.page_diff import common_subsequence, extract_main_text, line_keys, main_lines
 
 SCHEMA = "page_id long, url string, html string"
 KEYS = strategies.lists(strategies.integers(0, 5), max_size=150)
@@ -28,8 +22,8 @@ def bare_page(template: str, *paragraphs: str) -> str:
 
 
 def main_text(page: str, *partners: str) -> list[str]:
-    own = delete_shared(read_lines(page), [line_keys(read_lines(other)) for other in partners])
-    return [line.text for line in delete_marked(own)]
+    lines, _ = main_lines(read_lines(page), [line_keys(read_lines(other)) for other in partners])
+    return [line.text for line in lines]
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -60,7 +54,9 @@ def test_lines(page, lines):
     assert [line.text for line in read_lines(page)] == lines
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<div>x", "</b>", "&#1", "1", "<nav>"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", '<a b="', "<!--", "<div>x", "</b>", "&#1", "1", "<nav>"]
+)
 def test_broken_markup_takes_linear_time(unit):
     began = time.process_time()
     main_text("&#" + unit * 50_000)
@@ -68,13 +64,16 @@ def test_broken_markup_takes_linear_time(unit):
 
 
 def test_furniture_goes_by_its_markup_where_there_is_no_partner():
-    page = """<form id=page><header><h1><a href=/>Site</a></h1></header><div class=cookie-bar>Ok?</div>
+    page = """<form id=page><header><h1><a href=/>Site</a></h1></header>
+        <div class=cookie-bar>Ok?</div>
         <main class="has-sidebar"><article><header><h1>Title</h1><p>By someone</p></header>
-        <p>First <a href=/x>link</a> and a good deal of running text.</p><div class="adSlot">Buy</div>
+        <p>First <a href=/x>link</a> and a good deal of running text.</p>
+        <div class="adSlot">Buy</div>
         <h2>Part</h2><ul><li>Item<li><a href=/more>More like this</a></ul>
         <section id=comments><article><p>Nice!</p></article></section></article>
         <article><p>Teaser</p></article></main><aside>Side</aside><footer>Foot</footer></form>"""
-    assert main_text(page) == ["Title", "First link and a good deal of running text.", "Part", "Item"]
+    paragraph = "First link and a good deal of running text."
+    assert main_text(page) == ["Title", paragraph, "Part", "Item"]
 
 
 @pytest.mark.parametrize("box", ["article", "div class=x7"])
@@ -86,6 +85,16 @@ def test_a_sentence_that_two_articles_share_stays(box):
     assert main_text(page("One"), page("Two")) == ["News", "One", "Common saying"]
 
 
+def test_comments_go_even_where_class_names_say_nothing():
+    def page(n: int) -> str:
+        return f"""<div class=q1><h1>Site</h1></div><div class=q2><div class=post-header>
+            <h1>Title {n}</h1></div><div class=q3><p>First of {n}</p><p>Second of {n}</p>
+            </div></div><div class=q4><h3>Opinions</h3>
+            <div class=q5><p>Reader {n} has a lot to say</p></div></div>"""
+
+    assert main_text(page(1), page(2)) == ["Title 1", "First of 1", "Second of 1"]
+
+
 def test_a_copy_of_the_page_is_passed_over():
     page = bare_page("site", "own")
     assert main_text(page, page, bare_page("site", "other")) == ["own"]
@@ -117,8 +126,8 @@ def test_odd_pages(frame):
         (7, "http://a.example/7", bare_page("a", *long), "\n".join(long)),
         (8, "not a url", "plain", "plain"),
     ]
-    pages = frame(SCHEMA, *(case[:3] for case in cases)).selectExpr("*", "1 host", "2 text", "3 keys")
-    found = extract_main_text(pages).collect()
+    pages = frame(SCHEMA, *(case[:3] for case in cases))
+    found = extract_main_text(pages.selectExpr("*", "1 host", "2 text", "3 keys")).collect()
     assert Counter(row[:4] for row in found) == Counter(
         (page_id, url, text, len(text)) for page_id, url, _, text in cases
     )

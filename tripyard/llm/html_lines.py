@@ -33,13 +33,16 @@ _SIBLINGS = {
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies dialog discussion disqus foot"
-    " footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo related replies reply respond search share sharing side sidebar signup social"
-    " sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb"
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog"
+    " discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation"
+    " newsletter notice pager pagination popup promo related replies reply respond search share"
+    " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# How many of the elements around it a line names. Its text is read at any depth.
+_LEVELS = 32
+
 # Every branch either fails at once or runs to its end, so broken markup is read in linear time.
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
@@ -56,7 +59,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*")
 
 class Line(NamedTuple):
     """``box`` names the element that holds the line's block, and ``article`` the innermost declared
-    article, or is 0. ``furniture`` names the elements around it that are marked as no content.
+    article, or is 0. ``holders`` are the blocks around it, outermost first, and ``furniture`` those
+    that are marked as no content. An element is named by its place in the page.
     """
 
     text: str
@@ -64,6 +68,7 @@ class Line(NamedTuple):
     box: int | str
     article: int
     furniture: tuple[int, ...]
+    holders: tuple[int, ...]
     link_share: float
 
 
@@ -73,6 +78,7 @@ class _Open(NamedTuple):
     box: int | str
     article: int
     furniture: tuple[int, ...]
+    holders: tuple[int, ...]
     linked: bool
     unseen: bool
 
@@ -98,7 +104,7 @@ def read_lines(page: str) -> list[Line]:
 class _Reader:
     def __init__(self) -> None:
         self.lines: list[Line] = []
-        self._stack = [_Open("", "", 0, 0, (), False, False)]
+        self._stack = [_Open("", "", 0, 0, (), (), False, False)]
         self._depths: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = 0
@@ -120,16 +126,18 @@ class _Reader:
             self._pop_through("p")
             while self._stack[-1].block in _SIBLINGS.get(name, ()):
                 self._pop_through(self._stack[-1].block)
-        _, block, box, article, furniture, linked, unseen = self._stack[-1]
+        _, block, box, article, furniture, holders, linked, unseen = self._stack[-1]
         style, is_article, is_furniture, is_link, is_unseen = _describe(name, attributes)
         if name not in _INLINE:
             block = name
             box = style or (box if name in _PROSE else place)
-            article = place if is_article else article
-            furniture = (*furniture[-7:], place) if is_furniture else furniture
-        self._stack.append(
-            _Open(name, block, box, article, furniture, linked or is_link, unseen or is_unseen)
-        )
+            # The declared body of an article is a part of it, and no article of its own.
+            is_part = name != "article" and self._depths["article"]
+            article = place if is_article and not is_part else article
+            furniture = (*furniture[-_LEVELS:], place) if is_furniture else furniture
+            holders = (*holders, place) if len(holders) < _LEVELS else holders
+        linked, unseen = linked or is_link, unseen or is_unseen
+        self._stack.append(_Open(name, block, box, article, furniture, holders, linked, unseen))
         self._depths[name] += 1
 
     def close(self, name: str) -> None:
@@ -140,7 +148,7 @@ class _Reader:
     def end_line(self) -> None:
         if self._parts and not self._depths["svg"]:
             if text := " ".join("".join(self._parts).split()):
-                self.lines.append(Line(text, *self._stack[-1][1:5], self._linked / len(text)))
+                self.lines.append(Line(text, *self._stack[-1][1:6], self._linked / len(text)))
             self._parts, self._linked = [], 0
 
     def _pop_through(self, name: str) -> None:

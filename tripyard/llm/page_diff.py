@@ -2,7 +2,7 @@
 
 Neighbours in a host's order of paths nearly always share a template. The lines of the two pages are
 aligned by their longest common subsequence, and the shared lines are deleted. What differencing
-cannot see, such as comments or the menus of a host's only page, then goes by its markup.
+cannot see, such as comments, then goes by its markup (see ``furniture``).
 
 Pages are paired on their addresses and line hashes alone, in ranges that cut through hosts, so no
 host has to fit in a task. The pages themselves are shuffled once, compressed.
@@ -10,9 +10,9 @@ host has to fit in a task. The pages themselves are shuffled once, compressed.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from math import isqrt
+from operator import attrgetter
 from os.path import commonprefix
 
 import numpy as np
@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.llm.furniture import delete_marked, heaviest
 from tripyard.llm.html_lines import Line, read_lines
 from tripyard.llm.ragged import as_list
 from tripyard.llm.workers import (
@@ -36,9 +37,6 @@ from tripyard.session import task_count
 _ADDRESS = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _TRACKING_PARAMETER = r"(?<=[?&])(?:utm_\w+|fbclid|gclid)=[^&]*&?"
 
-# A line that is more link than this, and no paragraph or heading, is a menu entry.
-_MAX_LINK_SHARE = 0.8
-
 
 def extract_main_text(
     pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html"
@@ -112,70 +110,35 @@ def line_keys(lines: Sequence[Line]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), "<u8", len(lines))
 
 
-def delete_shared(lines: list[Line], partners: Iterable[np.ndarray]) -> list[Line]:
-    """The lines that are not aligned with the first partner that is no mere copy of the page.
+def main_lines(lines: list[Line], partners: Iterable[np.ndarray]) -> tuple[list[Line], int]:
+    """The lines of the article, and how many were deleted as shared.
 
-    Two articles can have a sentence in common. So where the markup sets the page's own text apart
-    in a box, a shared line in that same box is no part of the template, and stays.
+    The page is differenced against the first of the partners that is no mere copy of it.
     """
     keys = line_keys(lines)
     for partner in partners:
-        shared = common_subsequence(keys, partner).tolist()
-        own = delete_marked([line for line, is_shared in zip(lines, shared) if not is_shared])
-        if own:
-            body = _heaviest(own, lambda line: line.box)
-            boxes = {body, *(line.box for line in own if line.article)}
-            if lines[0].box == body == lines[-1].box and not lines[0].article:
-                boxes = set()
-            declared = {line.article for line in own} - {0}
-            return [
-                line
-                for line, is_shared in zip(lines, shared)
-                if not is_shared or line.box in boxes or _is_title(line, declared)
-            ]
-    return lines
-
-
-def delete_marked(lines: list[Line]) -> list[Line]:
-    """The lines without furniture and menus, and within the page's article if it declares one."""
-    titles = [line for line in lines if line.tag == "h1" and line.link_share <= _MAX_LINK_SHARE]
-    title = min(titles, key=lambda line: (not line.article, len(line.furniture)), default=None)
-    # A marked element around the title and most of the text, such as a page-wide form, is a wrapper.
-    total = sum(len(line.text) for line in lines)
-    wrappers = {
-        mark
-        for mark in (title.furniture if title else ())
-        if 2 * sum(len(n.text) for n in lines if mark in n.furniture and n is not title) > total
-    }
-    content = [
-        line
-        for line in lines
-        if (wrappers.issuperset(line.furniture) or line is title and line.article)
-        and (line.link_share <= _MAX_LINK_SHARE or line.article and line.tag[0] in "ph")
-    ]
-    declared = [line for line in content if line.article]
-    if not declared:
-        return content
-    if title in declared:
-        after = declared[declared.index(title) :]
-        body = _heaviest([n for n in after if n.article == title.article and n.tag == "p"] or after)
-        return [line for line in declared if line.article in (title.article, body)]
-    body = _heaviest(declared)
-    return [line for line in declared if line.article == body]
-
+        if own := _delete_shared(lines, common_subsequence(keys, partner).tolist()):
+            return delete_marked(own, differenced=True), len(lines) - len(own)
+    return delete_marked(lines, differenced=False), 0
 
-def _is_title(line: Line, articles: set[int]) -> bool:
-    return line.tag == "h1" and line.article in articles
 
+def _delete_shared(lines: list[Line], shared: list[bool]) -> list[Line]:
+    """The lines that are no part of the template; none if the page has no text of its own.
 
-def _heaviest(
-    lines: Iterable[Line], key: Callable[[Line], Hashable] = lambda line: line.article
-) -> Hashable:
-    """The article, or other key, with the most text."""
-    weights = Counter()
-    for line in lines:
-        weights[key(line)] += len(line.text)
-    return max(weights, key=weights.get)
+    Two articles can have a sentence or a title in common. So where the markup sets the page's own
+    text apart in a box, a shared line in that same box stays.
+    """
+    flagged = list(zip(lines, shared))
+    if not (own := delete_marked([line for line, flag in flagged if not flag], differenced=True)):
+        return []
+    body, articles = heaviest(own, attrgetter("box")), {line.article for line in own} - {0}
+    is_set_apart = articles or not lines[0].box == body == lines[-1].box
+    boxes = {body, *(line.box for line in own if line.article)} if is_set_apart else set()
+    return [
+        line
+        for line, flag in flagged
+        if not flag or line.box in boxes or (line.tag == "h1" and line.article in articles)
+    ]
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
@@ -185,7 +148,7 @@ def _host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
-    """Per ``host`` and ``path``: the path and line keys of the addresses ``before`` and ``after``."""
+    """Per ``host`` and ``path``: path and line keys of the addresses ``before`` and ``after``."""
 
     def outline(batches: Batches) -> Batches:
         for batch in small_batches(batches, "html"):
@@ -214,7 +177,8 @@ def _neighbours(pages: DataFrame) -> DataFrame:
 
     # The first and last address of each part find their other neighbour among such edges.
     unpaired = outlines.withColumns({"before": F.lit(None), "after": F.lit(None)})
-    inner, at_edge = look_around(unpaired, "part", "host"), F.expr("before IS NULL OR after IS NULL")
+    inner = look_around(unpaired, "part", "host")
+    at_edge = F.expr("before IS NULL OR after IS NULL")
     paired = inner.where(~at_edge).union(look_around(inner.where(at_edge), "host"))
     return paired.select("host", "path", "before", "after")
 
@@ -231,11 +195,10 @@ def _extract(batches: Batches) -> Batches:
         for page, path, *near in zip(pages, as_list(batch["path"]), *sides):
             near.sort(key=lambda other: -len(commonprefix([path, other[0] or ""])))
             lines = _parse(page)
-            own = delete_shared(lines, (np.frombuffer(keys, "<u8") for _, keys in near if keys))
-            main = delete_marked(own)
+            main, n_shared = main_lines(lines, (np.frombuffer(k, "<u8") for _, k in near if k))
             texts.append("\n".join(line.text for line in main))
-            shared.append(len(lines) - len(own))
-            marked.append(len(own) - len(main))
+            shared.append(n_shared)
+            marked.append(len(lines) - n_shared - len(main))
         yield pa.record_batch(
             {
                 "page_id": batch["page_id"],
