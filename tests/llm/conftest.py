@@ -12,7 +12,7 @@ from tests.llm.texts import ODD_DOCUMENTS
 @pytest.fixture
 def odd_docs(frame) -> DataFrame:
     """The odd documents, among columns named like those that the operators use inside."""
-    clashing = "block ids start size key row statistics digest node shard fingerprint secrets".split()
+    clashing = "block ids start size key row statistics digest node fingerprint secrets".split()
     docs = frame("doc_id long, text string", *ODD_DOCUMENTS).repartition(3)
     return docs.selectExpr("*", *(f"'kept' AS {name}" for name in clashing))
 

@@ -86,7 +86,8 @@ def test_every_link_between_different_texts_is_listed(frame):
     pairs = all_links([shingles(text, 3) for text in first], 0.85)
     expected = [(*sorted((ids[i], ids[j])), False) for i, j in pairs]
     expected += [(first[text], doc_id, True) for doc_id, text in docs if first[text] != doc_id]
-    found = JaccardJoin(3, 0.85, chunk_shingles=1024).links(frame("doc_id long, text string", *docs))
+    join = JaccardJoin(3, 0.85, chunk_shingles=1024)
+    found = join.links(frame("doc_id long, text string", *docs))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 

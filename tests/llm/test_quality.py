@@ -130,7 +130,8 @@ def test_both_filters_can_be_fitted_to_an_empty_table(no_docs, labels):
 def test_paths_shorten_away_from_the_crowd():
     crowd = np.column_stack([np.random.default_rng(0).normal(size=(1000, 2)), np.zeros(1000)])
     forest = IsolationForest.grow(crowd, resolution=0.01, trees=100, tree_rows=256, seed=0)
-    centre, edge, far, unseen = forest.anomaly(np.array([[0, 0, 0], [3, 0, 0], [30, 0, 0], [0, 0, 1]]))
+    points = np.array([[0, 0, 0], [3, 0, 0], [30, 0, 0], [0, 0, 1]])
+    centre, edge, far, unseen = forest.anomaly(points)
     assert centre < 0.5 < edge < min(far, unseen)
 
 

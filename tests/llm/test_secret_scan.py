@@ -67,8 +67,8 @@ def test_sliding_entropy_equals_counting_each_window(frame):
 
     draw = random.Random(4)
     texts = ["".join(draw.choices("abcdef"[: 1 + n % 6], k=8 + n)) for n in range(40)]
-    rows = frame("text string", *zip(texts)).select("text", peak_entropy(F.col("text"), "abcdef", 8))
-    for text, peak in rows.collect():
+    rows = frame("text string", *zip(texts))
+    for text, peak in rows.select("text", peak_entropy(F.col("text"), "abcdef", 8)).collect():
         windows = (text[at : at + 8] for at in range(len(text) - 7))
         assert peak == pytest.approx(max(map(entropy, windows)), abs=1e-6)
 

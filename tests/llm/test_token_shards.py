@@ -32,7 +32,7 @@ def shards(frame, tmp_path):
 def test_odd_rows_come_back_whole_and_in_order(spark, odd_docs, tmp_path, end_id):
     write_token_shards(odd_docs, str(tmp_path), vocabulary_file(VOCABULARY), end_id)
     rows = sorted(read_token_shards(spark, str(tmp_path)).collect(), key=lambda row: row.start)
-    expected = [(doc_id, (*library_ids(VOCABULARY, text), end_id)) for doc_id, text in ODD_DOCUMENTS]
+    expected = [(n, (*library_ids(VOCABULARY, text), end_id)) for n, text in ODD_DOCUMENTS]
     assert Counter((row.doc_id, tuple(unpacked(row.ids))) for row in rows) == Counter(expected)
     assert [row.doc_id for row in rows] == [None, *sorted(n for n, _ in expected if n is not None)]
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
@@ -58,6 +58,13 @@ def test_damage_is_found_only_in_the_frames_that_are_read(spark, shards):
         read_token_shards(spark, str(shards), [0]).collect()
 
 
+def test_one_very_frequent_id_is_spread_over_shards(spark, tmp_path):
+    docs = spark.range(800).selectExpr("7 AS doc_id", "string(id) AS text")
+    write_token_shards(docs, str(tmp_path), vocabulary_file(VOCABULARY), 2)
+    sizes = [row.n_docs for row in spark.read.parquet(f"{tmp_path}/manifest").collect()]
+    assert sum(sizes) == 800 and max(sizes) < 200
+
+
 def test_a_cut_off_shard_is_refused(spark, shards):
     first = min(shards.glob("*.zst"))
     first.write_bytes(first.read_bytes()[:-1])

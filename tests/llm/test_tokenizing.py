@@ -32,7 +32,8 @@ def encode(encoder: TextEncoder, texts: list[str | None]) -> list[list[int]]:
 @settings(max_examples=300, deadline=None, database=None)
 @given(texts=TRICKY_TEXTS)
 def test_any_spacing_and_script(vocabulary, texts):
-    assert encode(encoder_of(vocabulary), texts) == [[*library_ids(vocabulary, t), 7] for t in texts]
+    expected = [[*library_ids(vocabulary, text), 7] for text in texts]
+    assert encode(encoder_of(vocabulary), texts) == expected
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
@@ -46,4 +47,5 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(Path(vocabulary_file("byte_bpe_50k.json")).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     changed, text = json.dumps(definition), "one\ntwo three"
-    assert encode(TextEncoder(changed), [text]) == [[*Tokenizer.from_str(changed).encode(text).ids, 7]]
+    expected = Tokenizer.from_str(changed).encode(text).ids
+    assert encode(TextEncoder(changed), [text]) == [[*expected, 7]]

@@ -68,7 +68,8 @@ def test_a_revisit_names_its_response_and_stores_no_payload(frame, tmp_path):
 
 def test_small_payloads_can_be_left_as_responses(frame, tmp_path):
     records = archive(frame(SCHEMA, *PAGES[:6]), tmp_path, min_revisit_bytes=1)
-    assert {row.page_id for row in records.collect() if row.record_type == "revisit"} == {5, 9, None}
+    revisits = records.where("record_type = 'revisit'").collect()
+    assert {row.page_id for row in revisits} == {5, 9, None}
 
 
 def test_two_crawls_merge_with_fresh_headers(spark, frame, tmp_path):

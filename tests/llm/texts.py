@@ -16,7 +16,8 @@ from tripyard.llm.corpus import vocabulary_file
 def prose(seed: int, words: int) -> str:
     """Sentences of invented words, among which a few short ones are frequent."""
     draw = random.Random(seed)
-    common, syllables = "the of and to in a is it".split(), "ka lo mi ne su ta re vo pé ding".split()
+    common = "the of and to in a is it".split()
+    syllables = "ka lo mi ne su ta re vo pé ding".split()
 
     def word() -> str:
         if draw.random() < 0.35:
@@ -24,7 +25,8 @@ def prose(seed: int, words: int) -> str:
         return "".join(draw.choices(syllables, k=draw.randint(2, 4)))
 
     sentences = (
-        " ".join(word() for _ in range(min(11, words - at))).capitalize() + draw.choice([". ", ".\n"])
+        " ".join(word() for _ in range(min(11, words - at))).capitalize()
+        + draw.choice([". ", ".\n"])
         for at in range(0, words, 11)
     )
     return "".join(sentences).strip()

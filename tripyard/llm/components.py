@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """
     links = materialize(links.select("node", "lesser"), folder)
     while True:
-        parents = links.groupBy("node").agg(F.min("lesser").alias("parent"))
+        parents = materialize(links.groupBy("node").agg(F.min("lesser").alias("parent")), folder)
         near = F.when(F.col("lesser") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("beyond", "lesser")
         moved = (

@@ -8,6 +8,7 @@ of the attempts that counted. Readers go by the manifest.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -64,4 +65,4 @@ def open_file(address: str) -> pa.NativeFile:
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(address, safe=":/@"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe=":/@"))

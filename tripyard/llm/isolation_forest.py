@@ -58,7 +58,7 @@ class IsolationForest:
         return cls(feature, cut, low, high, rest, expected_path(max(rows, 2)))
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
-        """From 0 to 1: about 0.5 or less for an ordinary point, and more for a shorter mean path."""
+        """From 0 to 1: about 0.5 or less for an ordinary point, more for a shorter mean path."""
         trees = len(self.feature)
         total = sum(self._path_lengths(tree, points) for tree in range(trees))
         return 2 ** (-total / trees / self.usual_path)
@@ -70,7 +70,8 @@ class IsolationForest:
             columns = self.feature[tree][nodes]
             values, splits = points[rows, columns], columns >= 0
             lengths[rows] += splits + self.rest[tree][nodes]
-            goes_on = splits & (values >= self.low[tree][nodes]) & (values <= self.high[tree][nodes])
+            low, high = self.low[tree][nodes], self.high[tree][nodes]
+            goes_on = splits & (values >= low) & (values <= high)
             rows, nodes = rows[goes_on], (2 * nodes + (values > self.cut[tree][nodes]))[goes_on]
         return lengths
 

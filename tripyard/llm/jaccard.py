@@ -59,7 +59,7 @@ class JaccardJoin:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that it reaches."""
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches."""
         members = self._members(docs)
         # Stored, because Spark splits a skewed join only if no aggregate shares its shuffle.
         least = materialize(members.groupBy("root").agg(F.min("doc_id").alias("least")))
@@ -113,7 +113,7 @@ class JaccardJoin:
         return rows.select("doc_id", "text", _digest(F.col("text")))
 
     def _sets(self, docs: DataFrame, folder: str) -> DataFrame:
-        """A numbered ``node`` per distinct text. Those that can have a partner have a ``prefix``."""
+        """A numbered ``node`` per distinct text. One that can have a partner has a ``prefix``."""
         texts = self._rows(docs).drop("doc_id")
         blocks = count_blocks(texts, self.block_bytes)
         sets = run_inquiry(

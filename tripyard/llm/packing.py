@@ -56,8 +56,8 @@ def pack_documents(
     """One row per piece: which ids of which document lie where in which sequence.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``,
-    ``sequence_id`` (unique, with gaps), ``offset`` (gapless from 0), ``cost`` and the packed ``ids``.
-    Each pool of ``pool_pieces`` pieces leaves less than one sequence of padding.
+    ``sequence_id`` (unique, with gaps), ``offset`` (gapless from 0), ``cost`` and the packed
+    ``ids``. Each pool of ``pool_pieces`` pieces leaves less than one sequence of padding.
 
     Every row is a document that ends with ``end_id``, whether its id is null or repeated. A null or
     empty text is the end id alone. A long text fills whole sequences and its rest is packed. Pieces

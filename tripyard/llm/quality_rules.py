@@ -74,9 +74,9 @@ class QualityRules:
     ) -> QualityRules:
         """Learn from the labelled rows of a ``statistics_table`` that pass the fixed rules.
 
-        The forest grows on at most ``trees * tree_rows`` different good rows, drawn by hash, so that
-        a mass of copies counts once. The threshold is the one that misjudges the fewest of all the
-        labelled rows. Without good rows there is no forest, and the fixed rules decide alone.
+        The forest grows on at most ``trees * tree_rows`` different good rows, drawn by hash, so
+        that a mass of copies counts once. The threshold is the one that misjudges the fewest of all
+        the labelled rows. Without good rows there is no forest, and the fixed rules decide alone.
         """
         passing = table.where(~base_failed(F.col("statistics")))
         labelled = materialize(with_labels(passing, labels, label_column))
@@ -120,7 +120,8 @@ class QualityRules:
 def best_step(bad: np.ndarray, good: np.ndarray) -> int:
     """Given the bad and good rows at each step of anomaly, the last step to keep.
 
-    Of the steps that make the fewest mistakes it is the middle one, which leaves a margin both ways.
+    Of the steps that make the fewest mistakes it is the middle one, which leaves a margin both
+    ways.
     """
     mistakes = np.cumsum(bad) + good.sum() - np.cumsum(good)
     best = np.flatnonzero(mistakes == mistakes.min())

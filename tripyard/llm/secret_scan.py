@@ -3,7 +3,8 @@
 Everything here is a column expression of Spark's own functions. A row is scanned where it is read:
 there is no Python on the executors, no shuffle and hence no hot key.
 
-A *span* is a struct of ``start``, ``kind`` and ``end``, in code points from 0 with the end excluded.
+A *span* is a struct of ``start``, ``kind`` and ``end``, in code points from 0 with the end
+excluded.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these characters is a secret if some ``window`` of it has ``min_bits`` of entropy."""
+    """A run of these characters is a secret if a ``window`` of it has ``min_bits`` of entropy."""
 
     kind: str
     alphabet: str
@@ -159,7 +160,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
     def slide(symbols: Column) -> Column:
         def step(before: Column, at: Column) -> Column:
-            # Until the window is full, what leaves is symbol 0, of which it holds `window` at first.
+            # The window starts full of symbol 0, which is no character and leaves first.
             enters, leaves = symbols[at], F.when(at >= window, symbols[at - window]).otherwise(0)
             counts = before["counts"]
             gained = terms[counts[enters] + 1] - terms[counts[enters]]
@@ -183,7 +184,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
 def _shaped(text: Column, shape: Shape, rank: int) -> Column:
     def secret_length(match: Column) -> Column:
-        return F.length(F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match)
+        secret = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+        return F.length(secret)
 
     spans = F.transform(
         _matches(text, shape.pattern),

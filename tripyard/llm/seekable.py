@@ -54,7 +54,8 @@ def trailer(doc_ids: pa.Array, id_width: int, entries: np.ndarray) -> bytes:
 class ShardReader:
     """Reads a shard's trailer at once, and the frames of single documents on demand.
 
-    ``doc_ids`` lists the documents in stored order, and ``token_offsets`` counts the ids before each.
+    ``doc_ids`` lists the documents in stored order, and ``token_offsets`` counts the ids before
+    each.
     """
 
     def __init__(self, file: pa.NativeFile) -> None:

@@ -26,6 +26,9 @@ _FRAMES = "shard int, doc_id long, frame binary, id_width int, n_tokens long, ch
 _MANIFEST = "shard int, file string, first_id long, last_id long, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
+# Where a null id stands in the order.
+_NULL_ID = -(2**63)
+
 
 def write_token_shards(
     docs: DataFrame,
@@ -42,7 +45,7 @@ def write_token_shards(
 
     Shards hold about ``shard_docs`` documents, or fewer if that keeps more tasks busy. A null or
     empty text is stored as the end id alone, and a text of any length is stored whole. Every row is
-    stored, repeated ones too. Null ids come first, and rows with one id are ordered by their frames.
+    stored, repeated ones too. Null ids come first, and rows with one id are ordered by checksum.
     An empty table gives a manifest without shards. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -57,20 +60,20 @@ def write_token_shards(
         for batch in small_batches(batches, size=4 << 20):
             ids, offsets = encoder().encode(batch["text"], end_id)
             plain = as_list(binary_rows(ids.astype(id_type), offsets))
-            order = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+            checksums = np.fromiter(map(seekable.checksum, plain), np.int64, len(plain))
             yield pa.record_batch(
                 {
-                    "shard": np.searchsorted(bounds, order).astype(np.int32),
+                    "shard": _shard_numbers(bounds, batch["doc_id"], checksums),
                     "doc_id": batch["doc_id"],
                     "frame": pa.array(map(compress, plain), pa.binary()),
                     "id_width": np.full(len(batch), id_type.itemsize, np.int32),
                     "n_tokens": np.diff(offsets),
-                    "checksum": pa.array(map(seekable.checksum, plain), pa.int64()),
+                    "checksum": checksums,
                 }
             )
 
-    frames = map_batches(docs, make_frames, _FRAMES)
-    ordered = frames.repartition("shard").sortWithinPartitions("shard", "doc_id", "frame")
+    frames = map_batches(docs, make_frames, _FRAMES).repartitionById(len(bounds) + 1, "shard")
+    ordered = frames.sortWithinPartitions("shard", "doc_id", "checksum", "frame")
     written = map_batches(ordered, lambda batches: _write_shards(batches, folder), _MANIFEST)
     files.commit_manifest(written, folder)
 
@@ -101,8 +104,16 @@ def read_token_shards(
 def _shard_bounds(docs: DataFrame, shards: int) -> np.ndarray:
     """Quantiles of the id column. A range shuffle would tokenize everything twice to find them."""
     shares = F.lit([n / shards for n in range(1, shards + 1)])
-    cuts = docs.agg(F.percentile_approx("doc_id", shares, 10 * shards)).first()[0] or []
-    return np.unique(np.array(cuts[:-1], np.int64))
+    ids = F.coalesce("doc_id", F.lit(_NULL_ID))
+    cuts = docs.agg(F.percentile_approx(ids, shares, 10 * shards)).first()[0] or []
+    return np.array(cuts[:-1], np.int64)
+
+
+def _shard_numbers(bounds: np.ndarray, doc_ids: pa.Array, checksums: np.ndarray) -> np.ndarray:
+    """An id so frequent that it is several of the bounds is spread over all their shards."""
+    ids = doc_ids.fill_null(_NULL_ID).to_numpy()
+    first, last = (np.searchsorted(bounds, ids, side) for side in ("left", "right"))
+    return (first + ((last - first) * checksums >> 32)).astype(np.int32)
 
 
 def _write_shards(batches: Batches, folder: str) -> Batches:

@@ -2,7 +2,8 @@
 
 A *capture* is a row of ``page_id``, ``url``, ``date`` (ISO 8601 text), ``http_head`` and
 ``payload``. Only headers are grouped by payload digest, and they are reduced before the shuffle, so
-a payload that a third of the crawl shares costs one row per task.
+a payload that a third of the crawl shares costs one row per task. What such a payload's records
+are joined with is stored first, which leaves Spark free to split the join.
 """
 
 from __future__ import annotations
@@ -105,8 +106,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archive_files(paths: DataFrame) -> DataFrame:
     """The response and revisit records of the files in the column ``path``, whoever wrote them.
 
-    Returns the columns of a capture, ``record_id``, ``record_type`` and ``payload_digest``. A revisit
-    has a null payload. Files are streamed, one per task, and a damaged one fails the job.
+    Returns the columns of a capture, ``record_id``, ``record_type`` and ``payload_digest``. A
+    revisit has a null payload. Files are streamed, one per task, and a damaged one fails the job.
     """
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
@@ -143,7 +144,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     revisits = headers.where("record_type = 'revisit'").drop("payload_bytes")
     return responses.unionByName(
-        revisits.join(originals, "payload_digest", "left"), allowMissingColumns=True
+        revisits.join(materialize(originals), "payload_digest", "left"), allowMissingColumns=True
     )
 
 
@@ -154,7 +155,8 @@ def restore_captures(records: DataFrame) -> DataFrame:
     """
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("payload")
-    payloads = responses.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
+    wanted = responses.join(revisits.select("payload_digest").distinct(), "payload_digest")
+    payloads = materialize(wanted.groupBy("payload_digest").agg(F.expr("first(payload) payload")))
     orphan = F.raise_error(F.concat_ws(" ", F.lit("no response holds the payload of"), "record_id"))
     filled = revisits.join(payloads, "payload_digest", "left").withColumn(
         "payload", F.coalesce("payload", orphan)
@@ -174,9 +176,10 @@ class _ArchiveWriter:
 
     def write(self, batches: Batches) -> Batches:
         rows = chain.from_iterable(b.to_pylist() for b in small_batches(batches, "payload"))
-        members = map(self._record, rows)
+        members, task = map(self._record, rows), TaskContext.get()
         for number, first in enumerate(members):
-            name = f"pages-{TaskContext.get().partitionId():06d}-{number:03d}.warc.gz"
+            # Two attempts may meet their rows in another order, so they must not share names.
+            name = f"pages-{task.partitionId():06d}-{number:03d}-{task.taskAttemptId()}.warc.gz"
             with files.new_file(self._folder, name) as out:
                 size, written = out.write(self._warcinfo(name)), 0
                 for member in chain([first], members):

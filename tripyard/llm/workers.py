@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -35,7 +36,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in root.rglob("*.py"):
             archive.write(source, source.relative_to(root.parent))
-    path = f"{storage.scratch_folder(spark, 'code')}/tripyard-sources.zip"
+    path = f"{storage.scratch_folder(spark, 'code')}/tripyard-{uuid.uuid4().hex}.zip"
     storage.write_small_file(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
