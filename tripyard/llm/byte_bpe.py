@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex
@@ -35,6 +35,7 @@ from tripyard.llm.ragged import (
     offsets_of,
     pack_lists,
     row_sums,
+    slices,
     text_slices,
 )
 from tripyard.llm.tokenizing import split_at_words
@@ -57,7 +58,9 @@ _MAX_RANKS_BYTES = 64 << 20
 # The least first byte of a character from U+0500 on.
 _BEYOND_CYRILLIC = 0xD4
 
-_STITCHED_TOKENS = 1 << 18
+# Most chunks are a word, perhaps with one of these marks after it, and need no search.
+_MARKS = b".,;:!?"
+_PLAIN_CHUNK = rf"^ ?\p{{L}}+[{_MARKS.decode()}]?$"
 
 
 def encode_documents(
@@ -94,29 +97,30 @@ def decode_documents(encoded: DataFrame, ranks_file: str, ids_column: str = "ids
     """The rows with ``decoded``, the bytes that the ids stand for, in place of the ids.
 
     Null or no ids give no bytes, and an unknown id is an error. A column named ``decoded`` is
-    replaced. The token table is broadcast, so a row's tokens stay together and nothing is shuffled.
+    replaced. This is a broadcast join: each task explodes its rows' ids, joins them with the token
+    table and lays the bytes out by position, so nothing is shuffled.
     """
-    others = encoded.drop(ids_column, "decoded")
-    kept = F.struct(F.lit(True), *(encoded[f"`{name}`"] for name in others.columns))
-    exploded = encoded.select(kept.alias("row"), F.col(ids_column).alias("ids")).select(
-        "row", F.posexplode_outer("ids").alias("position", "token")
-    )
-    table = token_byte_table(encoded.sparkSession, ranks_file)
-    unknown = F.raise_error(F.format_string("no token has the id %s", "token"))
-    position = F.coalesce("position", F.lit(0))
-    tokens = exploded.join(F.broadcast(table), "token", "left").select(
-        position.alias("position"),
-        F.coalesce("bytes", F.when(F.isnotnull("position"), unknown)).alias("bytes"),
-        F.when(position == 0, F.col("row")).alias("row"),
-    )
-    return map_batches(tokens, _stitch, StructType([*others.schema]).add("decoded", "binary"))
-
-
-def token_byte_table(spark: SparkSession, ranks_file: str) -> DataFrame:
-    """Each ``token`` of a vocabulary with its ``bytes``."""
     ranks = read_ranks(ranks_file)
     columns = {"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys())}
-    return spark.createDataFrame(pa.table(columns))
+    token_table = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(columns))
+
+    def decode(batches: Batches) -> Batches:
+        for batch in batches:
+            lists = batch["decoded"]
+            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+            for rows in slices(offsets):
+                ids = lists[rows].flatten()
+                matches = pc.index_in(ids, token_table.value["token"])
+                if matches.null_count:
+                    raise ValueError(f"no token has the id {ids.filter(matches.is_null())[0]}")
+                data, by_token = flat_bytes(token_table.value["bytes"].take(matches))
+                bounds = by_token[offsets[rows.start : rows.stop + 1] - offsets[rows.start]]
+                others = batch[rows].drop_columns("decoded")
+                yield others.append_column("decoded", binary_rows(data, bounds))
+
+    rows = encoded.withColumn("decoded", F.col(ids_column).cast("array<int>")).drop(ids_column)
+    schema = StructType([*rows.drop("decoded").schema]).add("decoded", "binary")
+    return map_batches(rows, decode, schema)
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -195,12 +199,14 @@ class _WordIds:
         """The distinct pre-tokens by range and spelling, their ranges, the number of the pre-token
         at each position, and the texts' offsets into the positions.
         """
-        chunks = decompress_texts(block["text"])
-        by_text = np.arange(len(chunks) + 1)
+        texts = decompress_texts(block["text"])
         if self.pattern == PATTERN:
-            chunks, by_text = split_at_words(chunks)
-        picks, chunks = dense_codes(chunks)
-        matches = _find_all(chunks, self.pattern)
+            chunks, by_text = split_at_words(texts)
+            picks, chunks = dense_codes(chunks)
+            matches = _split_chunks(chunks)
+        else:
+            picks, by_text = np.arange(len(texts)), np.arange(len(texts) + 1)
+            matches = _find_all(texts, self.pattern)
         codes, words = dense_codes(matches.flatten())
         ranges = (hash_values(words) % self.ranges).astype(np.int64)
         order = pc.sort_indices(
@@ -211,6 +217,18 @@ class _WordIds:
         return words.take(order), ranges[order], *expand(by_chunk, picks, by_text)
 
 
+def _split_chunks(chunks: pa.Array) -> pa.ListArray:
+    """The matches of ``PATTERN`` in each chunk."""
+    is_plain = np.asarray(pc.match_substring_regex(chunks.view(pa.string()), _PLAIN_CHUNK))
+    data, offsets = flat_bytes(chunks.filter(is_plain))
+    marked = np.isin(data[offsets[1:] - 1], list(_MARKS))
+    cuts = np.sort(np.concatenate([offsets, offsets[1:][marked] - 1]))
+    by_chunk = pa.array(offsets_of(1 + marked), pa.int32())
+    plain = pa.ListArray.from_arrays(by_chunk, binary_rows(data, cuts))
+    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    return pa.concat_arrays([plain, _find_all(chunks.filter(~is_plain), PATTERN)]).take(places)
+
+
 def _find_all(texts: pa.Array, pattern: str) -> pa.ListArray:
     """The matches in each text.
 
@@ -242,28 +260,3 @@ def _unsqueeze(message: bytes) -> pa.Array:
     lengths = np.frombuffer(zstandard.decompress(message[4:split]), "<u4")
     data = np.frombuffer(zstandard.decompress(message[split:]), np.uint8)
     return binary_rows(data, offsets_of(lengths))
-
-
-def _stitch(batches: Batches) -> Batches:
-    """Put each row's tokens, which arrive in order of position, together again."""
-    held, count = [], 0
-    for batch in batches:
-        if count >= _STITCHED_TOKENS and (cut := pc.index(batch["position"], 0).as_py()) >= 0:
-            yield _whole_rows([*held, batch[:cut]])
-            batch, held, count = batch[cut:], [], 0
-        held.append(batch)
-        count += len(batch)
-    if count:
-        yield _whole_rows(held)
-
-
-def _whole_rows(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    tokens = pa.concat_batches(parts)
-    positions = tokens["position"].to_numpy()
-    if positions[np.diff(positions, prepend=-1) != 1].any():
-        raise RuntimeError("the tokens of a row did not arrive in order")
-    firsts = np.flatnonzero(positions == 0)
-    data, offsets = flat_bytes(tokens["bytes"])
-    rows = pa.RecordBatch.from_struct_array(tokens["row"].take(firsts))
-    decoded = binary_rows(data, offsets[np.append(firsts, len(tokens))])
-    return rows.append_column("decoded", decoded).remove_column(0)
