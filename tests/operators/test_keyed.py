@@ -30,7 +30,7 @@ def test_the_first_row_of_a_key_wins_whole(frame):
 def test_only_unseen_keys_are_inserted_and_each_once(frame):
     stored = frame(PEOPLE, (1, "stored", "a"))
     incoming = frame(PEOPLE, (1, "resent", "c"), (2, "second", "b"), (2, "first", "a"))
-    assert_same_rows(unseen_rows(incoming, stored, "id", ["note"]), [(2, "first", "a")])
+    assert_same_rows(unseen_rows(incoming, stored, "id", "note"), [(2, "first", "a")])
 
 
 @pytest.mark.parametrize(("upsert", "key"), [(upsert_columns, "id"), (upsert_in_order, ["id"])])

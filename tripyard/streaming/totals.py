@@ -68,7 +68,7 @@ def update_daily_distinct(trips: DataFrame, table: str, checkpoint: str) -> None
 
     def store(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession
-        seen = possible_matches(batch, seen_table, batch.columns)
+        seen = possible_matches(batch, seen_table, batch.columns).select(batch.columns)
         new = append_load(unseen_keys(batch, seen), seen_table, load_id)
         totals = (
             new.selectExpr("to_date(pickup_time) AS pickup_date", "1L AS trips", "fare_amount")
