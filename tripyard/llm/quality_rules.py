@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +17,13 @@ from tripyard.llm.isolation_forest import IsolationForest
 from tripyard.llm.text_statistics import (
     COUNTS,
     Counts,
+    as_counts,
     score_column,
     share,
     statistics,
     with_labels,
 )
+from tripyard.llm.workers import arrow_column
 from tripyard.operators.materialize import materialize
 
 MIN_WORDS = 50
@@ -42,7 +45,7 @@ _RESOLUTION = 0.01
 _STEPS = 1000
 
 
-def base_failed(counts: Column) -> Column:
+def base_failed(counts: Column | Counts) -> Column | np.ndarray:
     """Whether a text is too short, or most of its words lie in windows that it repeats."""
     repeats = 100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]
     return (counts["n_words"] < MIN_WORDS) | repeats
@@ -94,10 +97,7 @@ class QualityRules:
 
     def anomaly(self, counts: Column | str) -> Column:
         """The forest's score, from 0 to 1, for a column of statistics."""
-        forest = self.forest
-        if forest is None:
-            return F.lit(0.0)
-        return score_column(lambda values: forest.anomaly(rule_statistics(values)), counts)
+        return score_column(self._anomaly, counts)
 
     def judge(self, table: DataFrame) -> DataFrame:
         """Add ``base_failed``, ``anomaly`` and ``kept`` to a table with ``statistics``."""
@@ -111,10 +111,16 @@ class QualityRules:
         A null or empty text is too short. Each row is judged alone, so repeated rows, null ids,
         other columns and empty tables need no care.
         """
-        # Exploding one value keeps the filter above the counting, which would else be repeated.
-        counts = F.explode(F.array(statistics(text_column)))
-        counted = docs.select(F.struct("*").alias("row"), counts.alias("statistics"))
-        return self.judge(counted).where("kept").select("row.*")
+
+        def passes(values: pa.StructArray) -> pa.Array:
+            counts = as_counts(values)
+            return pa.array(~base_failed(counts) & (self._anomaly(counts) <= self.threshold))
+
+        return docs.where(arrow_column(passes, "boolean", statistics(text_column)))
+
+    def _anomaly(self, counts: Counts) -> np.ndarray:
+        points = rule_statistics(counts)
+        return self.forest.anomaly(points) if self.forest else np.zeros(len(points))
 
 
 def best_step(bad: np.ndarray, good: np.ndarray) -> int:
