@@ -25,7 +25,6 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Duser.timezone={TIME_ZONE}")
         .config("spark.sql.session.timeZone", TIME_ZONE)

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tests.made_up import land
 from tripyard.operators.keyed import first_per_key, unseen_rows
 from tripyard.operators.ordering import with_row_index
 from tripyard.operators.ranking import first_rows_per_group
@@ -15,6 +16,7 @@ from tripyard.plans.loads.maintenance import append_trips
 from tripyard.plans.reports import demand, estimates, questions, revenue
 from tripyard.schemas import GREEN, YELLOW
 from tripyard.sinks.tables import read_table
+from tripyard.sources.csv_records import read_csv_file
 from tripyard.sources.csv_typed import parse_by_position
 from tripyard.sources.dataset import common_trips, read_source, read_trips, read_zones
 
@@ -113,3 +115,11 @@ def test_no_whole_row_is_sorted_to_find_unseen_keys(spark, datasets, plan_of, se
     trips = read_source(spark, datasets["sf0.001"], "yellow_trips")
     plan = plan_of(unseen_rows(trips, trips, "filename", "row_id"))
     assert all(int(width) <= 2 for width in re.findall(r"\) Sort\w*\nInput \[(\d+)\]", plan))
+
+
+@pytest.mark.parametrize("broadcast_tasks", [0, 1000])
+def test_lines_are_numbered_where_they_lie(spark, landing, plan_of, monkeypatch, broadcast_tasks):
+    monkeypatch.setattr("tripyard.sources.csv_records._MAX_BROADCAST_TASKS", broadcast_tasks)
+    land(landing, "a.csv", "id", *map(str, range(5000)))
+    plan = plan_of(read_csv_file(spark, landing, "a.csv").records)
+    assert not re.search(r"Exchange\nInput .*line_text", plan)

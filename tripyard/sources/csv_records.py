@@ -22,6 +22,10 @@ from tripyard.operators.materialize import materialize
 from tripyard.operators.ordering import with_row_index
 from tripyard.sources.landing import Landing
 
+# A task reads at most a few dozen splits, and writes one file. The splits of up to this many tasks
+# are broadcast unseen. More are stored, and Spark decides by their size.
+_MAX_BROADCAST_TASKS = 1000
+
 _LINE = ["filename", "line_id"]
 
 
@@ -56,6 +60,8 @@ def read_csv_files(
     """Read landed files, unpacking them under ``work_folder`` or else in a scratch folder."""
     lines = _unpack(landing.lines(spark, filenames), landing, work_folder)
     splits = _split_offsets(lines, landing)
+    are_few = len(lines.inputFiles()) <= _MAX_BROADCAST_TASKS
+    splits = F.broadcast(splits) if are_few else materialize(splits, work_folder)
     line_id = F.expr("earlier + 1 + (stamp - first_stamp)")
     numbered = lines.join(splits, "split").withColumn("line_id", line_id)
     records = numbered.select(*_LINE, "line_text").where("line_id > 1")
