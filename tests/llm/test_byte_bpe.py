@@ -48,7 +48,7 @@ def test_odd_rows_encode_as_the_library_does_and_decode_again(odd_docs, vocabula
     rows = decode_documents(encoded, vocabulary_file(vocabulary)).collect()
     encode = library(vocabulary, pattern).encode_ordinary
     assert Counter(
-        (row.doc_id, tuple(unpacked(row.packed_ids)), row.decoded.decode()) for row in rows
+        (row.doc_id, tuple(unpacked(row.ids)), row.decoded.decode()) for row in rows
     ) == Counter((doc_id, tuple(encode(text or "")), text or "") for doc_id, text in ODD_DOCUMENTS)
 
 
@@ -56,25 +56,23 @@ def test_every_code_point_is_split_as_the_library_splits_it(frame):
     points = [n for n in range(0x33500) if not 0xD800 <= n < 0xE000 and (n < 0x3100 or n % 7 == 0)]
     texts = ["".join(f"a{chr(n)}'s1{chr(n)}'t  {chr(n)}" for n in points[k::16]) for k in range(16)]
     docs = frame("doc_id long, text string", *enumerate(texts))
-    rows = sorted(encode_documents(docs, vocabulary_file(VOCABULARY)).drop("ids").collect())
-    agree = [unpacked(r.packed_ids) == library().encode_ordinary(t) for r, t in zip(rows, texts)]
+    rows = sorted(encode_documents(docs, vocabulary_file(VOCABULARY)).collect())
+    agree = [unpacked(r.ids) == library().encode_ordinary(t) for r, t in zip(rows, texts)]
     assert all(agree)
 
 
-def test_decoding_keeps_other_columns_and_rows_longer_than_a_batch(spark):
+def test_decoding_keeps_other_columns_and_takes_null_and_long_rows(spark):
     encoded = spark.range(0, 5, 1, 1).selectExpr(
-        "id AS position",
         "'kept' AS token",
         "'replaced' AS decoded",
-        "if(id = 3, NULL, array_repeat(64, int(id * 150000))) AS ids",
+        "if(id = 3, NULL, unhex(repeat('40000000', int(id * 150000)))) AS ids",
     )
-    rows = decode_documents(encoded, vocabulary_file(VOCABULARY)).collect()
-    sizes = [0, 150_000, 300_000, 0, 600_000]
-    assert [tuple(row) for row in rows] == [(n, "kept", b"a" * k) for n, k in enumerate(sizes)]
+    rows = decode_documents(encoded, vocabulary_file(VOCABULARY)).drop("ids").collect()
+    assert rows == [("kept", b"a" * size) for size in (0, 150_000, 300_000, 0, 600_000)]
 
 
-def test_an_unknown_id_is_an_error(spark):
-    encoded = spark.range(1).selectExpr("array(1, int(id) + 999999) AS ids")
+def test_an_unknown_id_is_an_error(frame):
+    encoded = frame("ids binary", ((999_999).to_bytes(4, "little"),))
     with pytest.raises(Exception, match="no token has the id 999999"):
         decode_documents(encoded, vocabulary_file(VOCABULARY)).collect()
 

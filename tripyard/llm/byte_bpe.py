@@ -19,9 +19,8 @@ import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
@@ -35,13 +34,13 @@ from tripyard.llm.ragged import (
     offsets_of,
     pack_lists,
     row_sums,
-    slices,
     text_slices,
 )
 from tripyard.llm.tokenizing import split_at_words
 from tripyard.llm.words import hash_values
 from tripyard.llm.workers import (
     Batches,
+    arrow_column,
     compress_texts,
     decompress_texts,
     id_and_text,
@@ -67,12 +66,16 @@ def encode_documents(
     docs: DataFrame,
     ranks_file: str,
     *,
+    round_trip: bool = False,
     pattern: str = PATTERN,
     block_bytes: int = BLOCK_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per row: ``doc_id``, the ``ids`` of its whole text, and the same as ``packed_ids``.
+    """Per row: ``doc_id`` and the packed ``ids`` of its whole text.
+
+    ``round_trip`` adds what ``decode_documents`` would, and spares each task a second Python
+    worker.
 
     There are no special tokens. A null or empty text has no ids. Null and repeated ids and repeated
     rows each keep their own row. An empty table gives no rows. Other columns are ignored.
@@ -80,6 +83,7 @@ def encode_documents(
     docs = id_and_text(docs, id_column, text_column)
     blocks = count_blocks(docs, block_bytes)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    tokens = _broadcast_token_table(docs.sparkSession, ranks_file) if round_trip else None
 
     def compress(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -88,39 +92,21 @@ def encode_documents(
     return run_inquiry(
         map_batches(docs, compress, "doc_id long, text binary"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)),
-        _WordIds(ranks, pattern, blocks),
-        "doc_id long, ids array<int>, packed_ids binary",
+        _WordIds(ranks, tokens, pattern, blocks),
+        "doc_id long, ids binary, decoded binary" if round_trip else "doc_id long, ids binary",
     )
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str, ids_column: str = "ids") -> DataFrame:
-    """The rows with ``decoded``, the bytes that the ids stand for, in place of the ids.
+    """Add ``decoded``, the bytes that the packed ids stand for, replacing a column of that name.
 
-    Null or no ids give no bytes, and an unknown id is an error. A column named ``decoded`` is
-    replaced. This is a broadcast join: each task explodes its rows' ids, joins them with the token
-    table and lays the bytes out by position, so nothing is shuffled.
+    Null or no ids give no bytes, and an unknown id is an error. This is a broadcast join: each task
+    explodes its rows' ids, joins them with the token table and lays the bytes out by position, so
+    nothing is shuffled.
     """
-    ranks = read_ranks(ranks_file)
-    columns = {"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys())}
-    token_table = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(columns))
-
-    def decode(batches: Batches) -> Batches:
-        for batch in batches:
-            lists = batch["decoded"]
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            for rows in slices(offsets):
-                ids = lists[rows].flatten()
-                matches = pc.index_in(ids, token_table.value["token"])
-                if matches.null_count:
-                    raise ValueError(f"no token has the id {ids.filter(matches.is_null())[0]}")
-                data, by_token = flat_bytes(token_table.value["bytes"].take(matches))
-                bounds = by_token[offsets[rows.start : rows.stop + 1] - offsets[rows.start]]
-                others = batch[rows].drop_columns("decoded")
-                yield others.append_column("decoded", binary_rows(data, bounds))
-
-    rows = encoded.withColumn("decoded", F.col(ids_column).cast("array<int>")).drop(ids_column)
-    schema = StructType([*rows.drop("decoded").schema]).add("decoded", "binary")
-    return map_batches(rows, decode, schema)
+    tokens = _broadcast_token_table(encoded.sparkSession, ranks_file)
+    decoded = arrow_column(lambda ids: _join_token_bytes(ids, tokens.value), "binary", ids_column)
+    return encoded.withColumn("decoded", decoded)
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -163,11 +149,31 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def _broadcast_token_table(spark: SparkSession, ranks_file: str) -> Broadcast:
+    ranks = read_ranks(ranks_file)
+    columns = {"token": pa.array(ranks.values(), pa.uint32()), "bytes": pa.array(ranks.keys())}
+    return spark.sparkContext.broadcast(pa.record_batch(columns))
+
+
+def _join_token_bytes(packed: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
+    decoded = []
+    for rows in text_slices(packed):
+        data, offsets = flat_bytes(packed[rows])
+        ids = pa.array(data.view("<u4"))
+        matches = pc.index_in(ids, tokens["token"])
+        if matches.null_count:
+            raise ValueError(f"no token has the id {ids.filter(matches.is_null())[0]}")
+        data, by_position = flat_bytes(tokens["bytes"].take(matches))
+        decoded.append(binary_rows(data, by_position[offsets // 4]))
+    return pa.concat_arrays(decoded)
+
+
 @dataclass(frozen=True)
 class _WordIds:
     """Asks for the ids of a block's distinct pre-tokens."""
 
     ranks: Broadcast
+    tokens: Broadcast | None
     pattern: str
     ranges: int
 
@@ -186,14 +192,9 @@ class _WordIds:
     def finish(self, block: pa.Table, replies: list[bytes]) -> pa.Table:
         _, _, by_position, offsets = self._explode(block)
         word_ids = pa.concat_arrays([pack_lists([]), *map(_unsqueeze, replies)])
-        ids, offsets = expand(word_ids, by_position, offsets)
-        return pa.table(
-            {
-                "doc_id": block["doc_id"],
-                "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view("<i4")),
-                "packed_ids": binary_rows(ids, offsets),
-            }
-        )
+        ids = binary_rows(*expand(word_ids, by_position, offsets))
+        decoded = {"decoded": _join_token_bytes(ids, self.tokens.value)} if self.tokens else {}
+        return pa.table({"doc_id": block["doc_id"], "ids": ids, **decoded})
 
     def _explode(self, block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The distinct pre-tokens by range and spelling, their ranges, the number of the pre-token

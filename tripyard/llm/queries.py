@@ -60,11 +60,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return the digests of its ids and of the decoded bytes."""
     ranks_file = vocabulary_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_documents(read_corpus(spark, data_dir), ranks_file).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "ids"
+    encoded = byte_bpe.encode_documents(read_corpus(spark, data_dir), ranks_file, round_trip=True)
+    return encoded.selectExpr(
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
-    decoded = byte_bpe.decode_documents(encoded, ranks_file)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
