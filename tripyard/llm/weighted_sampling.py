@@ -40,15 +40,16 @@ def fingerprints(*texts: Column | str, samples: int = SAMPLES, seed: int = 0) ->
         raise ValueError("samples must be positive")
 
     def compute(*columns: pa.Array) -> pa.Array:
-        codes, distinct = dense_codes(pa.concat_arrays(columns).fill_null(""))
+        # A row's texts tend to be alike, and side by side they share their variates.
+        by_row = np.arange(sum(map(len, columns))).reshape(len(columns), -1).T.ravel()
+        codes, distinct = dense_codes(pa.concat_arrays(columns).take(by_row).fill_null(""))
         spelled = [
             row.tobytes().hex()
             for rows in text_slices(distinct, 2 << 20)
             for row in sample_texts(distinct[rows], samples, seed).astype(">u4")
         ]
-        by_row = codes.reshape(len(columns), -1).T.ravel()
-        bounds = pa.array(np.arange(0, len(by_row) + 1, len(columns)), pa.int32())
-        return pa.ListArray.from_arrays(bounds, pa.array(spelled, pa.string()).take(by_row))
+        bounds = pa.array(np.arange(0, len(codes) + 1, len(columns)), pa.int32())
+        return pa.ListArray.from_arrays(bounds, pa.array(spelled, pa.string()).take(codes))
 
     return arrow_column(compute, "array<string>", *texts)
 
@@ -58,12 +59,12 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
     Both must have the same seed. If one has more samples, the samples of the shorter are compared.
     """
-    a, b = (F.to_binary(value, F.lit("utf-8")) for value in (first, second))
-    starts = F.sequence(F.lit(1), F.least(F.length(a), F.length(b)), F.lit(_HEX_DIGITS))
-    agreeing = F.filter(
-        starts, lambda at: F.substring(a, at, _HEX_DIGITS) == F.substring(b, at, _HEX_DIGITS)
+    a, b = (
+        F.regexp_extract_all(value, F.lit(f".{{{_HEX_DIGITS}}}"), 0) for value in (first, second)
     )
-    return F.when(a.isNotNull() & b.isNotNull(), F.size(agreeing) / F.size(starts))
+    agreeing = F.array_remove(F.array_compact(F.zip_with(a, b, lambda x, y: x == y)), False)
+    compared = F.least(F.octet_length(first), F.octet_length(second)) / _HEX_DIGITS
+    return F.array_size(agreeing) / compared
 
 
 def sample_texts(texts: pa.Array, samples: int, seed: int) -> np.ndarray:
