@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripyard.llm.isolation_forest import IsolationForest
@@ -84,8 +84,7 @@ class QualityRules:
         passing = table.where(~base_failed(F.col("statistics")))
         labelled = materialize(with_labels(passing, labels, label_column))
         good = labelled.where("good").select("statistics.*").distinct()
-        sample = good.orderBy(F.xxhash64(F.lit(seed), *COUNTS)).limit(trees * tree_rows).collect()
-        if not sample:
+        if not (sample := _draw(good, trees * tree_rows, seed)):
             return cls(None, 1.0)
         points = rule_statistics(dict(zip(COUNTS, np.array(sample).T)))
         forest = IsolationForest.grow(points, _RESOLUTION, trees, tree_rows, seed)
@@ -132,3 +131,9 @@ def best_step(bad: np.ndarray, good: np.ndarray) -> int:
     mistakes = np.cumsum(bad) + good.sum() - np.cumsum(good)
     best = np.flatnonzero(mistakes == mistakes.min())
     return int(best[len(best) // 2])
+
+
+def _draw(rows: DataFrame, size: int, seed: int) -> list[Row]:
+    """About ``size`` rows and no more. A bare top-k would fetch that many from every partition."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < size).orderBy(lot, *rows.columns).limit(size).collect()
