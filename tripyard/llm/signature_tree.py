@@ -19,12 +19,14 @@ import numpy as np
 class Node:
     """``most_shared`` is the top of the size range, counting only tokens that could overlap.
 
+    ``least_own`` is the fewest tokens of a member that cannot overlap, and so only widen a union.
     ``label`` names a leaf. A higher node has one once all below it are known to be connected.
     """
 
     bitmap: int
     least_size: int
     most_shared: int
+    least_own: int
     label: int | None = None
     members: int = 1
     children: tuple[Node, ...] = ()
@@ -42,7 +44,7 @@ def make_leaves(
         flags = np.zeros(width + 1, bool)
         flags[bits[start:end]] = True
         bitmap = int.from_bytes(np.packbits(flags[:width]).tobytes())
-        leaves.append(Node(bitmap, size, bitmap.bit_count(), label))
+        leaves.append(Node(bitmap, size, bitmap.bit_count(), size - bitmap.bit_count(), label))
     return leaves
 
 
@@ -55,6 +57,7 @@ def build_tree(leaves: Sequence[Node]) -> Node:
         left.bitmap | right.bitmap,
         min(left.least_size, right.least_size),
         max(left.most_shared, right.most_shared),
+        min(left.least_own, right.least_own),
         left.label if left.label == right.label else None,
         len(leaves),
         (left, right),
@@ -90,11 +93,11 @@ class Traversal:
 
     def between(self, a: Node, b: Node) -> None:
         """Compare the leaves of one tree with those of another."""
-        if self._connected(a, b):
-            return
         overlap = min((a.bitmap & b.bitmap).bit_count(), a.most_shared, b.most_shared)
-        union = max(a.least_size, overlap) + max(b.least_size, overlap) - overlap
-        if overlap * self._denominator < union * self._numerator:
+        apart = max(a.least_size - overlap, a.least_own) + max(b.least_size - overlap, b.least_own)
+        if overlap * self._denominator < (overlap + apart) * self._numerator:
+            return
+        if self._connected(a, b):
             return
         # Opening a mixed node first singles out its strays, for which the bound is tight.
         if (a.label is None, a.members) < (b.label is None, b.members):

@@ -1,8 +1,8 @@
 """Signature trees that span a cluster.
 
-The sets that share a prefix token are sent to its *home*, the least of them, so near copies meet in
-a few homes and not once per token. The sets of a home are the leaves of one tree, which is
-traversed against itself.
+The sets that share a prefix token are sent to its *home*, the least of them. If that set has most
+of its own prefix in a lesser home, the two homes are one. Near copies thus meet once and not once
+per token. The sets of a home are the leaves of one tree, which is traversed against itself.
 
 A home too large for one task is cut into *chunks*. The levels above the chunks are then tables,
 traversed by joins, and each pair of chunks that survives is a *tile*, which a task finishes with
@@ -30,7 +30,7 @@ _FAN_OUT = 16
 _BITMAP_WORDS = 512
 
 # A set weighs as much as its shingles, and at least this, which bounds the leaves of a chunk too.
-_LEAST_WEIGHT = 256
+_LEAST_WEIGHT = 512
 
 
 class TreeSearch:
@@ -44,11 +44,7 @@ class TreeSearch:
         self._threshold, self._chunk_weight, self._folder = threshold, chunk_weight, folder
         self._tasks = task_count(sets.sparkSession)
         self._shingles = sets.where("shingles IS NOT NULL").select("node", "shingles")
-        weight = F.greatest("shared", F.lit(_LEAST_WEIGHT)).alias("weight")
-        postings = sets.select("node", "size", weight, F.explode("prefix").alias("shingle"))
-        homes = postings.groupBy("shingle").agg(F.min("node").alias("home"), F.expr("count(*) n"))
-        homes = materialize(homes.where("n > 1").drop("n"), folder)
-        residents = materialize(postings.join(homes, "shingle").drop("shingle").distinct(), folder)
+        residents = materialize(_residents(sets, folder), folder)
         chunks = F.ceil(F.sum(F.least("weight", F.lit(chunk_weight // 4))) / chunk_weight)
         sizes = materialize(residents.groupBy("home").agg(chunks.alias("chunks")), folder)
         self._residents = residents.join(sizes, "home")
@@ -69,10 +65,10 @@ class TreeSearch:
         A large home is first dealt twice into random chunks, which connects nearly all near copies.
         Its whole tree then need not compare what is connected.
         """
-        dealt = F.expr("array(pmod(xxhash64(node, 1), chunks), pmod(xxhash64(node, 2), chunks))")
+        twice = "array(pmod(xxhash64(node, 1), chunks), chunks + pmod(xxhash64(node, 2), chunks))"
         tiles = (
             self._residents.join(self._shingles, "node")
-            .withColumn("chunk", F.explode(F.array_distinct(dealt)))
+            .withColumn("chunk", F.expr(f"explode(if(chunks = 1, array(0L), {twice}))"))
             .selectExpr("*", "chunk AS a", "chunk AS b", "node AS label")
         )
         roots = connected_components(self._traverse(tiles, spanning=True), self._folder)
@@ -101,22 +97,22 @@ class TreeSearch:
         return self._traverse(sides.join(placed, ["home", "chunk"]), spanning)
 
     def _place_in_chunks(self, residents: DataFrame) -> DataFrame:
-        """Line up each home, large components apart and then by size, and cut it by weight."""
-        columns = ["home", "node", "label", "size", "weight"]
+        """Line up each home, large components apart and then by kind, and cut it by weight."""
+        columns = ["home", "node", "label", "size", "kind", "weight"]
         residents = materialize(residents.select(columns), self._folder)
         weights = residents.groupBy("home", "label").agg(F.sum("weight").alias("total"))
         large = weights.where(F.col("total") >= self._chunk_weight // 2)
         large = materialize(large.selectExpr("home", "label", "label AS section"), self._folder)
         residents = residents.join(large, ["home", "label"], "left").fillna(-1, "section")
-        so_far = Window.partitionBy("home").orderBy("section", "size")
+        so_far = Window.partitionBy("home").orderBy("section", "kind")
         cells = materialize(
-            residents.groupBy("home", "section", "size")
+            residents.groupBy("home", "section", "kind")
             .agg(F.sum("weight").alias("span"))
             .withColumn("before", F.sum("span").over(so_far) - F.col("span")),
             self._folder,
         )
         chunk = F.expr(f"(before + pmod(xxhash64(node), span)) div {self._chunk_weight} AS chunk")
-        return residents.join(cells, ["home", "section", "size"]).select(*columns[:-1], chunk)
+        return residents.join(cells, ["home", "section", "kind"]).select(*columns[:-1], chunk)
 
     def _traverse(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """The links within each tile (``home``, ``a``, ``b``) of rows from ``chunk`` a or b."""
@@ -137,15 +133,38 @@ class TreeSearch:
                 if links := list(traversal.links()):
                     yield pa.record_batch(list(np.array(links).T), ["node", "lesser"])
 
-        order = ["home", "a", "b", "chunk", "size", "label"]
-        tiles = tiles.select(*order, "shingles").repartition(self._tasks, "home", "a", "b")
+        order = ["home", "a", "b", "chunk", "kind", "label"]
+        tiles = tiles.select(*order, "size", "shingles").repartition(self._tasks, "home", "a", "b")
         return map_batches(tiles.sortWithinPartitions(order), traverse, "node long, lesser long")
 
 
+def _residents(sets: DataFrame, folder: str) -> DataFrame:
+    """Each set in each of its homes, with its ``weight`` and its ``kind``.
+
+    Sets of a like kind have a like size and as many shingles of their own, which keeps bounds
+    tight.
+    """
+    postings = sets.selectExpr(
+        *("node", "size", f"greatest(shared, {_LEAST_WEIGHT}) AS weight"),
+        "shiftleft(floor(4 * log2(size)), 32) + size - shared AS kind",
+        *("size(prefix) AS tokens", "explode(prefix) AS token"),
+    )
+    homes = postings.groupBy("token").agg(F.min("node").alias("home"), F.expr("count(*) AS sets"))
+    homes = materialize(homes.where("sets > 1").drop("sets"), folder)
+    visits = postings.join(homes, "token").drop("token")
+    visits = materialize(visits.groupBy(*visits.columns).count(), folder)
+    moves = visits.where("2 * count > tokens AND home < node")
+    return (
+        visits.join(moves.selectExpr("node AS home", "home AS target"), "home", "left")
+        .selectExpr("coalesce(target, home) AS home", "node", "size", "weight", "kind")
+        .distinct()
+    )
+
+
 # A node above the tasks. Tokens share its bits, and `slack` is the most that a member loses so.
 _SUMMARY = (
-    "home long, place long, label long, least_size long, most_shared long, slack long,"
-    " bitmap array<long>"
+    "home long, place long, label long, least_size long, most_shared long, least_own long,"
+    " slack long, bitmap array<long>"
 )
 
 
@@ -162,6 +181,7 @@ def _summarize(chunk: pa.Table) -> pa.Table:
             "label": labels if len(labels) == 1 else pa.nulls(1, pa.int64()),
             "least_size": [pc.min(chunk["size"]).as_py()],
             "most_shared": [max(map(len, members))],
+            "least_own": [(chunk["size"].to_numpy() - np.diff(offsets) // 8).min()],
             "slack": [max(np.count_nonzero(np.diff(np.sort(own)) == 0) for own in members)],
             "bitmap": [np.packbits(flags).view(np.int64)],
         }
@@ -175,6 +195,7 @@ def _level_above(level: DataFrame) -> DataFrame:
         F.when(one_label, F.min("label")).alias("label"),
         F.min("least_size").alias("least_size"),
         F.max("most_shared").alias("most_shared"),
+        F.min("least_own").alias("least_own"),
         F.max("slack").alias("slack"),
         F.aggregate(
             F.collect_list("bitmap"),
@@ -193,12 +214,12 @@ def _surviving_children(pairs: DataFrame, level: DataFrame, threshold: Fraction)
     common = "zip_with(x.bitmap, y.bitmap, (p, q) -> p & q)"
     common_bits = f"aggregate({common}, 0, (n, word) -> n + bit_count(word))"
     overlap = f"least({common_bits} + least(x.slack, y.slack), x.most_shared, y.most_shared)"
-    union = "greatest(x.least_size, overlap) + greatest(y.least_size, overlap) - overlap"
+    apart = " + ".join(f"greatest({n}.least_size - overlap, {n}.least_own)" for n in "xy")
     return (
         pairs.join(children("a", "x"), ["home", "a"])
         .join(children("b", "y"), ["home", "b"])
         .where("x.place <= y.place AND (x.label = y.label) IS NOT TRUE")
         .withColumn("overlap", F.expr(overlap))
-        .where(f"overlap * {threshold.denominator} >= ({union}) * {threshold.numerator}")
+        .where(f"overlap * {threshold.denominator} >= (overlap + {apart}) * {threshold.numerator}")
         .selectExpr("home", "x.place AS a", "y.place AS b")
     )
