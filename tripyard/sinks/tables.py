@@ -109,15 +109,15 @@ def replace_table(
         writer.saveAsTable(target)
         return
 
-    new, old = (sql_name(f"{table}_{role}_{uuid.uuid4().hex[:12]}") for role in ("new", "old"))
-    writer.saveAsTable(new)
-    _rename(spark, target, old)
+    new, old = (f"{table}_{role}_{uuid.uuid4().hex[:12]}" for role in ("new", "old"))
+    writer.saveAsTable(sql_name(new))
+    _rename(spark, table, old)
     try:
-        _rename(spark, new, target)
+        _rename(spark, new, table)
     except BaseException:
-        _rename(spark, old, target)
+        _rename(spark, old, table)
         raise
-    spark.sql(f"DROP TABLE {old}")
+    spark.sql(f"DROP TABLE {sql_name(old)}")
 
 
 def append_by_name(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
@@ -150,7 +150,7 @@ def _writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWrite
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+    spark.sql(f"ALTER TABLE {sql_name(source)} RENAME TO {sql_name(target)}")
     # The folder moves with the name, and not every catalog moves the partitions' addresses along.
-    if any(column.isPartition for column in spark.catalog.listColumns(target)):
-        spark.sql(f"REPAIR TABLE {target} SYNC PARTITIONS")
+    if describe(spark, target).get("partition_columns"):
+        spark.sql(f"REPAIR TABLE {sql_name(target)} SYNC PARTITIONS")
