@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.made_up import land
-from tripyard.operators.keyed import first_per_key, unseen_rows
+from tripyard.operators.keyed import MAX_BROADCAST_POSITIONS, first_per_key, unseen_rows
 from tripyard.operators.ordering import with_row_index
 from tripyard.operators.ranking import first_rows_per_group
 from tripyard.plans.audits import quality, repeats
@@ -117,6 +117,16 @@ def test_no_whole_row_is_sorted_to_find_unseen_keys(spark, datasets, plan_of, se
     assert all(int(width) <= 2 for width in re.findall(r"\) Sort\w*\nInput \[(\d+)\]", plan))
 
 
+@pytest.mark.parametrize("beyond_limit", [False, True])
+def test_only_a_large_load_shuffles_its_rows(spark, datasets, plan_of, setting, beyond_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    trips = read_source(spark, datasets["sf0.001"], "yellow_trips")
+    row_count = MAX_BROADCAST_POSITIONS + beyond_limit
+    plan = plan_of(unseen_rows(trips, trips, "filename", "row_id", row_count))
+    assert bool(re.search(r"\) Exchange\nInput .*fare_amount", plan)) == beyond_limit
+    assert ("BroadcastExchange" in plan) != beyond_limit
+
+
 @pytest.mark.parametrize("broadcast_tasks", [0, 1000])
 def test_lines_are_numbered_where_they_lie(spark, landing, plan_of, monkeypatch, broadcast_tasks):
     monkeypatch.setattr("tripyard.sources.csv_records._MAX_BROADCAST_TASKS", broadcast_tasks)

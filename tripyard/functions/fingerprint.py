@@ -7,6 +7,7 @@ Values are spelled as PostgreSQL casts them to text, so keys made here equal key
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def as_text(value: Column, data_type: str) -> Column:
 def fingerprint_text(rows: DataFrame, columns: Sequence[str]) -> Column:
     """The text of the columns run together without separators, with nulls left out."""
     types = dict(rows.dtypes)
-    return F.concat_ws("", *(as_text(F.col(name), types[name]) for name in columns))
+    return _run_together(tuple((name, types[name]) for name in columns))
 
 
 def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -66,6 +67,12 @@ def fingerprint_month(text: Column) -> Column:
     return F.when(month == "", UNDATED).otherwise(month)
 
 
+@cache
+def _run_together(columns: tuple[tuple[str, str], ...]) -> Column:
+    """Building this takes hundreds of calls into the JVM, so it is done once per layout."""
+    return F.concat_ws("", *(as_text(F.col(name), data_type) for name, data_type in columns))
+
+
 def _scientific(value: Column, shortest: Column) -> Column:
     """``d.dddE-X`` as ``d.ddde-0X``. The printer never gives one digit, so that is tried too."""
     one_digit = F.printf(F.lit("%.0e"), value)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tripyard.schemas import quoted
 
+# So many whole numbers make a hash table of about 60 MB.
+MAX_BROADCAST_POSITIONS = 1_000_000
+
 
 def hash_led(keys: Sequence[str]) -> list[Column | str]:
     """The same key for a window or an aggregate of structs, both of which Spark sorts for.
@@ -86,15 +89,19 @@ def upsert_in_order(
     return folded.select(*stored.columns)
 
 
-def unseen_rows(incoming: DataFrame, stored: DataFrame, key: str, position: str) -> DataFrame:
+def unseen_rows(
+    incoming: DataFrame, stored: DataFrame, key: str, position: str, row_count: int | None = None
+) -> DataFrame:
     """The first incoming row of every key that is not stored yet. The key is never null.
 
     ``position`` is a number that orders the incoming rows and tells them apart. The winners are
-    chosen on keys and positions alone and then picked out by hash, so no whole row is sorted.
+    chosen on keys and positions alone and then picked out by hash, so no whole row is sorted. If
+    the incoming ``row_count`` shows that their positions can be broadcast, none is shuffled either.
     """
     firsts = incoming.groupBy(key).agg(F.min(position).alias(position))
     winners = firsts.join(stored.select(key), key, "left_anti").select(position)
-    winners = winners.hint("shuffle_hash")
+    are_few = row_count is not None and row_count <= MAX_BROADCAST_POSITIONS
+    winners = winners.hint("broadcast" if are_few else "shuffle_hash")
     return incoming.join(winners, position, "left_semi").select(incoming.columns)
 
 

@@ -98,8 +98,7 @@ def replace_months(rows: DataFrame, table: str, periods: Collection[str]) -> Non
     settled_rows(spark, table)
     _hide(spark, table, f"{VERSION} = '{version}'")
     publish(rows.withColumn(VERSION, F.lit(version)), versions_table(table))
-    months = ", ".join(map(sql_text, periods))
-    _hide(spark, table, f"{VERSION} <> '{version}' AND {PERIOD} IN ({months})")
+    _hide(spark, table, f"{VERSION} <> '{version}' AND {_in_months(periods)}")
     _drop_hidden(spark, table)
 
 
@@ -124,13 +123,14 @@ def possible_matches(
     A few stray rows must not drag a whole month into a shuffle. So the sparse months are filtered
     in the scan, by a broadcast of their rows' hashed keys.
     """
-    if sizes is None:
-        sizes = dict(rows.groupBy(PERIOD).count().collect())
-    sparse, dense = map(F.col(PERIOD).isin, split_months(sizes))
+    sparse, dense = split_months(_month_sizes(rows) if sizes is None else sizes)
     stored = settled_rows(rows.sparkSession, table)
-    wanted = F.broadcast(rows.where(sparse).select(F.xxhash64(*keys).alias("_hash")))
-    filtered = stored.where(sparse).join(wanted, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-    return stored.where(dense).union(filtered)
+    if not sparse:
+        return stored.where(_in_months(dense))
+    hashed = F.xxhash64(*keys)
+    wanted = F.broadcast(rows.where(_in_months(sparse)).select(hashed.alias("_hash")))
+    filtered = stored.where(_in_months(sparse)).join(wanted, hashed == F.col("_hash"), "left_semi")
+    return stored.where(_in_months(dense)).union(filtered) if dense else filtered
 
 
 def insert_if_absent(
@@ -141,8 +141,18 @@ def insert_if_absent(
     Stored rows never change. ``position`` is as for ``unseen_rows``, and the rows and ``sizes`` are
     as for ``possible_matches``.
     """
+    sizes = _month_sizes(rows) if sizes is None else sizes
     known = possible_matches(rows, table, [key], sizes)
-    return append_load(unseen_rows(rows, known, key, position), table, uuid.uuid4().hex)
+    unseen = unseen_rows(rows, known, key, position, sum(sizes.values()))
+    return append_load(unseen, table, uuid.uuid4().hex)
+
+
+def _month_sizes(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(PERIOD).count().collect())
+
+
+def _in_months(periods: Collection[str]) -> str:
+    return f"{PERIOD} IN ({', '.join(map(sql_text, periods))})" if periods else "false"
 
 
 def _hide(spark: SparkSession, table: str, partitions: str | None) -> None:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.errors import LoadRefused, UnreadableFile
@@ -59,9 +59,7 @@ def read_csv_files(
 ) -> CsvFiles:
     """Read landed files, unpacking them under ``work_folder`` or else in a scratch folder."""
     lines = _unpack(landing.lines(spark, filenames), landing, work_folder)
-    splits = _split_offsets(lines, landing)
-    are_few = len(lines.inputFiles()) <= _MAX_BROADCAST_TASKS
-    splits = F.broadcast(splits) if are_few else materialize(splits, work_folder)
+    splits = _split_offsets(lines, landing, work_folder)
     line_id = F.expr("earlier + 1 + (stamp - first_stamp)")
     numbered = lines.join(splits, "split").withColumn("line_id", line_id)
     records = numbered.select(*_LINE, "line_text").where("line_id > 1")
@@ -96,19 +94,22 @@ def _unpack(lines: DataFrame, landing: Landing, work_folder: str | None) -> Data
         raise UnreadableFile(filename, str(failure.getCause())) from error
 
 
-def _split_offsets(lines: DataFrame, landing: Landing) -> DataFrame:
+def _split_offsets(lines: DataFrame, landing: Landing, work_folder: str | None) -> DataFrame:
     """Per piece of a file that a task read in one go, what turns its stamps into line numbers.
 
     Stamps within a piece are consecutive. The window sees a row per piece of one file.
     """
-    in_file = Window.partitionBy("filename").orderBy(F.length("path"), "path", "split_start")
-    return (
-        lines.groupBy("path", "split_start", "split")
-        .agg(F.expr("min(stamp) AS first_stamp"), F.expr("count(*) AS lines"))
+    are_few = len(lines.inputFiles()) <= _MAX_BROADCAST_TASKS
+    pieces = lines.groupBy("path", "split_start", "split").agg(
+        F.expr("min(stamp) AS first_stamp"), F.expr("count(*) AS lines")
+    )
+    earlier = "sum(lines) OVER (PARTITION BY filename ORDER BY length(path), path, split_start)"
+    offsets = (
+        (pieces.coalesce(1) if are_few else pieces)
         .withColumn("filename", landing.filename_at(lines.sparkSession, F.col("path")))
-        .withColumn("earlier", F.sum("lines").over(in_file) - F.col("lines"))
-        .select("split", "filename", "earlier", "first_stamp")
+        .selectExpr("split", "filename", f"{earlier} - lines AS earlier", "first_stamp")
     )
+    return F.broadcast(offsets) if are_few else materialize(offsets, work_folder)
 
 
 def _join_quoted_line_breaks(lines: DataFrame, line_end: str, work_folder: str | None) -> DataFrame:
