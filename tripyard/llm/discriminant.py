@@ -26,6 +26,7 @@ from tripyard.llm.text_statistics import (
     with_labels,
 )
 from tripyard.llm.workers import Batches, map_batches
+from tripyard.operators.materialize import materialize
 
 _SHARES = (
     ("n_symbols", "word_chars"),
@@ -140,7 +141,8 @@ def _class_moments(labelled: DataFrame) -> np.ndarray:
 
     side = 1 + features(dict.fromkeys(COUNTS, np.zeros(1))).shape[1]
     moments = np.zeros((2, side, side))
-    parts = map_batches(labelled.drop("doc_id"), add_up, "cell long, part double")
+    # Stored, or a task that also counts the texts would need a second Python worker.
+    parts = map_batches(materialize(labelled.drop("doc_id")), add_up, "cell long, part double")
     for cell, total in parts.groupBy("cell").agg(F.sum("part")).collect():
         moments.flat[cell] = total
     return moments

@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from tripyard.llm.ragged import as_list, binary_rows, dense_codes, expand, flat_bytes, pack_lists
-from tripyard.llm.workers import arrow_column
+from tripyard.llm.workers import arrow_column, kept_in_worker
 
 # First bytes of characters that are surely visible. C2 and E1 to E3 also begin Unicode's spaces.
 _VISIBLE = np.zeros(256, bool)
@@ -106,7 +105,7 @@ class TextEncoder:
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], TextEncoder]:
     """A function that gives a task the encoder. The file need only exist where the job starts."""
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return lambda: _encoder(definition.value)
+    return lambda: kept_in_worker(_encoder, definition.value)
 
 
 def unpack_ids(packed: Column | str) -> Column:
@@ -119,7 +118,6 @@ def unpack_ids(packed: Column | str) -> Column:
     return arrow_column(unpack, "array<int>", packed)
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -1,4 +1,8 @@
-"""Running this package's Python functions on executors, which need not have it installed."""
+"""Running this package's Python functions on executors, which need not have it installed.
+
+Spark keeps every Python worker that it has started, with all the memory that the worker holds. So a
+task runs one Python step and not a chain of them, and gives its memory back when it ends.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ import io
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -26,6 +30,10 @@ Batches = Iterator[pa.RecordBatch]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
+# What a worker keeps from task to task, and which of it the present task has asked for.
+_kept: dict[Hashable, object] = {}
+_asked_for: set[Hashable] = set()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Put the library on the path of all present and future executors, once per application."""
@@ -44,7 +52,26 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(lambda batches: run_task(step, batches), schema)
+
+
+def run_task(step: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Apply a step, then drop what only earlier tasks needed and hand back the freed memory."""
+    _asked_for.clear()
+    yield from step(batches)
+    for key in _kept.keys() - _asked_for:
+        del _kept[key]
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def kept_in_worker[T](make: Callable[..., T], *arguments: Hashable) -> T:
+    """``make(*arguments)``, which a worker keeps for as long as each of its tasks asks for it."""
+    key = (make, *arguments)
+    _asked_for.add(key)
+    if key not in _kept:
+        _kept[key] = make(*arguments)
+    return _kept[key]
 
 
 def arrow_column(step: Callable[..., pa.Array], data_type: str, *columns: Column | str) -> Column:
