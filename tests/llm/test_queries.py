@@ -15,7 +15,7 @@ import corpus_pipeline
 from tests.llm.test_byte_bpe import library
 from tests.llm.test_jaccard import brute_force
 from tests.llm.test_quality import plain_counts
-from tests.llm.test_secret_scan import shaped_spans
+from tests.llm.test_secret_scan import RANDOM_KEY, shaped_spans
 from tests.llm.test_warc import sha1
 from tests.llm.texts import library_ids
 from tripyard.llm import queries
@@ -56,7 +56,7 @@ def test_secret_findings(run, sample_texts):
     rows = run(queries.secret_findings)
     assert len(rows) == len(sample_texts)
     for row in rows:
-        spans = shaped_spans(sample_texts[row.doc_id])
+        spans = shaped_spans(sample_texts[row.doc_id], whole_matches=True)
         listed = [f"{kind}:{start}:{end}" for start, kind, end in spans]
         kinds = Counter(kind for _, kind, _ in spans)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
@@ -64,6 +64,27 @@ def test_secret_findings(run, sample_texts):
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(spans)
 
 
+def test_secret_findings_list_an_assignment_from_its_name_on(spark, frame, tmp_path):
+    # The credentials are made up for the test.
+    texts = [
+        '🙂 Api_Key" : "xxxxxxxxxxxx"',
+        "password = xxxxxxxxxxx",
+        f"token={'ab12' * 4} secret:AKIA{'Z' * 14}",
+        f"passwd: {RANDOM_KEY}",
+        None,
+    ]
+    docs = frame("doc_id long, text string", *enumerate(texts))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    nested = "assign:0:22,hex:6:22,assign:23:48,access:30:48"
+    assert sorted(queries.secret_findings(spark, str(tmp_path)).collect()) == [
+        (0, 1, 0, 0, sha256(b"assign:2:26"), "assign:2:26"),
+        (1, 0, 0, 0, sha256(b""), ""),
+        (2, 2, 1, 1, sha256(nested.encode()), nested),
+        (3, 1, 0, 0, sha256(b"assign:0:32"), "assign:0:32,entropy_base64:8:32"),
+        (4, 0, 0, 0, sha256(b""), ""),
+    ]
+
+
 def test_page_texts(run):
     expected = []
     for page_id, url, page in run(lambda spark, folder: read_corpus(spark, folder, "pages")):

@@ -27,9 +27,9 @@ SHAPES = [
 RANDOM_KEY = "q7Zp2LxV9mKc4RtY8bNw3HsD"
 
 
-def shaped_spans(text: str | None) -> list[tuple[int, str, int]]:
+def shaped_spans(text: str | None, whole_matches: bool = False) -> list[tuple[int, str, int]]:
     found = [
-        (match.start(group), kind, match.end(group))
+        (match.start(0 if whole_matches else group), kind, match.end(group))
         for kind, pattern, group, least in SHAPES
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -52,6 +52,8 @@ def test_shapes_in_random_mixtures_of_fragments(frame):
     expected = list(map(shaped_spans, texts))
     assert {kind for spans in expected for _, kind, _ in spans} == {"assign", "access", "hex"}
     assert scan(frame, texts, classes=()) == expected
+    whole = [shaped_spans(text, whole_matches=True) for text in texts]
+    assert scan(frame, texts, classes=(), whole_matches=True) == whole
 
 
 def test_thousands_of_secrets_in_one_text(frame):

@@ -79,18 +79,22 @@ def find_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """The spans in a whole text, by start and then in the order of the rules. They may overlap.
 
     The allow-list suppresses only what entropy finds; a known shape is always reported. A null or
     empty text has no spans.
+
+    A shape's span is its secret, or with ``whole_matches`` all that its pattern matched, such as a
+    value with the name it is assigned to. Either way ``min_length`` is that of the secret alone.
     """
     rules = [*shapes, *classes]
     kinds = F.lit([rule.kind for rule in rules])
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
     def scan(whole: Column) -> Column:
-        found = [_shaped(whole, shape, rank) for rank, shape in enumerate(shapes)]
+        found = [_shaped(whole, shape, rank, whole_matches) for rank, shape in enumerate(shapes)]
         if classes:
             random = (_random(whole, c, n, allowed) for n, c in enumerate(classes, len(shapes)))
             any_run = _run("".join(c.alphabet for c in classes), min(c.window for c in classes))
@@ -128,12 +132,15 @@ def redact(text: Column, spans: Column, marker: str = "[SECRET]") -> Column:
     return _let(spans, unless_clean)
 
 
-def scan_secrets(docs: DataFrame, text_column: str = "text", **rules: Sequence) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, text_column: str = "text", whole_matches: bool = False, **rules: Sequence
+) -> DataFrame:
     """Add ``secrets``, the spans of ``find_secrets``, replacing a column of that name.
 
     Each row is scanned on its own, so repeated rows, null ids and empty tables need no care.
     """
-    return docs.withColumn("secrets", find_secrets(F.col(text_column), **rules))
+    spans = find_secrets(F.col(text_column), whole_matches=whole_matches, **rules)
+    return docs.withColumn("secrets", spans)
 
 
 def redact_secrets(
@@ -182,17 +189,16 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return _let(coded, slide)
 
 
-def _shaped(text: Column, shape: Shape, rank: int) -> Column:
+def _shaped(text: Column, shape: Shape, rank: int, whole_matches: bool) -> Column:
     def secret_length(match: Column) -> Column:
         secret = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
         return F.length(secret)
 
-    spans = F.transform(
-        _matches(text, shape.pattern),
-        lambda match: _span(match["end"], secret_length(match["text"]), rank),
-    )
-    kept = F.filter(spans, lambda span: span["end"] - span["start"] >= shape.min_length)
-    return _if_found(text, shape.pattern, kept)
+    found = _matches(text, shape.pattern)
+    kept = F.filter(found, lambda match: secret_length(match["text"]) >= shape.min_length)
+    length = F.length if whole_matches else secret_length
+    spans = F.transform(kept, lambda match: _span(match["end"], length(match["text"]), rank))
+    return _if_found(text, shape.pattern, spans)
 
 
 def _random(text: Column, chars: CharacterClass, rank: int, allowed: str) -> Column:
