@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -20,6 +21,7 @@ from tripyard.sources.monthly import MonthlyFile
 JANUARY, FEBRUARY, MARCH = (MonthlyFile("yellow", 2021, month) for month in (1, 2, 3))
 JANUARY_TRIPS = [(JANUARY.filename, "1", 1.0), (JANUARY.filename, "01", 1.0)]
 BOTH_MONTHS = [*JANUARY_TRIPS, (FEBRUARY.filename, "2", 1.0)]
+ALL_NULL = "," * (len(YELLOW.columns) - 1)
 
 
 @pytest.fixture
@@ -64,6 +66,36 @@ def test_a_backfill_completes_a_partly_loaded_table(spark, landing, database, st
     assert_same_rows(stored(), BOTH_MONTHS)
 
 
+def test_a_backfill_counts_lines_and_keys_in_one_pass(spark, landing, database, stored):
+    frames = type(spark.range(0))
+    with mock.patch.object(frames, "collect", autospec=True, side_effect=frames.collect) as collect:
+        backfill(spark, landing, database)
+    inputs = [" ".join(call.args[0].inputFiles()) for call in collect.call_args_list]
+    assert sum("staging_yellow" in files for files in inputs) == 1
+
+
+def test_a_backfill_accounts_for_nulls_repeats_and_files_without_trips(spark, landing, database):
+    stray = line(tpep_pickup_datetime="2008-12-31 23:00:00")
+    # A made-up download that is no gzip file, and sorts before the others.
+    Path(landing.path("yellow_a.csv.gz")).write_bytes(b"not gzip")
+    land(landing, "yellow_b.csv.gz", header(), line(), stray, ALL_NULL, ALL_NULL, stray)
+    land(landing, "yellow_c.csv.gz", header())
+    land(landing, "yellow_d.csv.gz", header(), line(vendorid="7"), "", line(vendorid="7"))
+    land(landing, "yellow_e.csv.gz", header(), ALL_NULL, stray, stray, line(vendorid="7"))
+    land(landing, "green_a.csv.gz", header(GREEN), line(GREEN), line(GREEN))
+    assert_same_rows(
+        backfill(spark, landing, database),
+        [
+            ("yellow_a.csv.gz", "refused", 0, 0, 0, 0),
+            ("yellow_b.csv.gz", "loaded", 5, 3, 0, 2),
+            ("yellow_c.csv.gz", "loaded", 0, 0, 0, 0),
+            ("yellow_d.csv.gz", "refused", 3, 0, 0, 0),
+            ("yellow_e.csv.gz", "loaded", 4, 1, 2, 1),
+            ("green_a.csv.gz", "loaded", 2, 1, 0, 1),
+        ],
+    )
+
+
 def test_a_cut_off_download_holds_up_no_other_file(spark, landing, database, stored, setting):
     setting("spark.sql.files.ignoreCorruptFiles", "true")
     land(landing, MARCH.filename, header(), *(line(vendorid=str(n)) for n in range(1000)))

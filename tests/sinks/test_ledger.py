@@ -7,7 +7,13 @@ import pytest
 from tests.compare import assert_same_rows, tuples
 from tests.stops import Stop, stop_at_statement
 from tripyard.sinks.compaction import compact
-from tripyard.sinks.ledger import append_load, create_ledger, replace_months, versions_table
+from tripyard.sinks.ledger import (
+    append_load,
+    create_ledger,
+    possible_matches,
+    replace_months,
+    versions_table,
+)
 from tripyard.sinks.publish import list_partitions
 
 MONTHLY = "n int, period string"
@@ -33,6 +39,19 @@ def test_a_stop_shows_plain_readers_all_old_or_all_new_rows(spark, frame, ledger
         assert_same_rows(spark.table(name).select("n"), [*expected, (5,)])
 
 
+def test_a_batch_is_read_for_matches_only_if_a_month_of_it_is_stored(frame, ledger, capsys):
+    append_load(frame(MONTHLY, (1, "2021-01"), (2, "2021-01"), (None, "undated")), ledger, "first")
+    new_months = [(3, "2021-02"), (4, "2008-12")]
+
+    matches = possible_matches(frame(MONTHLY, *new_months), ledger, ["n"])
+    matches.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert matches.isEmpty()
+
+    batch = frame(MONTHLY, *new_months, (1, "2021-01"), (1, "2021-01"), (None, "undated"))
+    assert_same_rows(possible_matches(batch, ledger, ["n"]).select("n"), [(1,), (None,)])
+
+
 def test_compaction_folds_the_loads_of_a_month_and_a_replay_adds_nothing(spark, frame, ledger):
     for day in range(30):
         batch = frame(MONTHLY, (day, "2021-01"), (100 + day, "2021-02"))
