@@ -11,11 +11,12 @@ from tests.compare import assert_same_rows
 from tests.made_up import header, land, line
 from tests.stops import Stop, stop_at_statement
 from tripyard.errors import LoadRefused
-from tripyard.plans.loads.keyed import backfill, keyed_table, load_month
+from tripyard.plans.loads.keyed import backfill, keyed_table, load_files, load_month
 from tripyard.plans.loads.quarantine import sift_records
-from tripyard.plans.loads.withdrawal import withdraw_file
+from tripyard.plans.loads.withdrawal import withdraw_file, withdraw_loaded_file
 from tripyard.schemas import GREEN, YELLOW
 from tripyard.sinks.tables import read_table
+from tripyard.sources.landing import Landing
 from tripyard.sources.monthly import MonthlyFile
 
 JANUARY, FEBRUARY, MARCH = (MonthlyFile("yellow", 2021, month) for month in (1, 2, 3))
@@ -121,6 +122,44 @@ def test_a_withdrawal_restores_the_copies_of_later_files(spark, landing, databas
         assert_same_rows(stored(), [(FEBRUARY.filename, "1", 9.0), (FEBRUARY.filename, "2", 1.0)])
 
 
+def test_loading_and_withdrawing_in_one_run_reads_the_files_once(spark, datasets):
+    with mock.patch.object(Landing, "lines", autospec=True, side_effect=Landing.lines) as lines:
+        trips = withdraw_loaded_file(spark, datasets["sf0.001"])
+    assert lines.call_count == 1
+    assert not trips.where("restored").isEmpty()
+
+
+@pytest.mark.parametrize("same_run", [False, True])
+def test_a_withdrawal_takes_the_first_copy_of_a_sound_file(spark, landing, database, same_run):
+    files = {
+        "yellow_a": [line(vendorid="2")],
+        "yellow_b": [line(), line(vendorid="2"), line(vendorid="3"), ALL_NULL],
+        "yellow_c": [line(tip_amount="7"), line(vendorid="3"), ""],
+        "yellow_d": [],
+        "yellow_e": [line(tip_amount="9"), line(), line(vendorid="2"), ALL_NULL, ALL_NULL],
+    }
+    for name, lines in files.items():
+        land(landing, name, header(), *lines)
+    outcomes = load_files(spark, landing, list(files), database, YELLOW)
+    options = {"just_loaded": outcomes} if same_run else {}
+    withdraw_file(spark, landing, "yellow_b", list(files), database, YELLOW, **options)
+
+    trips = read_table(spark, keyed_table(database, YELLOW))
+    assert_same_rows(
+        trips.select("filename", "vendorid", "tip_amount"),
+        [("yellow_a", "2", 1.0), ("yellow_e", "1", 9.0), ("yellow_e", None, None)],
+    )
+
+
+def test_files_that_the_last_load_lacked_are_staged_again(spark, landing, database, stored):
+    land(landing, MARCH.filename, header(), line(tip_amount="5"))
+    loaded = [JANUARY.filename, FEBRUARY.filename, MARCH.filename]
+    load_files(spark, landing, loaded[:2], database, YELLOW)
+    outcomes = load_files(spark, landing, loaded[2:], database, YELLOW)
+    withdraw_file(spark, landing, JANUARY.filename, loaded, database, YELLOW, just_loaded=outcomes)
+    assert_same_rows(stored(), [(FEBRUARY.filename, "1", 9.0), (FEBRUARY.filename, "2", 1.0)])
+
+
 def test_sifting_stores_every_line_in_exactly_one_table(spark, frame, database):
     records = frame(
         "line_id bigint, filename string, line_text string",

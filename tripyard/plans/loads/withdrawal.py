@@ -30,25 +30,28 @@ def withdraw_file(
     loaded: Sequence[str],
     database: str,
     layout: TripLayout,
+    *,
+    just_loaded: Sequence[keyed.FileOutcome] = (),
 ) -> None:
     """Leave a keyed table as if a file had never landed. ``loaded`` lists the files in load order.
 
     Later files' copies of its trips were skipped as known. So those files are staged again, and the
     first copy of each such trip takes its place. All months change at once. If a later file is no
     longer in the landing folder, its trips could not be restored, and ``LoadRefused`` is raised.
+
+    Right after a load, with nothing else staged since, pass its outcomes as ``just_loaded``. If it
+    took all the later files, they are still in the staging table and are not read again.
     """
     table = keyed.create_keyed_table(spark, database, layout)
     stored, of_file = ledger.settled_rows(spark, table), F.col("filename") == filename
     if not (months := periods_of(stored.where(of_file))):
         return
     later = loaded[loaded.index(filename) + 1 :] if filename in loaded else loaded
-    staged = keyed.stage_files(spark, landing, later, database, layout)
-    if gone := [outcome.reason for outcome in staged.outcomes if outcome.status == keyed.MISSING]:
-        raise LoadRefused("; ".join(gone))
+    staged = _staged_trips(spark, landing, later, database, layout, just_loaded)
 
     in_months = F.col(PERIOD).isin(months)
     withdrawn = stored.where(in_months & of_file).select(keyed.KEY)
-    copies = staged.rows.where(in_months & ~of_file).join(withdrawn, keyed.KEY, "left_semi")
+    copies = staged.where(in_months & ~of_file).join(withdrawn, keyed.KEY, "left_semi")
     restored = first_per_key(copies, [keyed.KEY], [keyed.POSITION]).withColumn(
         ledger.LOAD_ID, F.lit(RESTORED + uuid.uuid4().hex)
     )
@@ -57,14 +60,36 @@ def withdraw_file(
     ledger.replace_months(clustered(rows, [PERIOD]), table, months)
 
 
+def _staged_trips(
+    spark: SparkSession,
+    landing: Landing,
+    filenames: Sequence[str],
+    database: str,
+    layout: TripLayout,
+    just_loaded: Sequence[keyed.FileOutcome],
+) -> DataFrame:
+    """The sound files' keyed rows, staged anew unless all files were just loaded in this order."""
+    outcomes = [outcome for outcome in just_loaded if outcome.filename in filenames]
+    if not outcomes or [outcome.filename for outcome in outcomes] != list(filenames):
+        outcomes = keyed.stage_files(spark, landing, filenames, database, layout).outcomes
+    if gone := [outcome.reason for outcome in outcomes if outcome.status == keyed.MISSING]:
+        raise LoadRefused("; ".join(gone))
+    sound = [outcome.filename for outcome in outcomes if outcome.status == keyed.LOADED]
+    return (
+        read_table(spark, keyed.staging_table(database, layout))
+        .where(F.col("filename").isin(sound))
+        .select(*keyed.keyed_columns(layout), PERIOD, keyed.POSITION)
+    )
+
+
 def withdraw_loaded_file(
     spark: SparkSession, data_dir: str, filename: str = MonthlyFile().filename
 ) -> DataFrame:
     """The keyed yellow trips after all files are loaded and one, January 2021, is withdrawn."""
     landing = land_trip_files(spark, data_dir, prefix=YELLOW.file_prefix)
     loaded, database = landing.filenames(spark), scratch_database(spark)
-    keyed.load_files(spark, landing, loaded, database, YELLOW)
-    withdraw_file(spark, landing, filename, loaded, database, YELLOW)
+    outcomes = keyed.load_files(spark, landing, loaded, database, YELLOW)
+    withdraw_file(spark, landing, filename, loaded, database, YELLOW, just_loaded=outcomes)
     return read_table(spark, keyed.keyed_table(database, YELLOW)).select(
         *(keyed.KEY, "filename", F.col(ledger.LOAD_ID).startswith(RESTORED).alias("restored")),
         *(YELLOW.pickup, "pulocationid", "dolocationid", "passenger_count"),
