@@ -97,6 +97,22 @@ def test_collisions_go_by_the_key_that_each_row_is_loaded_under(trips):
     assert_same_rows(repeats.colliding_keys(rows), [(keys[1], 2, 2, 1)])
 
 
+def test_collisions_count_nulls_and_repeated_ids_but_no_plain_repeats(trips):
+    rows = trips(
+        trip(origin=1, to=23, fare_amount=float("nan")),
+        trip(origin=1, to=23),
+        trip(origin=12, to=3, row_id=0),
+        trip(origin=None, to=123),
+        trip(fare_amount=1e-05),
+        trip(trip_distance=1e-05),
+        *[trip(fare_amount=float("inf"))] * 2,
+        *[{}] * 2,
+    )
+    keys = [key for (key,) in rows.select(fingerprint(rows, trip_identity())).collect()]
+    assert_same_rows(repeats.colliding_keys(rows), [(keys[0], 3, 4, 0), (keys[4], 2, 2, 4)])
+    assert_same_rows(repeats.colliding_keys(trips()), [])
+
+
 def test_drift_is_the_widest_gap_between_two_files(trips):
     fares = {"a": [1, 2], "b": [1, 1, 2, 2, None], "c": [2, 2, 2, 9], "d": [None]}
     rows = trips(*(trip(filename=name, fare_amount=x) for name, own in fares.items() for x in own))

@@ -110,6 +110,15 @@ def test_corrected_trips_take_one_hash_aggregate(spark, datasets, plan_of):
     assert not re.search(r"Aggregate|\) Exchange", plan_of(repeats.lost_corrections(trips)))
 
 
+def test_a_trips_fields_and_its_key_are_shuffled_apart(spark, datasets, plan_of):
+    plan = plan_of(repeats.fingerprint_collisions(spark, datasets["sf0.001"]))
+    fields, keys = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "fare_amount" in fields and not re.search("unique_row_id|digest", fields)
+    assert sorted(re.findall(r"(\w+)#", keys)) == ["copies", "digest", "row_id"]
+    assert "partial_count" in plan and "tip_amount" not in plan
+    assert plan.count(") Scan parquet") == plan.count(") Sort") == 1
+
+
 def test_no_whole_row_is_sorted_to_find_unseen_keys(spark, datasets, plan_of, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     trips = read_source(spark, datasets["sf0.001"], "yellow_trips")

fingerprint_collisions: shuffle each trip's key only once

Symptom: The audit shuffled nearly five times the size of its input.
Evidence: For 2,060,517 trips it wrote and read 221 MB: 142 MB for the seven fields with their 32-digit key, and 78 MB for the key again. The largest task held 63 MB.
Fix: Copies are counted on the fields alone, with numbers as text so that -0.0 keeps its own key. The key is made afterwards, travels as 16 bytes and is totalled in a window over its few distinct trips.
Effect: at 1 GB of input CPU 286 -> 314 s, shuffle 2.24 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1113 -> 1054 s, shuffle 13.52 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 276 -> 292 s, shuffle 2.25 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -9,7 +9,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.fingerprint import fingerprint
+from tripyard.functions.fingerprint import as_text, fingerprint
 from tripyard.functions.numbers import rounded_sum
 from tripyard.functions.times import month_start
 from tripyard.operators.casting import nans_to_null
@@ -36,18 +36,34 @@ def colliding_keys(trips: DataFrame) -> DataFrame:
     """The fingerprints that different trips share, of which a keyed load would keep only one.
 
     The fingerprint has no separators, so the locations (1, 23) and (12, 3) read alike.
+
+    Copies are counted first and hashed afterwards, so a trip's fields and its key never travel in
+    the same shuffle. A key is then left with one row per way to read its text. That is too few to
+    be worth reducing before the second shuffle, however many copies there were.
     """
     identity = trip_identity()
-    keyed = trips.withColumn("unique_row_id", fingerprint(trips, identity))
+    # Numbers are grouped as text, or Spark would merge -0.0 with 0.0, whose keys differ.
+    numbers = {
+        name: as_text(F.col(name), data_type)
+        for name, data_type in trips.select(identity).dtypes
+        if data_type in ("float", "double")
+    }
+    distinct = count_copies(trips.withColumns(numbers), identity)
+    in_order = Window.partitionBy("digest").orderBy("row_id")
+    of_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        count_copies(keyed, ["unique_row_id", *identity])
-        .groupBy("unique_row_id")
-        .agg(
-            F.count("*").alias("distinct_trips"),
-            F.sum("copies").alias("row_count"),
-            F.min("row_id").alias("kept_row_id"),
+        distinct.withColumn("digest", F.unhex(fingerprint(distinct, identity)))
+        .withColumns(
+            {
+                "distinct_trips": F.count("*").over(of_key),
+                "row_count": F.sum("copies").over(of_key),
+                "kept_row_id": F.min("row_id").over(of_key),
+                "place": F.row_number().over(in_order),
+            }
         )
-        .where("distinct_trips > 1")
+        .where("distinct_trips > 1 AND place = 1")
+        .withColumn("unique_row_id", F.lower(F.hex("digest")))
+        .select("unique_row_id", "distinct_trips", "row_count", "kept_row_id")
     )
 
 
